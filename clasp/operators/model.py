@@ -8,15 +8,16 @@ going to the lowest class index.
 
 Two exact execution paths share that definition:
 
-* ``score_logits`` (default): tokens are extracted in the JVM, and an
-  Arrow-batched pandas UDF looks the kept tokens up in the model's vocabulary
-  with one vectorised hash lookup per batch and sums their weights with
-  ``numpy.bincount``.  Each row is scored where it lies: no shuffle, no join,
-  carried columns untouched.  The weights travel once per executor as a
-  broadcast variable, so this path is used only while the model's weight count
-  is below ``MAX_BROADCAST_WEIGHTS``.
+* ``score_logits`` / ``classify`` / ``classify_by_model`` (default): tokens are
+  extracted and truncated in the JVM, and an Arrow-batched iterator pandas UDF
+  looks the kept tokens up in the model's vocabulary with one vectorised hash
+  lookup per batch and sums their weights with ``numpy.bincount``.  Each row is
+  scored where it lies: no shuffle, no join of the corpus, carried columns
+  untouched.  The weights reach each executor once, as a broadcast variable,
+  so this path is used only while the models' weight count is at most
+  ``MAX_BROADCAST_WEIGHTS``.
 * ``score_logits_by_join``: explode the kept tokens, join them to the weight
-  table (Spark decides broadcast or shuffle from the weights' size), aggregate
+  table (Spark picks broadcast or shuffle from the weights' size), aggregate
   per row and class, and join the logits back by key.  It handles models of any
   size and serves as an independent check of the fast path.
 
@@ -26,11 +27,13 @@ give identical labels regardless of batch size, partitioning or row order.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass, field
 from typing import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,9 +42,15 @@ from clasp.functions.tokens import kept_tokens, tokens
 
 # Largest number of (token, class) weights shipped to executors as a broadcast.
 MAX_BROADCAST_WEIGHTS = 5_000_000
+# Largest number of model specs joined to the corpus as a broadcast.
+MAX_BROADCAST_MODELS = 10_000
 
 LOGITS_TYPE = T.ArrayType(T.DoubleType())
 
+# Executors need not have this package installed: the scoring code is shipped
+# inside the task closure.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass
 class LinearModel:
@@ -61,36 +70,78 @@ class LinearModel:
     @classmethod
     def load(cls, models: DataFrame, token_weights: DataFrame, model_id: int) -> "LinearModel":
         """Look a model up by id; fails on an unknown id."""
-        rows = models.where(F.col("model_id") == F.lit(model_id)).limit(2).collect()
-        if len(rows) != 1:
-            raise ValueError(f"model {model_id} not found exactly once in the model table")
-        spec = rows[0]
-        weights = token_weights.where(F.col("model_id") == F.lit(model_id)).select(
-            "token", "class_index", "weight"
-        )
-        return cls(
-            model_id=int(spec["model_id"]),
-            name=spec["name"],
-            labels=list(spec["labels"]),
-            max_tokens=int(spec["max_tokens"]),
-            weights=weights,
-            weight_count=weights.count(),
-        )
+        found = ModelSet.load(models, token_weights, [model_id])
+        return found.models[int(model_id)]
 
     def label_of(self, logits: Column) -> Column:
         """Label of the largest logit; ties go to the lowest class index."""
         labels = F.array(*[F.lit(x) for x in self.labels])
-        return F.when(logits.isNotNull(), F.element_at(labels, self.class_index_of(logits) + 1))
+        return label_from_logits(logits, labels)
 
     def class_index_of(self, logits: Column) -> Column:
-        """0-based index of the largest logit (first one on ties); NULL for NULL."""
-        return F.when(logits.isNotNull(), (F.array_position(logits, F.array_max(logits)) - 1).cast("int"))
+        return argmax(logits)
+
+
+def argmax(logits: Column) -> Column:
+    """0-based index of the largest logit (first one on ties); NULL for NULL."""
+    return F.when(logits.isNotNull(), (F.array_position(logits, F.array_max(logits)) - 1).cast("int"))
+
+
+def label_from_logits(logits: Column, labels: Column) -> Column:
+    return F.when(logits.isNotNull(), F.element_at(labels, argmax(logits) + 1))
+
+
+@dataclass
+class ModelSet:
+    """Several models, scored together by one UDF keyed by a model-id column."""
+
+    models: dict[int, LinearModel]
+
+    @classmethod
+    def load(cls, models: DataFrame, token_weights: DataFrame, model_ids) -> "ModelSet":
+        ids = sorted({int(m) for m in model_ids})
+        if len(ids) > MAX_BROADCAST_MODELS:
+            raise ValueError("too many models for one scoring pass")
+        rows = models.where(F.col("model_id").isin(ids)).collect()
+        by_id: dict[int, list] = {}
+        for r in rows:
+            by_id.setdefault(int(r["model_id"]), []).append(r)
+        counts = {
+            int(r["model_id"]): int(r["n"])
+            for r in token_weights.where(F.col("model_id").isin(ids))
+            .groupBy("model_id")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .collect()
+        }
+        out = {}
+        for m in ids:
+            if len(by_id.get(m, [])) != 1:
+                raise ValueError(f"model {m} not found exactly once in the model table")
+            spec = by_id[m][0]
+            out[m] = LinearModel(
+                model_id=m,
+                name=spec["name"],
+                labels=list(spec["labels"]),
+                max_tokens=int(spec["max_tokens"]),
+                weights=token_weights.where(F.col("model_id") == F.lit(m)).select("token", "class_index", "weight"),
+                weight_count=counts.get(m, 0),
+            )
+        return cls(out)
+
+    @property
+    def weight_count(self) -> int:
+        return sum(m.weight_count for m in self.models.values())
+
+    def specs(self, spark: SparkSession, model_col: str) -> DataFrame:
+        """One small row per model: id, labels and token limit (size known)."""
+        return spark.createDataFrame(
+            [(m.model_id, m.labels, m.max_tokens) for m in self.models.values()],
+            f"{model_col} BIGINT, _labels ARRAY<STRING>, _max_tokens INT",
+        )
 
 
 def _vocabulary(model: LinearModel) -> tuple[list[str], np.ndarray]:
     """Collect a bounded model's weights into a vocabulary and a dense matrix."""
-    if model.weight_count > MAX_BROADCAST_WEIGHTS:
-        raise ValueError("model too large to broadcast; use score_logits_by_join")
     rows = model.weights.collect()
     vocab = sorted({r["token"] for r in rows})
     position = {t: i for i, t in enumerate(vocab)}
@@ -102,56 +153,98 @@ def _vocabulary(model: LinearModel) -> tuple[list[str], np.ndarray]:
     return vocab, matrix
 
 
-def _logit_batches(payload, n_classes: int):
-    """Build the iterator pandas UDF body; ``payload`` is a broadcast or a tuple."""
-
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocab, matrix = payload.value if hasattr(payload, "value") else payload
-        index = pd.Index(vocab)
-        unknown = len(vocab)
-        for toks in batches:
-            n = len(toks)
-            present = toks.notna().to_numpy()
-            lengths = np.fromiter(
-                (len(a) if p else 0 for a, p in zip(toks, present)), dtype=np.int64, count=n
-            )
-            out = np.zeros((n, n_classes), dtype=np.float64)
-            total = int(lengths.sum())
-            if total:
-                flat = np.concatenate([a for a, k in zip(toks, lengths) if k])
-                codes = index.get_indexer(flat)
-                codes[codes < 0] = unknown
-                rows = np.repeat(np.arange(n), lengths)
-                picked = matrix[codes]
-                for c in range(n_classes):
-                    out[:, c] = np.bincount(rows, weights=picked[:, c], minlength=n)
-            result = [row if p else None for row, p in zip(out.tolist(), present)]
-            yield pd.Series(result, dtype=object)
+def _logits_for(toks: pd.Series, index: pd.Index, matrix: np.ndarray) -> list:
+    """Logit rows for a batch of token arrays (None for a NULL array)."""
+    n = len(toks)
+    n_classes = matrix.shape[1]
+    present = toks.notna().to_numpy()
+    lengths = np.fromiter((len(a) if p else 0 for a, p in zip(toks, present)), dtype=np.int64, count=n)
+    out = np.zeros((n, n_classes), dtype=np.float64)
+    if int(lengths.sum()):
+        flat = np.concatenate([a for a, k in zip(toks, lengths) if k])
+        codes = index.get_indexer(flat)
+        codes[codes < 0] = matrix.shape[0] - 1
+        rows = np.repeat(np.arange(n), lengths)
+        picked = matrix[codes]
+        for c in range(n_classes):
+            out[:, c] = np.bincount(rows, weights=picked[:, c], minlength=n)
+    return [row if p else None for row, p in zip(out.tolist(), present)]
+
+
+def _scorer(payload):
+    """Iterator pandas UDF body over (model id, kept tokens) batches."""
+
+    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        tables = payload.value if hasattr(payload, "value") else payload
+        prepared = {m: (pd.Index(v), w) for m, (v, w) in tables.items()}
+        for model_ids, toks in batches:
+            result = pd.Series([None] * len(toks), dtype=object)
+            ids = model_ids.to_numpy()
+            for m in pd.unique(ids[pd.notna(ids)]):
+                mask = ids == m
+                index, matrix = prepared[int(m)]
+                sub = toks[mask].reset_index(drop=True)
+                result[mask] = pd.Series(_logits_for(sub, index, matrix), dtype=object).to_numpy()
+            yield result
 
     return score
 
 
-def score_logits(df: DataFrame, model: LinearModel, text_col: str = "text", out_col: str = "logits") -> DataFrame:
-    """Add ``out_col``: the model's logits per class; NULL for NULL text.
-
-    Row-local (no shuffle).  Falls back to the join path for models too large to
-    broadcast, which then needs a unique key; see ``score_logits_by_join``.
-    """
-    if out_col in df.columns:
-        raise ValueError(f"output column {out_col!r} already exists")
-    if model.weight_count > MAX_BROADCAST_WEIGHTS:
+def _scoring_udf(spark: SparkSession, models: list[LinearModel]):
+    total = sum(m.weight_count for m in models)
+    if total > MAX_BROADCAST_WEIGHTS:
         raise ValueError(
-            "model too large to broadcast; call score_logits_by_join with a key column"
+            f"{total} weights exceed the broadcast bound; use score_logits_by_join"
         )
-    spark = df.sparkSession
-    vocab, matrix = _vocabulary(model)
+    tables = {m.model_id: _vocabulary(m) for m in models}
     try:
-        payload = spark.sparkContext.broadcast((vocab, matrix))
+        payload = spark.sparkContext.broadcast(tables)
     except Exception:
-        payload = (vocab, matrix)
-    udf = F.pandas_udf(_logit_batches(payload, model.n_classes), LOGITS_TYPE)
-    # The UDF is deterministic; marking it so keeps input filters pushable.
-    return df.withColumn(out_col, udf(kept_tokens(text_col, model.max_tokens)))
+        payload = tables
+    return F.pandas_udf(_scorer(payload), LOGITS_TYPE)
+
+
+def score_logits(df: DataFrame, model: LinearModel, text_col: str = "text", out_col: str = "logits") -> DataFrame:
+    """Add ``out_col``: the model's logits per class; NULL for NULL text. No shuffle."""
+    if out_col in df.columns:
+        raise ValueError(f"output column {out_col!r} already exists")
+    udf = _scoring_udf(df.sparkSession, [model])
+    return df.withColumn(out_col, udf(F.lit(model.model_id), kept_tokens(text_col, model.max_tokens)))
+
+
+def classify(df: DataFrame, model: LinearModel, text_col: str = "text", output_col: str = "label") -> DataFrame:
+    """Append the model's label for ``text_col`` as ``output_col``.
+
+    One row out per row in; duplicates stay; NULL text gives a NULL label.  An
+    output name that clashes with an existing column is an error.
+    """
+    if output_col in df.columns:
+        raise ValueError(f"output column {output_col!r} clashes with an input column")
+    scored = score_logits(df, model, text_col, "_logits")
+    return scored.withColumn(output_col, model.label_of(F.col("_logits"))).drop("_logits")
+
+
+def classify_by_model(
+    df: DataFrame, models: ModelSet, model_col: str = "model_id", text_col: str = "text", output_col: str = "label"
+) -> DataFrame:
+    """Label each row with the model named in its ``model_col``, in one pass.
+
+    The model specs (labels, token limit) join the rows as a broadcast of a few
+    known-size rows; a single UDF holds every model's vocabulary.  Rows whose
+    model is not in the set get a NULL label.
+    """
+    if output_col in df.columns:
+        raise ValueError(f"output column {output_col!r} clashes with an input column")
+    spark = df.sparkSession
+    specs = F.broadcast(models.specs(spark, "_mid"))
+    joined = df.join(specs, F.col(model_col) == F.col("_mid"), "left")
+    udf = _scoring_udf(spark, list(models.models.values()))
+    logits = udf(F.col("_mid"), F.slice(tokens(text_col), 1, F.col("_max_tokens")))
+    return (
+        joined.withColumn("_logits", logits)
+        .withColumn(output_col, label_from_logits(F.col("_logits"), F.col("_labels")))
+        .drop("_mid", "_labels", "_max_tokens", "_logits")
+    )
 
 
 def score_logits_by_join(
@@ -160,8 +253,9 @@ def score_logits_by_join(
     """Exact logits through explode + join + aggregate, for models of any size.
 
     ``key`` must identify rows uniquely.  Tokens are exploded from a narrow
-    projection (key and text only), so carried columns are not copied per token;
-    the logits are joined back by key.
+    projection (key and tokens only), so carried columns are not copied per
+    token; the partial aggregate collapses tokens to one value per row and class
+    before the shuffle, and the logits are joined back by key.
     """
     if out_col in df.columns:
         raise ValueError(f"output column {out_col!r} already exists")
@@ -183,26 +277,13 @@ def score_logits_by_join(
     return joined.withColumn(out_col, logits).drop("_m")
 
 
-def classify(
-    df: DataFrame, model: LinearModel, text_col: str = "text", output_col: str = "label"
-) -> DataFrame:
-    """Append the model's label for ``text_col`` as ``output_col``.
-
-    One row out per row in; duplicates stay; NULL text gives a NULL label.  An
-    output name that clashes with an existing column is an error.
-    """
-    if output_col in df.columns:
-        raise ValueError(f"output column {output_col!r} clashes with an input column")
-    scored = score_logits(df, model, text_col, "_logits")
-    return scored.withColumn(output_col, model.label_of(F.col("_logits"))).drop("_logits")
-
-
 def class_scores(df: DataFrame, model: LinearModel, key: str | list[str], text_col: str = "text") -> DataFrame:
     """Long form: one row per (row, class) with logit, softmax score and rank.
 
     rank is 1 plus the number of classes with a larger logit, or an equal logit
-    and a lower index.  Scores are computed with the maximum logit subtracted,
-    which is the same softmax without overflow.  NULL texts give no rows.
+    and a lower index.  Scores subtract the largest logit before ``exp``, the same
+    softmax without overflow.  Everything is per row: no shuffle.  NULL texts give
+    no rows.
     """
     keys = [key] if isinstance(key, str) else list(key)
     scored = score_logits(df.select(*keys, text_col).where(F.col(text_col).isNotNull()), model, text_col, "logits")
@@ -240,14 +321,7 @@ def load_model(spark: SparkSession, base_dir: str, model_id: int) -> LinearModel
     return LinearModel.load(read_table(spark, base_dir, "models"), read_table(spark, base_dir, "token_weights"), model_id)
 
 
-__all__ = [
-    "LinearModel",
-    "MAX_BROADCAST_WEIGHTS",
-    "classify",
-    "class_scores",
-    "load_model",
-    "score_logits",
-    "score_logits_by_join",
-    "tokens",
-    "top_labels",
-]
+def load_models(spark: SparkSession, base_dir: str, model_ids) -> ModelSet:
+    from clasp.sources.tables import read_table
+
+    return ModelSet.load(read_table(spark, base_dir, "models"), read_table(spark, base_dir, "token_weights"), model_ids)
