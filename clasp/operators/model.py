@@ -272,7 +272,7 @@ def score_logits_by_join(
     joined = df.join(sums, keys, "left")
     logits = F.when(
         F.col(text_col).isNotNull(),
-        F.transform(classes, lambda i: F.coalesce(F.col("_m").getItem(i), F.lit(0.0))),
+        F.transform(classes, lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0))),
     )
     return joined.withColumn(out_col, logits).drop("_m")
 
