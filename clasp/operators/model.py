@@ -153,6 +153,31 @@ def _vocabulary(model: LinearModel) -> tuple[list[str], np.ndarray]:
     return vocab, matrix
 
 
+def _vocabularies(models: list[LinearModel]) -> dict[int, tuple[list[str], np.ndarray]]:
+    """All models' weights in one collect (their total size was checked)."""
+    if len(models) == 1:
+        return {models[0].model_id: _vocabulary(models[0])}
+    union = None
+    for m in models:
+        part = m.weights.withColumn("_m", F.lit(m.model_id))
+        union = part if union is None else union.unionByName(part)
+    grouped: dict[int, list] = {m.model_id: [] for m in models}
+    for r in union.collect():
+        grouped[int(r["_m"])].append(r)
+    out = {}
+    for m in models:
+        rows = grouped[m.model_id]
+        vocab = sorted({r["token"] for r in rows})
+        position = {t: i for i, t in enumerate(vocab)}
+        matrix = np.zeros((len(vocab) + 1, m.n_classes), dtype=np.float64)
+        for r in rows:
+            c = int(r["class_index"])
+            if 0 <= c < m.n_classes:
+                matrix[position[r["token"]], c] += float(r["weight"])
+        out[m.model_id] = (vocab, matrix)
+    return out
+
+
 def _logits_for(toks: pd.Series, index: pd.Index, matrix: np.ndarray) -> list:
     """Logit rows for a batch of token arrays (None for a NULL array)."""
     n = len(toks)
@@ -196,7 +221,7 @@ def _scoring_udf(spark: SparkSession, models: list[LinearModel]):
         raise ValueError(
             f"{total} weights exceed the broadcast bound; use score_logits_by_join"
         )
-    tables = {m.model_id: _vocabulary(m) for m in models}
+    tables = _vocabularies(models)
     try:
         payload = spark.sparkContext.broadcast(tables)
     except Exception:

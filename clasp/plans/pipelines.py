@@ -158,7 +158,10 @@ def upload_job_rows(
     and the rejects are both read from that copy instead of parsing twice.
     """
     inputs = upload_inputs(spark, base_dir, job_ids)
-    model_ids = [r["model_id"] for r in inputs.select("model_id").distinct().collect()]
+    subs = latest_submission(read_table(spark, base_dir, "submissions"), "own")
+    if job_ids is not None:
+        subs = subs.where(F.col("job_id").isin(list(job_ids)))
+    model_ids = [r["model_id"] for r in subs.select("model_id").distinct().collect()]
     records = upload_records(inputs)
     if stage_dir is not None:
         records.write.mode("errorifexists").parquet(stage_dir)

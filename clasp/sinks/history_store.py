@@ -9,8 +9,6 @@ nothing for it, ``append`` adds its rows again.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,18 +65,16 @@ class HistoryStore:
             rows = rows.join(present, "jobid", "left_anti")
         top = history.agg(F.max("id").alias("m")).first()["m"]
         start = int(top) if top is not None else 0
+        expected = rows.count()
+        if expected == 0:
+            return self.spark.createDataFrame([], "id BIGINT, jobid STRING, text STRING, label STRING")
         numbered = assign_ids(rows, group_cols, order_col, start)
-        batch = f"{self.append_dir}/.staging-{uuid.uuid4().hex[:12]}"
-        added = numbered.select("id", "text", "label", "jobid")
-        added.write.mode("errorifexists").parquet(batch)
-        staged = self.spark.read.schema(HISTORY_SCHEMA).parquet(batch)
-        expected = staged.count()
-        staged.write.mode("append").partitionBy("jobid").parquet(self.append_dir)
-        batch_jobs = staged.select("jobid").distinct()
+        numbered.select("id", "text", "label", "jobid").write.mode("append").partitionBy("jobid").parquet(
+            self.append_dir
+        )
         written = self._appended()
-        stored = 0 if written is None else written.join(batch_jobs, "jobid", "left_semi").where(
-            F.col("id") > F.lit(start)
-        ).count()
+        added = written.where(F.col("id") > F.lit(start)) if written is not None else None
+        stored = 0 if added is None else added.count()
         if stored != expected:
             raise RuntimeError(f"history append wrote {stored} rows, expected {expected}")
-        return staged.select("id", "jobid", "text", "label")
+        return added.select("id", "jobid", "text", "label")

@@ -66,11 +66,16 @@ class ResultTable:
             .insertInto(self.name)
         )
         if job_ids:
-            present = {r["jobid"] for r in rows.select("jobid").distinct().collect()}
+            # Only jobs that still hold rows but got an empty result need clearing.
+            wanted = self.spark.createDataFrame([(j,) for j in job_ids], "jobid STRING")
+            stale = (
+                self.read().select("jobid").distinct()
+                .join(wanted, "jobid", "left_semi")
+                .join(rows.select("jobid").distinct(), "jobid", "left_anti")
+            )
             empty = self.spark.createDataFrame([], self.columns)
-            for job in job_ids:
-                if job not in present:
-                    self.overwrite_job(empty, job)
+            for r in stale.collect():
+                self.overwrite_job(empty, r["jobid"])
 
     def file_counts(self) -> DataFrame:
         """Data files per job, from the files the table scan would read."""
