@@ -102,3 +102,20 @@ def sampled_label_share_estimate(
     )
     s = F.col("positive_share")
     return agg.withColumn("stderr", F.sqrt(s * (1 - s) / F.col("sample_rows")))
+
+
+def language_guess_agreement(spark: SparkSession, base_dir: str, model_id: int = 4) -> DataFrame:
+    """Cross-tabulate the language model's guess against each document's recorded language.
+
+    Every document of the shared ``documents`` table is labelled with the
+    four-language model; one row per (lang, guess) present with its count and
+    its share of that language's documents.
+    """
+    model = load_model(spark, base_dir, model_id)
+    docs = read_table(spark, base_dir, "documents").select("lang", "text")
+    counts = (
+        classify(docs, model, output_col="guess")
+        .groupBy("lang", "guess")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("lang")))
