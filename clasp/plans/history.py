@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clasp.functions.tokens import tokens
@@ -114,23 +114,27 @@ def run_consistency(
     return H.compare_runs(history, job_a, job_b)
 
 
-def top_tokens_per_label(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+def top_tokens_per_label(spark: SparkSession, base_dir: str, k: int = 20, spread: int = 64) -> DataFrame:
     """The ``k`` most frequent tokens among texts of each stored label.
 
     Tokens are exploded from a (label, text) projection and counted with a
     partial aggregate, so only one count per (label, token) and partition is
-    shuffled; the top-k keeps per label only the ranks asked for.
+    shuffled.  The top-k then runs in two rounds: first within ``spread``
+    hash slices of each label's vocabulary, then over the at most
+    ``spread * k`` survivors per label.  The exact top-k of a label lies among
+    its slices' top-k, and no task ever sorts a whole vocabulary.
     """
-    from pyspark.sql import Window
-
     rows = _history(spark, base_dir).where(F.col("text").isNotNull() & F.col("label").isNotNull())
     counts = (
         rows.select("label", F.explode(tokens("text")).alias("token"))
         .groupBy("label", "token")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
-    order = Window.partitionBy("label").orderBy(F.col("occurrences").desc(), F.col("token"))
-    ranked = counts.withColumn("rank", F.row_number().over(order).cast("int"))
+    best_first = [F.col("occurrences").desc(), F.col("token")]
+    sliced = counts.withColumn("_slice", F.pmod(F.xxhash64("token"), F.lit(spread)))
+    local = sliced.withColumn("_r", F.row_number().over(Window.partitionBy("label", "_slice").orderBy(*best_first)))
+    survivors = local.where(F.col("_r") <= k).drop("_r", "_slice")
+    ranked = survivors.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(*best_first)).cast("int"))
     return ranked.where(F.col("rank") <= k).select("label", "rank", "token", "occurrences")
 
 

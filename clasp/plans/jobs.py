@@ -49,7 +49,7 @@ def merge_job_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     work = new_work_dir(spark, "merge")
     merged = _merged(spark, base_dir, work)
-    write_csv_per_job(merged, f"{work}/csv", "jobid", ["part_no", "line_no"], ["text", "label", "jobid"])
+    write_csv_per_job(merged.select("*", merged_order_key()), f"{work}/csv", "jobid", "_order", ["text", "label", "jobid"])
     written = read_csv_files(spark, f"{work}/csv", "text STRING, label STRING, jobid STRING").count()
     expected = merged.count()
     if written != expected:
@@ -61,7 +61,7 @@ def scan_merged_result(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write one CSV per merged job and read every file back as strings."""
     work = new_work_dir(spark, "merged-scan")
     merged = _merged(spark, base_dir, work)
-    write_csv_per_job(merged, f"{work}/csv", "jobid", ["part_no", "line_no"], ["text", "label", "jobid"])
+    write_csv_per_job(merged.select("*", merged_order_key()), f"{work}/csv", "jobid", "_order", ["text", "label", "jobid"])
     back = read_csv_files(spark, f"{work}/csv", "text STRING, label STRING, jobid STRING")
     return back.select("jobid", "row_no", "text", "label")
 
@@ -214,7 +214,7 @@ def reliability_soak_run(
                 table.overwrite_job(_soak_rows(spark, base_dir, dataset, job), job)
                 stored = table.read().where(F.col("jobid") == F.lit(job))
                 write_csv_per_job(
-                    stored, export, "jobid", ["row_id"], ["row_id", "text", "label", "jobid"], replace_jobs=True
+                    stored, export, "jobid", "row_id", ["row_id", "text", "label", "jobid"], replace_jobs=True
                 )
                 break
             except Exception:

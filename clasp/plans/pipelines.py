@@ -100,7 +100,7 @@ def run_dataset_job(
         sinks.results.overwrite_job(rows, job_id)
     stored = sinks.results.read().where(F.col("jobid") == F.lit(job_id))
     if "export" in steps:
-        write_csv_per_job(stored, sinks.export_dir, "jobid", ["row_id"], EXPORT_COLUMNS, replace_jobs=True)
+        write_csv_per_job(stored, sinks.export_dir, "jobid", "row_id", EXPORT_COLUMNS, replace_jobs=True)
     if "history" in steps:
         subs = read_table(spark, base_dir, "submissions").where(F.col("job_id") == F.lit(job_id))
         sub = latest_submission(subs, "hf").first()
@@ -206,7 +206,7 @@ def run_upload_jobs(
         sinks.results.overwrite_jobs(rows, jobs)
     stored = sinks.results.read().where(F.col("jobid").isin(jobs))
     if "export" in steps:
-        write_csv_per_job(stored, sinks.export_dir, "jobid", ["record_no"], EXPORT_COLUMNS, replace_jobs=True)
+        write_csv_per_job(stored, sinks.export_dir, "jobid", "record_no", EXPORT_COLUMNS, replace_jobs=True)
     if "history" in steps:
         to_db = subs.where(F.col("write_db")).select(F.col("job_id").alias("jobid"))
         publish = stored.join(to_db, "jobid", "left_semi")

@@ -39,38 +39,49 @@ def reader_options(null_marker: str | None = NULL_MARKER) -> dict:
     return opts
 
 
+# Most rows one exported CSV file holds; larger jobs are split into ordered shards.
+ROWS_PER_FILE = 5_000_000
+
+
 def write_csv_per_job(
     df: DataFrame,
     out_dir: str,
     job_col: str,
-    order_cols: list[str],
+    order_col: str,
     columns: list[str],
     null_marker: str | None = NULL_MARKER,
-    sharded: bool = False,
+    rows_per_file: int = ROWS_PER_FILE,
     replace_jobs: bool = False,
 ) -> None:
-    """Write each job's rows, in ``order_cols`` order, as CSV below ``out_dir/job=<id>/``.
-
-    By default every job goes to one task and so to exactly one file.  With
-    ``sharded=True`` the rows are range-partitioned on (job, order), so a job
-    larger than one task's share is split over several files whose names
-    (partition numbers) follow the row order; no single task then has to hold
-    an outsized job.  With ``replace_jobs=True`` the folders of the jobs written
-    are replaced (dynamic partition overwrite) and other jobs' exports stay;
-    otherwise ``out_dir`` must not exist yet.
+    """Write each job's rows, ordered by the integer ``order_col``, as CSV files.
+
+    Layout: ``out_dir/job=<id>/shard=<n>/part-*.csv``.  A job of at most
+    ``rows_per_file`` rows is one file in ``shard=0``; a larger job is cut into
+    consecutive shards of ``rows_per_file`` rows, numbered in row order, so no
+    task ever writes more than one shard and reading the shards in number order
+    gives the job's rows in order.  Only the large jobs are numbered (with the
+    bucketed ordinal, which does not funnel a job into one task); the per-job
+    row counts that pick them are a small aggregate.  With ``replace_jobs=True``
+    the folders of the jobs written are replaced (dynamic partition overwrite)
+    and other jobs' exports stay; otherwise ``out_dir`` must not exist yet.
     """
+    from clasp.operators.ordinals import dense_ordinal
+
     staged = df.withColumn("job", F.col(job_col))
-    if sharded:
-        staged = staged.repartitionByRange("job", *order_cols)
-    else:
-        staged = staged.repartition("job")
+    counts = staged.groupBy("job").agg(F.count(F.lit(1)).alias("_n"))
+    big = counts.where(F.col("_n") > rows_per_file).select("job")
+    small_rows = staged.join(big, "job", "left_anti").withColumn("shard", F.lit(0).cast("long"))
+    big_rows = dense_ordinal(staged.join(big, "job", "left_semi"), ["job"], order_col, "_ord")
+    big_rows = big_rows.withColumn("shard", F.floor(F.col("_ord") / F.lit(rows_per_file)).cast("long")).drop("_ord")
     (
-        staged.sortWithinPartitions("job", *order_cols)
-        .select(*columns, "job")
+        small_rows.unionByName(big_rows)
+        .repartition("job", "shard")
+        .sortWithinPartitions("job", "shard", order_col)
+        .select(*columns, "job", "shard")
         .write.mode("overwrite" if replace_jobs else "errorifexists")
         .option("partitionOverwriteMode", "dynamic")
         .options(**writer_options(null_marker))
-        .partitionBy("job")
+        .partitionBy("job", "shard")
         .csv(out_dir)
     )
 
@@ -81,12 +92,14 @@ def read_csv_files(
     """Read CSV files written in this dialect, adding ``file`` and 1-based ``row_no``.
 
     ``multiLine`` files are read whole by one task each, so the generated id
-    increases through a file and numbers its records in file order.
+    increases through a file and numbers its records in file order.  Folder
+    names (``job=``, ``shard=``) are not turned into columns: job ids are read
+    from the files, exactly as written.
     """
     rows = (
         spark.read.schema(schema)
+        .option("recursiveFileLookup", "true")
         .options(**reader_options(null_marker))
-        .option("basePath", path)
         .csv(path)
         .select("*", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("_pos"))
     )

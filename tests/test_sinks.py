@@ -24,8 +24,8 @@ def test_csv_export_round_trip(spark):
     rows = [(job, i, t, "L") for job in ("007", "nightly_001234", "Retry 001234") for i, t in enumerate(ROUND_TRIP)]
     df = spark.createDataFrame(rows, "jobid STRING, n INT, text STRING, label STRING")
     out = _fresh("csv")
-    write_csv_per_job(df, out, "jobid", ["n"], ["text", "label", "jobid"])
-    files = glob.glob(os.path.join(out, "job=*", "*.csv"))
+    write_csv_per_job(df, out, "jobid", "n", ["text", "label", "jobid"])
+    files = glob.glob(os.path.join(out, "job=*", "shard=*", "*.csv"))
     assert len(files) == 3
     for f in files:
         with open(f, encoding="utf-8", newline="") as fh:
@@ -36,6 +36,19 @@ def test_csv_export_round_trip(spark):
     assert got == expected
 
 
+def test_large_job_is_split_into_ordered_shards(spark):
+    rows = [("big", i, f"t{i}") for i in range(23)] + [("small", i, f"s{i}") for i in range(3)]
+    df = spark.createDataFrame(rows, "jobid STRING, n BIGINT, text STRING")
+    out = _fresh("shards")
+    write_csv_per_job(df, out, "jobid", "n", ["n", "text", "jobid"], rows_per_file=5)
+    assert len(glob.glob(os.path.join(out, "job=big", "shard=*", "*.csv"))) == 5
+    assert len(glob.glob(os.path.join(out, "job=small", "shard=*", "*.csv"))) == 1
+    back = read_csv_files(spark, out, "n BIGINT, text STRING, jobid STRING")
+    shard_of = back.select("n", "jobid", "row_no", F.regexp_extract("file", "shard=([0-9]+)", 1).cast("int").alias("shard"))
+    for r in shard_of.where("jobid = 'big'").collect():
+        assert r["shard"] == r["n"] // 5 and r["row_no"] == r["n"] % 5 + 1
+
+
 @pytest.fixture()
 def table(spark):
     return ResultTable(spark, _fresh("results"), "record_no BIGINT, text STRING, label STRING").create()
