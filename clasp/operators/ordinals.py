@@ -29,7 +29,8 @@ def dense_ordinal(
     ``order_col`` must be an integer column, unique within a group.  Group
     columns compare NULL-safely, so NULL forms a group of its own.
     """
-    bucket = F.floor(F.col(order_col) / F.lit(bucket_width)).cast("bigint").alias("_bucket")
+    # Integer division keeps buckets exact for any BIGINT id.
+    bucket = F.expr(f"CAST(`{order_col}` AS BIGINT) div {int(bucket_width)}").alias("_bucket")
     with_bucket = df.withColumn("_bucket", bucket)
     sizes = with_bucket.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

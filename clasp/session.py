@@ -18,22 +18,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a local-mode session without the setting gets a fresh temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
+    if root:
+        return root.rstrip("/")
+    try:
         sc = spark.sparkContext
-        root = sc.getCheckpointDir()
-        if not root:
-            master = sc.master or ""
-            if not master.startswith("local"):
-                raise RuntimeError(
-                    "spark.checkpoint.dir is not set; name a shared folder for "
-                    "intermediate tables and checkpoints"
-                )
-            key = id(sc)
-            if key not in _LOCAL_ROOTS:
-                _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="clasp-work-")
-            root = _LOCAL_ROOTS[key]
-            sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    except Exception:
+        sc = None
+    if sc is not None and sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    master = (sc.master if sc is not None else spark.conf.get("spark.master", "")) or ""
+    if not master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; name a shared folder for intermediate tables and checkpoints"
+        )
+    key = id(sc) if sc is not None else id(spark)
+    if key not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="clasp-work-")
+        if sc is not None:
+            sc.setCheckpointDir(_LOCAL_ROOTS[key])
+    return _LOCAL_ROOTS[key]
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
