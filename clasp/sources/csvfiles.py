@@ -26,7 +26,7 @@ from typing import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # Executors need not have this package installed: the per-file parsers are
@@ -145,3 +145,23 @@ def parse_upload_files(files: DataFrame, keep: list[str] | None = None, content_
 def parse_part_files(parts: DataFrame, keep: list[str] | None = None, content_col: str = "content") -> DataFrame:
     """One row per record of every part file: line_no (1-based), text, label, jobid_field."""
     return _explode_files(parts, content_col, keep or ["part_file_id"], _PART_FIELDS, part_records_of)
+
+
+def read_user_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """Read RFC 4180 CSV files with a header, every column as a string.
+
+    ``multiLine`` keeps quoted CR and LF inside a field, and a doubled quote is
+    one quote.  Without ``columns`` the header names are taken from the files.
+    Malformed records are kept with their raw line in ``_corrupt_record``.
+    Spark's reader turns a CRLF inside a quoted field into LF when the file's
+    own records end in CRLF; ``parse_upload_files`` keeps such text exactly.
+    """
+    reader = spark.read.options(
+        header="true", multiLine="true", quote='"', escape='"', mode="PERMISSIVE",
+        ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+        columnNameOfCorruptRecord="_corrupt_record", inferSchema="false",
+    )
+    if columns is not None:
+        schema = ", ".join(f"`{c}` STRING" for c in columns) + ", _corrupt_record STRING"
+        reader = reader.schema(schema)
+    return reader.csv(path)

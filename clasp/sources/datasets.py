@@ -7,7 +7,7 @@ needs no side table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clasp.functions.jobs import file_name
@@ -44,3 +44,36 @@ def scan_splits(corpus: DataFrame, dataset: str, splits: list[str] | None) -> Da
     if missing:
         raise ValueError(f"dataset {dataset!r} has no split {missing!r}; it has {sorted(present)!r}")
     return rows.where(F.col("split").isin(list(splits)))
+
+
+def read_split_files(
+    spark: SparkSession,
+    folder: str,
+    fmt: str = "parquet",
+    splits: list[str] | None = None,
+    text_col: str = "text",
+    keep: list[str] | None = None,
+) -> DataFrame:
+    """Read a downloaded dataset folder of ``<split>-NNNNN-of-NNNNN.<ext>`` files as one corpus.
+
+    One scan reads every split (or only the files of ``splits``, listed by glob,
+    so other splits are never opened); the split comes from each row's file
+    name.  Only ``text`` (renamed from ``text_col``) and ``keep`` columns are
+    read, so a gold label or other columns cost nothing.  An unknown split is an
+    error.
+    """
+    base = folder.rstrip("/")
+    ext = {"parquet": "parquet", "json": "jsonl", "csv": "csv"}.get(fmt, fmt)
+    if splits is None:
+        paths = [f"{base}/*-*.{ext}"]
+    else:
+        paths = [f"{base}/{s}-*.{ext}" for s in splits]
+    reader = spark.read.format(fmt)
+    if fmt == "csv":
+        reader = reader.options(header="true", multiLine="true", escape='"')
+    try:
+        rows = reader.load(paths)
+    except Exception as err:
+        raise ValueError(f"cannot read splits {splits!r} below {folder!r}: {err}") from err
+    cols = [F.col(text_col).cast("string").alias("text")] + [F.col(c) for c in (keep or [])]
+    return rows.select(split_from_file(F.col("_metadata.file_path")).alias("split"), *cols)
