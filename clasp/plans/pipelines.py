@@ -161,6 +161,7 @@ def upload_job_rows(
     subs = latest_submission(read_table(spark, base_dir, "submissions"), "own")
     if job_ids is not None:
         subs = subs.where(F.col("job_id").isin(list(job_ids)))
+    # Distinct model ids: a handful of small values.
     model_ids = [r["model_id"] for r in subs.select("model_id").distinct().collect()]
     records = upload_records(inputs)
     if stage_dir is not None:
@@ -190,21 +191,22 @@ def run_upload_jobs(
     """Validate, classify and publish own jobs (all of them by default).
 
     Rejected records go to the quarantine folder with their reason; a job whose
-    upload has no text column publishes an empty result.  Returns the stored
+    upload has no text column publishes an empty result.  The set of jobs stays
+    a DataFrame (semi-joins), never a list on the driver.  Returns the stored
     rows of the jobs run.
     """
     subs = latest_submission(read_table(spark, base_dir, "submissions"), "own")
     if job_ids is not None:
         subs = subs.where(F.col("job_id").isin(list(job_ids)))
-    jobs = [r["job_id"] for r in subs.select("job_id").collect()]
+    jobs = subs.select(F.col("job_id").alias("jobid"))
     if "write" in steps:
         stage = f"{sinks.rejects_dir}/.parsed-{uuid.uuid4().hex[:12]}"
-        rows, rejected = upload_job_rows(spark, base_dir, jobs, stage)
+        rows, rejected = upload_job_rows(spark, base_dir, job_ids, stage)
         rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("jobid").parquet(
             sinks.rejects_dir
         )
         sinks.results.overwrite_jobs(rows, jobs)
-    stored = sinks.results.read().where(F.col("jobid").isin(jobs))
+    stored = sinks.results.read().join(jobs, "jobid", "left_semi")
     if "export" in steps:
         write_csv_per_job(stored, sinks.export_dir, "jobid", "record_no", EXPORT_COLUMNS, replace_jobs=True)
     if "history" in steps:

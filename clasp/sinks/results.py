@@ -57,17 +57,22 @@ class ResultTable:
         finally:
             self.spark.catalog.dropTempView(view)
 
-    def overwrite_jobs(self, rows: DataFrame, job_ids: list[str] | None = None) -> None:
-        """Replace every job present in ``rows``; with ``job_ids``, clear the absent ones too."""
+    def overwrite_jobs(self, rows: DataFrame, jobs: DataFrame | list[str] | None = None) -> None:
+        """Replace every job present in ``rows``; with ``jobs``, also clear those of
+        them that now have no rows (given as a DataFrame with ``jobid`` or a list)."""
         (
             rows.select(*self.data_columns, "jobid")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .insertInto(self.name)
         )
-        if job_ids:
-            # Only jobs that still hold rows but got an empty result need clearing.
-            wanted = self.spark.createDataFrame([(j,) for j in job_ids], "jobid STRING")
+        if jobs is not None:
+            if isinstance(jobs, DataFrame):
+                wanted = jobs.select("jobid")
+            else:
+                wanted = self.spark.createDataFrame([(j,) for j in jobs], "jobid STRING")
+            # Only jobs that still hold rows but got an empty result need clearing;
+            # each takes one static partition overwrite.
             stale = (
                 self.read().select("jobid").distinct()
                 .join(wanted, "jobid", "left_semi")
