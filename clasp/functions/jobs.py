@@ -7,6 +7,9 @@ its zeros.
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -61,3 +64,13 @@ def result_folder(job_id, bucket: str) -> Column:
 
 def merged_path(job_id, bucket: str) -> Column:
     return F.concat(F.lit(f"s3://{bucket}/result/"), _col(job_id), F.lit(".csv"))
+
+
+def new_job_id(now: _dt.datetime | None = None) -> str:
+    """A fresh job id: the 14-digit local time plus a random suffix.
+
+    Two submissions in the same second still get different ids, and the id
+    holds no ``_``, so a file name ``<id>_<name>.csv`` maps back to it.
+    """
+    stamp = (now or _dt.datetime.now()).strftime("%Y%m%d%H%M%S")
+    return f"{stamp}-{uuid.uuid4().hex[:8]}"

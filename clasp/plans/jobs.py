@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clasp.functions.jobs import job_id_from_time
+from clasp.functions.jobs import new_job_id
 from clasp.operators.merge import merge_parts, merged_order_key
 from clasp.operators.ordinals import dense_ordinal
 from clasp.plans.pipelines import (
@@ -205,10 +205,9 @@ def reliability_soak_run(
     root = new_work_dir(spark, "soak")
     table = ResultTable(spark, f"{root}/results", DATASET_COLUMNS).create()
     export = f"{root}/exports"
-    stamp = spark.range(1).select(job_id_from_time(F.current_timestamp().cast("timestamp_ntz"))).first()[0]
     jobs = []
     for n in range(1, passes + 1):
-        job = f"{stamp}-{n:04d}-{uuid.uuid4().hex[:6]}"
+        job = new_job_id()
         for attempt in range(retries):
             try:
                 table.overwrite_job(_soak_rows(spark, base_dir, dataset, job), job)

@@ -53,3 +53,22 @@ def test_user_csv_file_round_trip(spark):
 def test_split_name_from_path(spark):
     df = spark.createDataFrame([("hub/org/name/validation-00001-of-00002.parquet",)], "p STRING")
     assert df.select(split_from_file("p")).first()[0] == "validation"
+
+
+def test_new_job_ids_are_unique_and_parse_back(spark):
+    from clasp.functions.jobs import job_id_from_path, new_job_id
+
+    ids = {new_job_id() for _ in range(50)}
+    assert len(ids) == 50 and all("_" not in i and len(i.split("-")[0]) == 14 for i in ids)
+    some = sorted(ids)[0]
+    df = spark.createDataFrame([(f"inbox/{some}_reviews.csv",)], "path STRING")
+    assert df.select(job_id_from_path("path")).first()[0] == some
+
+
+def test_sql_identifiers_are_checked():
+    from clasp.sinks.jdbc import check_identifier
+
+    assert check_identifier("prediction") == "prediction"
+    for bad in ("prediction; DROP TABLE x", "a b", "x'--"):
+        with pytest.raises(ValueError):
+            check_identifier(bad)
