@@ -12,6 +12,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The plain-SQL statement of a report, from ``<name>.sql`` in this package."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()

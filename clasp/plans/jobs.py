@@ -20,7 +20,6 @@ from clasp.plans.pipelines import (
     UPLOAD_COLUMNS,
     JobFailed,
     JobSinks,
-    dataset_job_rows,
     latest_submission,
     run_dataset_job,
     run_upload_jobs,

@@ -7,7 +7,7 @@ from importlib import resources
 
 import pytest
 
-from clasp.plans import reference_sql
+from clasp.plans import sql_statement
 from tests.oracle import assert_same_rows
 
 MODULES = ["classification", "corpus", "corpus_reports", "history", "submissions", "jobs", "uploads"]
@@ -30,9 +30,9 @@ REPORTS = _reports()
 
 @pytest.mark.parametrize("name,fn", REPORTS, ids=[n for n, _ in REPORTS])
 def test_report_equals_sql_small(spark, small_dir, name, fn):
-    assert_same_rows(fn(spark, small_dir), reference_sql(name), small_dir)
+    assert_same_rows(fn(spark, small_dir), sql_statement(name), small_dir)
 
 
 @pytest.mark.parametrize("name,fn", REPORTS, ids=[n for n, _ in REPORTS])
 def test_report_equals_sql_odd(spark, odd_dir, name, fn):
-    assert_same_rows(fn(spark, odd_dir), reference_sql(name), odd_dir)
+    assert_same_rows(fn(spark, odd_dir), sql_statement(name), odd_dir)
