@@ -229,23 +229,37 @@ def _scoring_udf(spark: SparkSession, models: list[LinearModel]):
     return F.pandas_udf(_scorer(payload), LOGITS_TYPE)
 
 
-def score_logits(df: DataFrame, model: LinearModel, text_col: str = "text", out_col: str = "logits") -> DataFrame:
-    """Add ``out_col``: the model's logits per class; NULL for NULL text. No shuffle."""
+def score_logits(
+    df: DataFrame, model: LinearModel, text_col: str = "text", out_col: str = "logits", key: str | list[str] | None = None
+) -> DataFrame:
+    """Add ``out_col``: the model's logits per class; NULL for NULL text.
+
+    Row-local (no shuffle) while the model's weights are within the broadcast
+    bound.  Beyond it, rows identified by ``key`` are scored exactly by the
+    join path instead; without a key that is an error.
+    """
     if out_col in df.columns:
         raise ValueError(f"output column {out_col!r} already exists")
+    if model.weight_count > MAX_BROADCAST_WEIGHTS:
+        if key is None:
+            raise ValueError(f"{model.weight_count} weights exceed the broadcast bound; pass a key column")
+        return score_logits_by_join(df, model, key, text_col, out_col)
     udf = _scoring_udf(df.sparkSession, [model])
     return df.withColumn(out_col, udf(F.lit(model.model_id), kept_tokens(text_col, model.max_tokens)))
 
 
-def classify(df: DataFrame, model: LinearModel, text_col: str = "text", output_col: str = "label") -> DataFrame:
+def classify(
+    df: DataFrame, model: LinearModel, text_col: str = "text", output_col: str = "label", key: str | list[str] | None = None
+) -> DataFrame:
     """Append the model's label for ``text_col`` as ``output_col``.
 
     One row out per row in; duplicates stay; NULL text gives a NULL label.  An
-    output name that clashes with an existing column is an error.
+    output name that clashes with an existing column is an error.  ``key``
+    (unique per row) lets a model too large to broadcast run on the join path.
     """
     if output_col in df.columns:
         raise ValueError(f"output column {output_col!r} clashes with an input column")
-    scored = score_logits(df, model, text_col, "_logits")
+    scored = score_logits(df, model, text_col, "_logits", key)
     return scored.withColumn(output_col, model.label_of(F.col("_logits"))).drop("_logits")
 
 

@@ -16,7 +16,7 @@ def classify_text(spark: SparkSession, base_dir: str, model_id: int = 1) -> Data
     """Label every corpus row with the model's top class (row_id, label)."""
     model = load_model(spark, base_dir, model_id)
     corpus = read_table(spark, base_dir, "review_corpus").select("row_id", "text")
-    return classify(corpus, model).select("row_id", "label")
+    return classify(corpus, model, key="row_id").select("row_id", "label")
 
 
 def classify_multiclass(
@@ -25,7 +25,7 @@ def classify_multiclass(
     """The same labelling job with another model and label set, into ``output_col``."""
     model = load_model(spark, base_dir, model_id)
     corpus = read_table(spark, base_dir, "review_corpus").select("row_id", "text")
-    return classify(corpus, model, output_col=output_col).select("row_id", output_col)
+    return classify(corpus, model, output_col=output_col, key="row_id").select("row_id", output_col)
 
 
 def class_scores(spark: SparkSession, base_dir: str, model_id: int = 1) -> DataFrame:

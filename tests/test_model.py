@@ -144,3 +144,17 @@ def test_model_scoring_plan_is_narrow(spark, small_dir):
     plan = classify(corpus, model)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
     assert "Exchange" not in plan
+
+
+def test_model_over_broadcast_bound_uses_join_path(spark, small_dir, monkeypatch):
+    import clasp.operators.model as M
+
+    model = LinearModel.load(read_table(spark, small_dir, "models"), read_table(spark, small_dir, "token_weights"), 1)
+    corpus = read_table(spark, small_dir, "review_corpus").select("row_id", "text")
+    expected = {r["row_id"]: r["label"] for r in classify(corpus, model).collect()}
+    monkeypatch.setattr(M, "MAX_BROADCAST_WEIGHTS", 10)
+    with pytest.raises(ValueError):
+        classify(corpus, model)
+    scored = classify(corpus, model, key="row_id")
+    assert "EvalPython" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert {r["row_id"]: r["label"] for r in scored.collect()} == expected
