@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clasp.functions.tokens import kept_tokens, tokens
+from clasp.operators.parallel import spread
 
 # Largest number of (token, class) weights shipped to executors as a broadcast.
 MAX_BROADCAST_WEIGHTS = 5_000_000
@@ -245,7 +246,7 @@ def score_logits(
             raise ValueError(f"{model.weight_count} weights exceed the broadcast bound; pass a key column")
         return score_logits_by_join(df, model, key, text_col, out_col)
     udf = _scoring_udf(df.sparkSession, [model])
-    return df.withColumn(out_col, udf(F.lit(model.model_id), kept_tokens(text_col, model.max_tokens)))
+    return spread(df).withColumn(out_col, udf(F.lit(model.model_id), kept_tokens(text_col, model.max_tokens)))
 
 
 def classify(
@@ -276,7 +277,7 @@ def classify_by_model(
         raise ValueError(f"output column {output_col!r} clashes with an input column")
     spark = df.sparkSession
     specs = F.broadcast(models.specs(spark, "_mid"))
-    joined = df.join(specs, F.col(model_col) == F.col("_mid"), "left")
+    joined = spread(df).join(specs, F.col(model_col) == F.col("_mid"), "left")
     udf = _scoring_udf(spark, list(models.models.values()))
     logits = udf(F.col("_mid"), F.slice(tokens(text_col), 1, F.col("_max_tokens")))
     return (

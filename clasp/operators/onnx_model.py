@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clasp.operators.model import LOGITS_TYPE, label_from_logits
+from clasp.operators.parallel import spread
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -133,7 +134,7 @@ def onnx_logits(df: DataFrame, spec: OnnxClassifier, text_col: str = "text", out
     if out_col in df.columns:
         raise ValueError(f"output column {out_col!r} already exists")
     udf = F.pandas_udf(_scorer(spec), LOGITS_TYPE)
-    return df.withColumn(out_col, udf(F.col(text_col)))
+    return spread(df).withColumn(out_col, udf(F.col(text_col)))
 
 
 def classify_onnx(df: DataFrame, spec: OnnxClassifier, text_col: str = "text", output_col: str = "label") -> DataFrame:

@@ -141,9 +141,11 @@ def test_scores_sum_to_one_and_rank_one_is_the_label(spark, small_dir):
 def test_model_scoring_plan_is_narrow(spark, small_dir):
     model = LinearModel.load(read_table(spark, small_dir, "models"), read_table(spark, small_dir, "token_weights"), 1)
     corpus = read_table(spark, small_dir, "review_corpus").select("row_id", "text")
-    plan = classify(corpus, model)._jdf.queryExecution().executedPlan().toString()
+    wide = corpus.repartition(spark.sparkContext.defaultParallelism)
+    plan = classify(wide, model)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
-    assert "Exchange" not in plan
+    # Only the test's own repartition: scoring itself adds no exchange.
+    assert plan.count("Exchange") == 1
 
 
 def test_model_over_broadcast_bound_uses_join_path(spark, small_dir, monkeypatch):
