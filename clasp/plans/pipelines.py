@@ -52,7 +52,7 @@ class JobSinks:
     @classmethod
     def create(cls, spark: SparkSession, base_dir: str, columns: str, root: str | None = None) -> "JobSinks":
         root = root or new_work_dir(spark, "jobs")
-        results = ResultTable(spark, f"{root}/results", columns).create()
+        results = ResultTable(spark, f"{root}/results", columns, fresh=True).create()
         history = HistoryStore(spark, read_table(spark, base_dir, "prediction_history"), f"{root}/history")
         return cls(results, f"{root}/exports", history, f"{root}/rejects")
 

@@ -25,8 +25,10 @@ def _quote(value: str) -> str:
 class ResultTable:
     """A Parquet table partitioned by ``jobid`` at ``location``."""
 
-    def __init__(self, spark: SparkSession, location: str, columns: str, name: str | None = None):
+    def __init__(self, spark: SparkSession, location: str, columns: str, name: str | None = None, fresh: bool = False):
+        """``fresh=True`` promises that ``location`` holds no data yet (a new folder)."""
         self.spark = spark
+        self._maybe_stale = not fresh
         self.location = location
         self.columns = columns
         self.name = name or f"clasp_results_{uuid.uuid4().hex[:10]}"
@@ -47,6 +49,7 @@ class ResultTable:
 
     def overwrite_job(self, rows: DataFrame, job_id: str) -> None:
         """Replace job ``job_id`` with ``rows`` (possibly empty); other jobs stay."""
+        self._maybe_stale = True
         view = f"_clasp_rows_{uuid.uuid4().hex[:10]}"
         rows.select(*self.data_columns).createOrReplaceTempView(view)
         try:
@@ -66,7 +69,10 @@ class ResultTable:
             .option("partitionOverwriteMode", "dynamic")
             .insertInto(self.name)
         )
-        if jobs is not None:
+        # A table that held nothing before this write has no old partitions to clear.
+        check = self._maybe_stale
+        self._maybe_stale = True
+        if jobs is not None and check:
             if isinstance(jobs, DataFrame):
                 wanted = jobs.select("jobid")
             else:

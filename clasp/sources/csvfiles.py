@@ -129,7 +129,9 @@ def _explode_files(df: DataFrame, content_col: str, keep: list[str], fields, par
                     rows[name].extend(r[j] for r in records)
             yield pd.DataFrame(rows, columns=keep + names)
 
-    return df.select(*keep, content_col).mapInPandas(run, schema)
+    from clasp.operators.parallel import spread
+
+    return spread(df.select(*keep, content_col)).mapInPandas(run, schema)
 
 
 def parse_upload_files(files: DataFrame, keep: list[str] | None = None, content_col: str = "content") -> DataFrame:
