@@ -27,6 +27,7 @@ from clasp.plans.pipelines import (
 from clasp.session import new_work_dir
 from clasp.sinks.csv_export import read_csv_files, write_csv_per_job
 from clasp.sinks.history_store import HistoryStore
+from clasp.sinks.jdbc import check_identifier
 from clasp.sinks.results import ResultTable
 from clasp.sources.tables import read_table
 
@@ -77,8 +78,7 @@ def download_export(spark: SparkSession, base_dir: str, job_id: str | None = Non
     indexed = dense_ordinal(rows, ["jobid"], "_order", "idx").select("idx", "text", "label", "jobid")
     out = f"{work}/download"
     (
-        indexed.withColumn("job", F.col("jobid"))
-        .repartition(1)
+        indexed.repartition(1)
         .sortWithinPartitions("idx")
         .select(F.col("idx").alias(""), "text", "label", "jobid")
         .write.mode("errorifexists")
@@ -262,8 +262,8 @@ def manage_history_table(spark: SparkSession, base_dir: str, name: str | None =
     Returns one row per step: step, table, listed (the table appears in the
     catalog) and rows (its row count at that step, NULL once dropped).
     """
-    table = name or f"prediction_history_{uuid.uuid4().hex[:8]}"
-    location = new_work_dir(spark, "history-table")
+    table = check_identifier(name or f"prediction_history_{uuid.uuid4().hex[:8]}")
+    location = new_work_dir(spark, "history-table").replace("'", "\\'")
     steps = []
     ddl = (
         f"CREATE TABLE IF NOT EXISTS {table} (id BIGINT, text STRING, label STRING, jobid STRING) "
