@@ -227,7 +227,10 @@ def _scoring_udf(spark: SparkSession, models: list[LinearModel]):
         payload = spark.sparkContext.broadcast(tables)
     except Exception:
         payload = tables
-    return F.pandas_udf(_scorer(payload), LOGITS_TYPE)
+    # Nondeterministic on purpose: Spark then never copies the model call into a
+    # pushed-down filter (such as the one it infers for an explode of the
+    # logits), so each row is scored exactly once.
+    return F.pandas_udf(_scorer(payload), LOGITS_TYPE).asNondeterministic()
 
 
 def score_logits(

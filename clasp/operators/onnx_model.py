@@ -133,7 +133,8 @@ def onnx_logits(df: DataFrame, spec: OnnxClassifier, text_col: str = "text", out
     """Add the classifier's logits per class; row-local, no shuffle."""
     if out_col in df.columns:
         raise ValueError(f"output column {out_col!r} already exists")
-    udf = F.pandas_udf(_scorer(spec), LOGITS_TYPE)
+    # Nondeterministic so that the network is never re-run inside a pushed filter.
+    udf = F.pandas_udf(_scorer(spec), LOGITS_TYPE).asNondeterministic()
     return spread(df).withColumn(out_col, udf(F.col(text_col)))
 
 

@@ -160,3 +160,13 @@ def test_model_over_broadcast_bound_uses_join_path(spark, small_dir, monkeypatch
     scored = classify(corpus, model, key="row_id")
     assert "EvalPython" not in scored._jdf.queryExecution().executedPlan().toString()
     assert {r["row_id"]: r["label"] for r in scored.collect()} == expected
+
+
+def test_each_row_is_scored_once_in_long_form(spark, small_dir):
+    model = LinearModel.load(read_table(spark, small_dir, "models"), read_table(spark, small_dir, "token_weights"), 2)
+    corpus = read_table(spark, small_dir, "review_corpus").select("row_id", "text")
+    plan = class_scores(corpus, model, "row_id")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    scan = corpus.where("row_id > 5")
+    pushed = classify(scan, model)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(row_id), GreaterThan(row_id,5)]" in pushed
