@@ -13,7 +13,7 @@ def pair_counts(history: DataFrame) -> DataFrame:
     return history.groupBy("jobid", "text", "label").agg(F.count(F.lit(1)).alias("n"))
 
 
-def job_copies(history: DataFrame) -> DataFrame:
+def job_copies(history: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Per job: rows, distinct (text, label) pairs, and copies.
 
     copies is the greatest common divisor of the pair counts, i.e. how many
@@ -22,7 +22,7 @@ def job_copies(history: DataFrame) -> DataFrame:
     (at most a few hundred, from a square-root sweep) are joined to the pair
     counts, and the largest candidate that divides every count wins.
     """
-    pairs = pair_counts(history)
+    pairs = pair_counts(history) if pairs is None else pairs
     jobs = pairs.groupBy("jobid").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("pairs"),
@@ -59,15 +59,16 @@ def rows_to_delete(history: DataFrame) -> DataFrame:
     Within a job with ``c`` copies, each (text, label) pair with ``n`` rows keeps
     its ``n / c`` rows with the smallest ids.
     """
-    copies = duplicate_appends(history).select(F.col("jobid").alias("_cj"), "copies")
-    keyed = history.join(copies, F.col("jobid").eqNullSafe(F.col("_cj"))).select(
-        "id", "jobid", "text", "label", "copies"
+    pairs = pair_counts(history)
+    copies = job_copies(history, pairs).where(F.col("copies") >= 2).select(F.col("jobid").alias("_cj"), "copies")
+    # (jobid, text, label) -> n and copies, for the repeated jobs only: one row per pair.
+    per_pair = pairs.join(copies, F.col("jobid").eqNullSafe(F.col("_cj"))).select(
+        F.col("jobid").alias("_j"), F.col("text").alias("_t"), F.col("label").alias("_l"), "n", "copies"
     )
-    counts = pair_counts(history).withColumnRenamed("jobid", "_j").withColumnRenamed("text", "_t").withColumnRenamed("label", "_l")
-    keyed = keyed.join(
-        counts,
-        keyed["jobid"].eqNullSafe(counts["_j"]) & keyed["text"].eqNullSafe(counts["_t"]) & keyed["label"].eqNullSafe(counts["_l"]),
-    ).drop("_j", "_t", "_l")
+    keyed = history.join(
+        per_pair,
+        F.col("jobid").eqNullSafe(F.col("_j")) & F.col("text").eqNullSafe(F.col("_t")) & F.col("label").eqNullSafe(F.col("_l")),
+    ).select("id", "jobid", "text", "label", "n", "copies")
     numbered = dense_ordinal(keyed, ["jobid", "text", "label"], "id", "_ord")
     return numbered.where(F.col("_ord") >= F.col("n") / F.col("copies")).select("id", "jobid")
 
