@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from clasp.operators import uploads as U
 from clasp.operators.model import ModelSet, classify_by_model, load_models
+from clasp.operators.parallel import balance
 from clasp.operators.prepare import tag_job
 from clasp.session import new_work_dir
 from clasp.sinks.csv_export import write_csv_per_job
@@ -155,7 +156,9 @@ def upload_job_rows(
     """(labelled rows, rejected records) for own jobs.
 
     With ``stage_dir`` the parsed records are written there once, so the rows
-    and the rejects are both read from that copy instead of parsing twice.
+    and the rejects are both read from that copy instead of parsing twice; the
+    copy is read back in row-group splits, so a large file's records reach many
+    scoring tasks.  Without it they are spread round-robin before scoring.
     """
     inputs = upload_inputs(spark, base_dir, job_ids)
     subs = latest_submission(read_table(spark, base_dir, "submissions"), "own")
@@ -167,7 +170,9 @@ def upload_job_rows(
     if stage_dir is not None:
         records.write.mode("errorifexists").parquet(stage_dir)
         records = spark.read.schema(records.schema).parquet(stage_dir)
-    kept = records.where(F.col("reason").isNull())
+        kept = records.where(F.col("reason").isNull())
+    else:
+        kept = balance(records.where(F.col("reason").isNull()))
     rejected = records.where(F.col("reason").isNotNull()).select(
         F.col("job_id").alias("jobid"), "file_id", "record_no", "reason", "fields"
     )

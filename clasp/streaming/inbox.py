@@ -34,6 +34,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from clasp.functions.jobs import job_id_from_path
 from clasp.operators import uploads as U
 from clasp.operators.model import LinearModel, classify
+from clasp.operators.parallel import balance
 from clasp.sources.csvfiles import parse_upload_files
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -105,9 +106,13 @@ def inbox_records(first: DataFrame) -> DataFrame:
 
 
 def classified_inbox(records: DataFrame, model: LinearModel) -> DataFrame:
-    """Kept records labelled with ``model``: jobid, path, created_at, record_no, text, label."""
+    """Kept records labelled with ``model``: jobid, path, created_at, record_no, text, label.
+
+    The records of one file all leave the task that parsed it, so they are
+    spread round-robin before scoring: a large file is scored by many tasks.
+    """
     kept = records.where(F.col("kept")).drop("kept")
-    return classify(kept, model)
+    return classify(balance(kept), model)
 
 
 def start_inbox_classify(

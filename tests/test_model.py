@@ -170,3 +170,18 @@ def test_each_row_is_scored_once_in_long_form(spark, small_dir):
     scan = corpus.where("row_id > 5")
     pushed = classify(scan, model)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(row_id), GreaterThan(row_id,5)]" in pushed
+
+
+def test_one_large_file_is_scored_by_many_tasks(spark, small_dir):
+    from clasp.operators.parallel import balance
+
+    model = LinearModel.load(read_table(spark, small_dir, "models"), read_table(spark, small_dir, "token_weights"), 1)
+    corpus = read_table(spark, small_dir, "review_corpus").select("row_id", "text")
+    # Every row in one partition, as the records of one parsed file would be.
+    hot = corpus.coalesce(1)
+    spread_out = balance(hot)
+    sizes = spread_out.rdd.glom().map(len).collect()
+    assert len(sizes) >= spark.sparkContext.defaultParallelism
+    assert max(sizes) - min(sizes) <= 1
+    expected = {r["row_id"]: r["label"] for r in classify(corpus, model).collect()}
+    assert {r["row_id"]: r["label"] for r in classify(spread_out, model).collect()} == expected
