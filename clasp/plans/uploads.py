@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clasp.operators import uploads as U
+from clasp.plans.pipelines import upload_inputs, upload_records
 from clasp.sources.csvfiles import parse_part_files, parse_upload_files
 from clasp.sources.tables import read_table
 
@@ -48,3 +49,18 @@ def scan_result_parts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every record of every part file, retry leftovers included."""
     parts = parse_part_files(read_table(spark, base_dir, "result_parts"))
     return parts.select("part_file_id", "line_no", "text", "label", F.col("jobid_field").alias("jobid"))
+
+
+def rejected_upload_records(spark: SparkSession, base_dir: str, job_ids: list[str] | None = None) -> DataFrame:
+    """Per own job, the records of its upload that classification sets aside.
+
+    The upload is the one the upload job reads (the job's latest delivery), and
+    the rules are the same: the file has no text column, the record's field
+    count differs from the header's, or a field is missing.  Each row keeps the
+    record's raw fields, so the submitter can correct and resend exactly those
+    records.  This is what the upload job writes to its quarantine folder.
+    """
+    records = upload_records(upload_inputs(spark, base_dir, job_ids))
+    return records.where(F.col("reason").isNotNull()).select(
+        F.col("job_id").alias("jobid"), "file_id", "record_no", "reason", "fields"
+    )
