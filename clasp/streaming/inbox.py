@@ -61,12 +61,23 @@ def read_deliveries(spark: SparkSession, landing_dir: str, files_per_trigger: in
 
 
 def _first_delivery(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit a path's earliest delivery the first time the path is seen, else nothing."""
-    frames = [b for b in batches if len(b)]
-    if state.exists or not frames:
+    """Emit a path's earliest delivery the first time the path is seen, else nothing.
+
+    Only the earliest row so far is kept while the batches stream past, so a
+    path delivered many times in one trigger never has all its copies in memory.
+    """
+    seen = state.exists
+    first = None
+    for batch in batches:
+        if seen or not len(batch):
+            continue
+        head = batch.sort_values(["arrived_at", "file_id"], kind="stable").iloc[[0]]
+        if first is None or (head["arrived_at"].iat[0], head["file_id"].iat[0]) < (
+            first["arrived_at"].iat[0], first["file_id"].iat[0]
+        ):
+            first = head
+    if seen or first is None:
         return
-    rows = pd.concat(frames, ignore_index=True).sort_values(["arrived_at", "file_id"], kind="stable")
-    first = rows.iloc[[0]]
     state.update((int(first["file_id"].iat[0]),))
     yield first[[f.name for f in DELIVERY_SCHEMA.fields]]
 
