@@ -139,17 +139,24 @@ def top_tokens_per_label(spark: SparkSession, base_dir: str, k: int = 20, spread
 
 
 def history_label_drift(spark: SparkSession, base_dir: str, model_id: int = 1) -> DataFrame:
-    """Per job: stored two-class labels that the current model would change."""
+    """Per job: stored two-class labels that the current model would change.
+
+    Repeated appends leave many copies of the same (job, text, label) row; the
+    copies are counted first (a partial aggregate before the shuffle) and each
+    distinct row is scored once, weighted by its count.  The model is the
+    costly step, so scoring fewer rows outweighs the shuffle of the texts.
+    """
     model = load_model(spark, base_dir, model_id)
     rows = _history(spark, base_dir).where(
         F.col("text").isNotNull() & F.col("label").isin("NEGATIVE", "POSITIVE")
-    ).select("jobid", "text", "label")
-    relabelled = classify(rows, model, "text", "new_label")
+    )
+    copies = rows.groupBy("jobid", "text", "label").agg(F.count(F.lit(1)).alias("n"))
+    relabelled = classify(copies, model, "text", "new_label")
     return (
         relabelled.groupBy("jobid")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("label") != F.col("new_label")).alias("differing"),
+            F.sum("n").alias("rows"),
+            F.sum(F.when(F.col("label") != F.col("new_label"), F.col("n")).otherwise(F.lit(0))).alias("differing"),
         )
         .withColumn("share", F.col("differing") / F.col("rows"))
     )
