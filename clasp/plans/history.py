@@ -9,6 +9,7 @@ from clasp.functions.tokens import tokens
 from clasp.operators import history as H
 from clasp.operators.model import classify, load_model
 from clasp.operators.ordinals import dense_ordinal
+from clasp.session import written_table
 from clasp.sources.tables import read_table
 
 
@@ -64,8 +65,15 @@ def duplicate_job_appends(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedupe_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """History rows to delete so that each repeated job keeps a single copy."""
-    return H.rows_to_delete(_history(spark, base_dir))
+    """History rows to delete so that each repeated job keeps a single copy.
+
+    The (job, text, label) counts feed the copies per job, the candidate
+    divisors and the rows each pair keeps; they are written once to the work
+    folder, so the history is scanned for them once instead of once per branch.
+    """
+    history = _history(spark, base_dir)
+    pairs = written_table(H.pair_counts(history), "pair-counts")
+    return H.rows_to_delete(history, pairs)
 
 
 def label_conflicts_same_text(spark: SparkSession, base_dir: str) -> DataFrame:

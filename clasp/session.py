@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[int, str] = {}
 
@@ -42,3 +42,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/clasp/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def written_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh work folder and return it read back.
+
+    For an intermediate result that several branches of a plan read: each
+    branch then scans the written copy instead of recomputing it from the
+    inputs, and the lineage is cut there, so a lost executor never forces the
+    upstream stages to run again.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -70,3 +70,14 @@ def test_copies_and_rows_to_delete(spark):
         if c < 2 or seen[(job, text, label)] <= n // c:
             keep_expected.add(i)
     assert deleted == {r[0] for r in rows} - keep_expected
+
+
+def test_rows_to_delete_from_written_pair_counts(spark):
+    from clasp.operators.history import pair_counts
+    from clasp.session import written_table
+
+    df = spark.createDataFrame(_made_up_history(), HISTORY)
+    direct = sorted(tuple(r) for r in rows_to_delete(df).collect())
+    pairs = written_table(pair_counts(df), "test-pair-counts")
+    assert sorted(tuple(r) for r in rows_to_delete(df, pairs).collect()) == direct
+    assert direct
