@@ -53,15 +53,19 @@ def duplicate_appends(history: DataFrame) -> DataFrame:
     return job_copies(history).where(F.col("copies") >= 2)
 
 
-def rows_to_delete(history: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+def rows_to_delete(
+    history: DataFrame, pairs: DataFrame | None = None, repeated: DataFrame | None = None
+) -> DataFrame:
     """History rows (id, jobid) to delete so each repeated job keeps one copy.
 
     Within a job with ``c`` copies, each (text, label) pair with ``n`` rows keeps
-    its ``n / c`` rows with the smallest ids.  ``pairs`` are the pair counts of
-    ``history`` if already at hand (for example written once and read back).
+    its ``n / c`` rows with the smallest ids.  ``pairs`` (the pair counts of
+    ``history``) and ``repeated`` (``duplicate_appends`` of it) may be passed in
+    when already at hand, for example written once and read back.
     """
     pairs = pair_counts(history) if pairs is None else pairs
-    copies = job_copies(history, pairs).where(F.col("copies") >= 2).select(F.col("jobid").alias("_cj"), "copies")
+    repeated = job_copies(history, pairs).where(F.col("copies") >= 2) if repeated is None else repeated
+    copies = repeated.select(F.col("jobid").alias("_cj"), "copies")
     # (jobid, text, label) -> n and copies, for the repeated jobs only: one row per pair.
     per_pair = pairs.join(copies, F.col("jobid").eqNullSafe(F.col("_cj"))).select(
         F.col("jobid").alias("_j"), F.col("text").alias("_t"), F.col("label").alias("_l"), "n", "copies"

@@ -69,11 +69,13 @@ def dedupe_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The (job, text, label) counts feed the copies per job, the candidate
     divisors and the rows each pair keeps; they are written once to the work
-    folder, so the history is scanned for them once instead of once per branch.
+    folder, and so is the small table of repeated jobs, so neither is
+    recomputed once per branch of the plan.
     """
     history = _history(spark, base_dir)
     pairs = written_table(H.pair_counts(history), "pair-counts")
-    return H.rows_to_delete(history, pairs)
+    repeated = written_table(H.job_copies(history, pairs).where(F.col("copies") >= 2), "repeated-jobs")
+    return H.rows_to_delete(history, pairs, repeated)
 
 
 def label_conflicts_same_text(spark: SparkSession, base_dir: str) -> DataFrame:
