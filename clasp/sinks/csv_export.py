@@ -86,6 +86,35 @@ def write_csv_per_job(
     )
 
 
+def write_ordered_csv(
+    df: DataFrame,
+    out_dir: str,
+    position_col: str,
+    columns: list,
+    null_marker: str | None = NULL_MARKER,
+    rows_per_file: int = ROWS_PER_FILE,
+) -> None:
+    """Write rows numbered 0, 1, 2, ... in ``position_col`` as ordered CSV shards.
+
+    Shard ``n`` (folder ``shard=n``) holds positions ``n * rows_per_file`` up to
+    the next shard's first, sorted, with its own header line; up to
+    ``rows_per_file`` rows are exactly one file.  Each shard is written by one
+    task, so a very large download is cut across many writers instead of one.
+    ``columns`` may hold expressions (for example an aliased index column).
+    """
+    shard = F.floor(F.col(position_col) / F.lit(rows_per_file)).cast("long").alias("shard")
+    (
+        df.select("*", shard)
+        .repartition("shard")
+        .sortWithinPartitions("shard", position_col)
+        .select(*columns, "shard")
+        .write.mode("errorifexists")
+        .options(**writer_options(null_marker))
+        .partitionBy("shard")
+        .csv(out_dir)
+    )
+
+
 def read_csv_files(
     spark: SparkSession, path: str, schema: str, null_marker: str | None = NULL_MARKER
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import glob
 import os
 import tempfile
@@ -9,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from clasp.sinks.csv_export import read_csv_files, write_csv_per_job
+from clasp.sinks.csv_export import read_csv_files, write_csv_per_job, write_ordered_csv
 from clasp.sinks.history_store import HistoryStore, JobExists
 from clasp.sinks.results import ResultTable
 
@@ -49,6 +50,29 @@ def test_large_job_is_split_into_ordered_shards(spark):
         assert r["shard"] == r["n"] // 5 and r["row_no"] == r["n"] % 5 + 1
 
 
+def _ordered_files(out):
+    files = glob.glob(os.path.join(out, "shard=*", "*.csv"))
+    return sorted(files, key=lambda f: int(f.split("shard=")[1].split(os.sep)[0]))
+
+
+@pytest.mark.parametrize("rows_per_file, shards", [(1000, 1), (5, 3)])
+def test_ordered_download_shards_keep_text_and_order(spark, rows_per_file, shards):
+    texts = [t for t in ROUND_TRIP if t is not None] + ["tail"]
+    df = spark.createDataFrame([(i, t, "L", "j1") for i, t in enumerate(texts)], "idx BIGINT, text STRING, label STRING, jobid STRING")
+    out = _fresh("download")
+    write_ordered_csv(df, out, "idx", [F.col("idx").alias(""), "text", "label", "jobid"], null_marker=None,
+                      rows_per_file=rows_per_file)
+    files = _ordered_files(out)
+    assert len(files) == shards
+    got = []
+    for f in files:
+        with open(f, encoding="utf-8", newline="") as fh:
+            records = list(csv.reader(fh))
+        assert records[0] == ["", "text", "label", "jobid"]
+        got.extend(records[1:])
+    assert got == [[str(i), t, "L", "j1"] for i, t in enumerate(texts)]
+
+
 @pytest.fixture()
 def table(spark):
     return ResultTable(spark, _fresh("results"), "record_no BIGINT, text STRING, label STRING").create()
