@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clasp.operators import uploads as U
@@ -59,13 +59,16 @@ class JobSinks:
 
 
 def latest_submission(subs: DataFrame, source: str) -> DataFrame:
-    """Per job id, the latest submission of ``source`` (by submitted_at, then submission_id)."""
-    order = Window.partitionBy("job_id").orderBy(F.col("submitted_at").desc(), F.col("submission_id").desc())
-    return (
-        subs.where(F.col("source") == F.lit(source))
-        .withColumn("_r", F.row_number().over(order))
-        .where(F.col("_r") == 1)
-        .drop("_r")
+    """Per job id, the latest submission of ``source`` (by submitted_at, then submission_id).
+
+    A max over a struct led by the ordering keys, so resubmissions of one job
+    are combined map-side instead of being sorted together in one task.
+    """
+    rest = [c for c in subs.columns if c not in ("job_id", "submitted_at", "submission_id")]
+    latest = F.max(F.struct("submitted_at", "submission_id", *rest)).alias("_s")
+    picked = subs.where(F.col("source") == F.lit(source)).groupBy("job_id").agg(latest)
+    return picked.select("job_id", *[F.col(f"_s.{c}").alias(c) for c in subs.columns if c != "job_id"]).select(
+        *subs.columns
     )
 
 
@@ -128,13 +131,13 @@ def upload_inputs(spark: SparkSession, base_dir: str, job_ids: list[str] | None
         F.concat(F.lit("streamlit-data/"), F.col("job_id"), F.lit("_test.csv")).alias("path"),
     )
     files = read_table(spark, base_dir, "upload_files")
-    order = Window.partitionBy("path").orderBy(F.col("arrived_at").desc(), F.col("file_id").desc())
+    # Redeliveries of one path are combined map-side (max over a struct).
     latest = (
         files.select("file_id", "path", "arrived_at")
         .join(jobs.select("path"), "path", "left_semi")
-        .withColumn("_r", F.row_number().over(order))
-        .where(F.col("_r") == 1)
-        .select("file_id", "path")
+        .groupBy("path")
+        .agg(F.max(F.struct("arrived_at", "file_id")).alias("_s"))
+        .select(F.col("_s.file_id").alias("file_id"), "path")
     )
     chosen = files.join(latest.select("file_id"), "file_id", "left_semi").select("file_id", "path", "content")
     return chosen.join(jobs, "path")
