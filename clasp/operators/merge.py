@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clasp.functions.jobs import part_number, result_folder_job
@@ -13,7 +13,9 @@ def winning_parts(parts: DataFrame) -> DataFrame:
     """Per (job, part number) the file that counts: latest written, then smallest id.
 
     A retried task can leave the same part twice; only one copy may count.  The
-    choice is made on file metadata alone (no contents are shuffled).
+    choice is made on file metadata alone (no contents are shuffled), as a max
+    over (written_at, -part_file_id), so the copies of one part are combined
+    map-side however many there are.
     """
     meta = parts.select(
         "part_file_id",
@@ -21,8 +23,10 @@ def winning_parts(parts: DataFrame) -> DataFrame:
         part_number("path").alias("part_no"),
         "written_at",
     )
-    order = Window.partitionBy("jobid", "part_no").orderBy(F.col("written_at").desc(), F.col("part_file_id"))
-    return meta.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1).drop("_r", "written_at")
+    best = F.max(F.struct("written_at", (-F.col("part_file_id")).alias("_neg_id"))).alias("_s")
+    return meta.groupBy("jobid", "part_no").agg(best).select(
+        (-F.col("_s._neg_id")).alias("part_file_id"), "jobid", "part_no"
+    )
 
 
 def merge_parts(parts: DataFrame) -> DataFrame:
