@@ -5,10 +5,11 @@ landing folder of Parquet files, in arrival order -- the shape of a file-drop
 notification log.  The stream:
 
 1. keeps ``inbox/`` paths only;
-2. lets each path through once, at its first delivery: a stateful
-   ``applyInPandasWithState`` keyed by path remembers the paths already seen,
-   so a redelivered file adds nothing, also after a restart (the state lives
-   in the checkpoint);
+2. lets each path through once, at its first delivery: each input partition
+   first keeps only its earliest copy of a path (map-side combine), then a
+   stateful ``applyInPandasWithState`` keyed by path remembers the paths
+   already seen, so a redelivered file adds nothing, also after a restart (the
+   state lives in the checkpoint);
 3. parses the file, drops incomplete or misshapen records and labels the rest
    with the model (the same code as the batch upload jobs);
 4. appends the rows to its own Parquet folder partitioned by job id.
@@ -82,9 +83,25 @@ def _first_delivery(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.
     yield first[[f.name for f in DELIVERY_SCHEMA.fields]]
 
 
+def _earliest_per_path(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Map-side combine: each path's earliest delivery within one input partition.
+
+    Runs before the shuffle to the per-path state, so a path delivered many
+    times sends at most one copy per input partition instead of every copy.
+    """
+    best = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        both = batch if best is None else pd.concat([best, batch], ignore_index=True)
+        best = both.sort_values(["path", "arrived_at", "file_id"], kind="stable").drop_duplicates("path", keep="first")
+    if best is not None:
+        yield best
+
+
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each inbox path once, at its earliest delivery; later ones are ignored."""
-    inbox = deliveries.where(F.col("path").startswith(INBOX_PREFIX))
+    inbox = deliveries.where(F.col("path").startswith(INBOX_PREFIX)).mapInPandas(_earliest_per_path, DELIVERY_SCHEMA)
     return inbox.groupBy("path").applyInPandasWithState(
         _first_delivery,
         outputStructType=DELIVERY_SCHEMA,

@@ -104,3 +104,22 @@ def test_redelivery_report(spark):
     assert [(r["path"], r["deliveries"], r["first_file_id"], r["same_content"]) for r in rows] == [
         ("inbox/j1_a.csv", 2, 1, False)
     ]
+
+
+def test_map_side_combine_keeps_each_paths_earliest_copy():
+    import pandas as pd
+
+    cols = [f.name for f in S.DELIVERY_SCHEMA.fields]
+    # Made-up copies of two paths split over two Arrow batches of one partition.
+    first = pd.DataFrame(
+        [(7, "inbox/a.csv", _ts(0), _ts(2), "late"), (3, "inbox/b.csv", _ts(0), _ts(1), "b1")], columns=cols
+    )
+    second = pd.DataFrame(
+        [(5, "inbox/a.csv", _ts(0), _ts(1), "early"), (4, "inbox/a.csv", _ts(0), _ts(1), "tie, smaller id"),
+         (9, "inbox/b.csv", _ts(0), _ts(1), "b tie, larger id")],
+        columns=cols,
+    )
+    out = pd.concat(list(S._earliest_per_path(iter([first, pd.DataFrame(columns=cols), second]))))
+    got = sorted(zip(out["path"], out["file_id"], out["content"]))
+    assert got == [("inbox/a.csv", 4, "tie, smaller id"), ("inbox/b.csv", 3, "b1")]
+    assert list(S._earliest_per_path(iter([]))) == []
