@@ -70,3 +70,35 @@ def test_a_run_compared_with_itself_is_consistent(spark):
     assert compare_runs(history, "j", "j").count() == 0
     diff = {r["text"]: (r["count_a"], r["count_b"]) for r in compare_runs(history, "j", "k").collect()}
     assert diff == {"a": (2, 0), None: (1, 0), "b": (0, 1)}
+
+
+SUBMISSION = st.tuples(
+    st.sampled_from(["j1", "j2", "j3"]),
+    st.sampled_from(["own", "hf"]),
+    st.one_of(st.none(), st.integers(min_value=0, max_value=3)),
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(SUBMISSION, min_size=0, max_size=15))
+def test_latest_submission_matches_a_sort(spark, subs):
+    import datetime as dt
+
+    from clasp.plans.pipelines import latest_submission
+
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [
+        (i, job, src, None if h is None else t0 + dt.timedelta(hours=h), i % 3)
+        for i, (job, src, h) in enumerate(subs)
+    ]
+    df = spark.createDataFrame(
+        rows, "submission_id BIGINT, job_id STRING, source STRING, submitted_at TIMESTAMP_NTZ, model_id BIGINT"
+    )
+    got = sorted((r["job_id"], r["submission_id"], r["model_id"]) for r in latest_submission(df, "own").collect())
+    # Latest submitted_at first (NULL last), then the largest submission id.
+    expected = {}
+    for sid, job, src, at, mid in sorted(rows, key=lambda r: (r[3] is not None, r[3] or t0, r[0])):
+        if src == "own":
+            expected[job] = (job, sid, mid)
+    assert got == sorted(expected.values())
+    assert latest_submission(df, "own").columns == df.columns
