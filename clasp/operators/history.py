@@ -48,9 +48,13 @@ def job_copies(history: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     )
 
 
-def duplicate_appends(history: DataFrame) -> DataFrame:
-    """Jobs whose result seems appended more than once (copies >= 2)."""
-    return job_copies(history).where(F.col("copies") >= 2)
+def duplicate_appends(history: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """Jobs whose result seems appended more than once (copies >= 2).
+
+    ``pairs`` (the pair counts of ``history``) may be passed in when already
+    at hand, for example written once and read back.
+    """
+    return job_copies(history, pairs).where(F.col("copies") >= 2)
 
 
 def rows_to_delete(

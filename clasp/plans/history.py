@@ -60,8 +60,15 @@ def number_job_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_job_appends(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Jobs appended more than once: rows, distinct pairs, copies."""
-    return H.duplicate_appends(_history(spark, base_dir))
+    """Jobs appended more than once: rows, distinct pairs, copies.
+
+    The (job, text, label) counts feed the per-job totals, the divisor test
+    and the final join; they are written once to the work folder, so the
+    history is scanned once instead of once per branch.
+    """
+    history = _history(spark, base_dir)
+    pairs = written_table(H.pair_counts(history), "pair-counts")
+    return H.duplicate_appends(history, pairs)
 
 
 def dedupe_history(spark: SparkSession, base_dir: str) -> DataFrame:
