@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clasp.llm import byte_bpe, line_templates, packing, quality_rules, sharding
+from clasp.llm import byte_bpe, line_templates, packing, quality_model, quality_rules, sharding, shingle_join
+from clasp.llm.near_vectors import near_vectors as near_duplicate_vectors
 from clasp.sources.tables import read_table
 
 
@@ -61,3 +62,27 @@ def judge_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def drop_recurring_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the lines that recur across documents."""
     return line_templates.drop_recurring_lines(_texts(spark, base_dir))
+
+
+def judge_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's probability of being good (labelled fit, and not toxic), and the verdict."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "source", "lang")
+    return quality_texts(docs, base_dir, keep_text=False)
+
+
+def quality_texts(docs: DataFrame, base_dir: str, keep_text: bool = True) -> DataFrame:
+    """Judge ``docs`` with a model fitted on those of them that the ``labels`` table covers."""
+    labels = read_table(docs.sparkSession, base_dir, "labels").select(
+        "doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+    model = quality_model.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return quality_model.judge_quality(docs, model, levels=["source", "lang"], keep_text=keep_text)
+
+
+def near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links, group and verdict of every embedding, at a cosine of 0.95."""
+    return near_duplicate_vectors(read_table(spark, base_dir, "embeddings"), least=0.95)
+
+
+def join_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose 4-word shingles have a Jaccard index of 0.85 or more."""
+    return shingle_join.join_similar_texts(_texts(spark, base_dir), width=4, percent=85)

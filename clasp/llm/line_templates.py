@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 from clasp.session import written_table
 
 #: Tokens with a digit, an address sign or a web address vary from copy to copy.
-VARIABLE_FIELD = r"\S*(?:\d|@|://)\S*"
+VARIABLE_FIELD = r"[^\s0-9@:]*+(?:[0-9@]|:)\S*"
 WILDCARD = "<*>"
 
 
 def _masked(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.regexp_replace(line, VARIABLE_FIELD, WILDCARD), r"\s+", " "))
+    # Most lines have no such field, and looking is far cheaper than replacing.
+    varies = line.rlike("[0-9@]") | F.contains(line, F.lit("://"))
+    return F.trim(F.when(varies, F.regexp_replace(line, VARIABLE_FIELD, WILDCARD)).otherwise(line))
 
 
 def _tokens(masked: Column) -> Column:
-    return F.length(masked) - F.length(F.replace(masked, F.lit(" "), F.lit(""))) + 1
+    return F.octet_length(masked) - F.octet_length(F.replace(masked, F.lit(" "), F.lit(""))) + 1
 
 
 def _leaf(masked: Column, depth: int) -> Column:
@@ -32,8 +34,8 @@ def _leaf(masked: Column, depth: int) -> Column:
 
 
 def _lines(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
-    """Each document's distinct masked lines of ``least_tokens`` or more."""
-    masked = F.array_distinct(F.transform(F.split("_llm_text", "\n"), _masked))
+    """Each document's masked lines of ``least_tokens`` or more."""
+    masked = F.transform(F.split("_llm_text", "\n"), _masked)
     line = F.col("_llm_line")
     return (
         docs.select("_llm_id", "_llm_hash", F.explode(masked).alias("_llm_line"))

@@ -25,8 +25,8 @@ LINE_RULES = {
     "symbols": r"[#*$%&<>|]{2}[^#*$%&<>|]{1,30}[#*$%&<>|]{2}",
     # Shouting: five words in a row without a lower-case letter.
     "capitals": r"(?:^|\s)(?:[^\p{Ll}\s]*\p{Lu}[^\p{Ll}\s]*\s+){4}[^\p{Ll}\s]*\p{Lu}[^\p{Ll}\s]*(?:\s|$)",
-    # The same word four times running.
-    "repetition": r"(?:^|\s)(\S+)(?:\s+\1){3}(?:\s|$)",
+    # The same word six times running.
+    "repetition": r"(?:^|\s)(\S+)(?:\s+\1){5}(?:\s|$)",
     # Only in lines under BOILERPLATE_CHARS: an article may well write about cookies.
     "boilerplate": r"(?i)all rights reserved|cookie polic|privacy polic|terms of (?:use|service)|javascript"
     r"|lorem ipsum|click here|subscribe to|sign up for|log ?in to|powered by",
