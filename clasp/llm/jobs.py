@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clasp.llm import byte_bpe, line_templates, packing, quality_model, quality_rules, sharding, shingle_join
+from clasp.llm import byte_bpe, line_templates, packing, quality_model, quality_rules, repeated_text, sharding, shingle_join
 from clasp.llm.near_vectors import near_vectors as near_duplicate_vectors
 from clasp.sources.tables import read_table
 
@@ -86,3 +86,12 @@ def near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def join_similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose 4-word shingles have a Jaccard index of 0.85 or more."""
     return shingle_join.join_similar_texts(_texts(spark, base_dir), width=4, percent=85)
+
+
+def remove_repeated_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur elsewhere too."""
+    removed = F.col("removed")
+    cut = F.aggregate(removed, F.lit(0).cast("bigint"), lambda n, run: n + run["end"] - run["begin"])
+    return repeated_text.remove_repeats(_texts(spark, base_dir), length=200).select(
+        "doc_id", "n_bytes", cut.alias("n_removed"), F.size(removed).cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"))

@@ -214,14 +214,8 @@ def _members_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
     return one.select("node", "component", "weight", shingles("text").alias("shingles"))
 
 
-def join_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4,
-                       percent: int = 85) -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard index of ``percent`` / 100 or more.
-
-    Returns ``id_col``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.  Texts
-    that are null or without words have no shingles and link with nothing.  Rows that repeat an id are
-    rows of their own.
-    """
+def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
+    """``id``, ``row``, ``text_hash``, ``n_shingles`` and ``component`` (a row number) of every row."""
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     source = source.withColumn("text_hash", F.unhex(F.md5("text")))
     described = written_table(
@@ -247,14 +241,41 @@ def join_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     groups = connected_components(links)
     nodes = sets.select("set_hash", "node").join(groups, "node", "left").select(
         "set_hash", F.coalesce("component", "node").alias("component"))
-    placed = written_table(
-        described.select("id", "row", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_hash")).alias("set_hash"))
-        .join(nodes, "set_hash", "left").select("id", "n_shingles", F.coalesce("component", "row").alias("component")),
-        "texts-placed")
+    return written_table(
+        described.select("id", "row", "text_hash", "n_shingles",
+                         F.when(F.col("n_shingles") > 0, F.col("set_hash")).alias("set_hash"))
+        .join(nodes, "set_hash", "left").drop("set_hash")
+        .withColumn("component", F.coalesce("component", "row")), "texts-placed")
+
+
+def join_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4,
+                       percent: int = 85) -> DataFrame:
+    """Group documents whose shingle sets have a Jaccard index of ``percent`` / 100 or more.
+
+    Returns ``id_col``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.  Texts
+    that are null or without words have no shingles and link with nothing.  Rows that repeat an id are
+    rows of their own.
+    """
+    placed = _grouped(docs, id_col, text_col, width, percent)
     names = placed.groupBy("component").agg(F.min("id").alias("component_id"))
     return placed.join(names, "component").select(F.col("id").alias(id_col), "n_shingles", "component_id")
 
 
+def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 4,
+                           percent: int = 85) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each group, the one with the smallest id stays.
+
+    A null id comes last.  Of rows that repeat both id and text one stays.
+    """
+    placed = _grouped(docs, id_col, text_col, width, percent)
+    first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", "row", "text_hash")).alias("first")
+    kept = placed.groupBy("component").agg(first).select(
+        F.col("first.id").alias("_llm_kept_id"), F.col("first.text_hash").alias("_llm_kept_hash"))
+    keyed = docs.withColumn("_llm_hash", F.unhex(F.md5(F.col(text_col).cast("string"))))
+    same = keyed[id_col].eqNullSafe(kept["_llm_kept_id"]) & keyed["_llm_hash"].eqNullSafe(kept["_llm_kept_hash"])
+    return keyed.join(kept, same, "left_semi").dropDuplicates([id_col, "_llm_hash"]).drop("_llm_hash")
+
+
 def _bits_apart(a: str, b: str):
     half = lambda c, at: F.conv(F.hex(F.substring(c, at, 8)), 16, -10).cast("bigint")
     return F.bit_count(half(a, 1).bitwiseXOR(half(b, 1))) + F.bit_count(half(a, 9).bitwiseXOR(half(b, 9)))
