@@ -29,7 +29,7 @@ from clasp.session import written_table
 
 #: Signatures by set size: (least size, size limit, shingles in a run, runs taken from the start).
 #: At a Jaccard index of 0.85 a run of r stays whole with a chance of 0.85 ** r, so that all of a set's
-#: runs miss with a chance of 1e-9, falling steeply above 0.85.  Sets under 40 take every shingle and
+#: runs miss with a chance of 1e-9 (5e-8 at 0.8, the least index allowed), falling steeply above.  Sets under 40 take every shingle and
 #: miss nothing.  Ranges overlap by more than linked sets differ in size.
 RUNS = ((1, 40, 1, 40), (30, 100, 2, 30), (80, 1 << 62, 4, 75))
 #: Sketches of linked sets differ in about 17 of 128 bits (standard deviation 4), of unlike ones in 64.
@@ -216,6 +216,8 @@ def _members_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
     """``id``, ``row``, ``text_hash``, ``n_shingles`` and ``component`` (a row number) of every row."""
+    if percent < 80:
+        raise ValueError("signatures are made for a Jaccard index of 0.8 or more")
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     source = source.withColumn("text_hash", F.unhex(F.md5("text")))
     described = written_table(
