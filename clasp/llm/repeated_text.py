@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -202,14 +202,15 @@ def repeated_spans(texts: DataFrame, length: int, most_blocks: int = MOST_BLOCKS
     more.  Rows with equal keys hold equal texts, and count as occurrences each.
     """
     blocks = texts.mapInArrow(_blocks(length), "key bigint, gram bigint, block bigint, place int, first int, last int")
-    gram, block = Window.partitionBy("gram"), Window.partitionBy("gram", "block")
-    shared = written_table(
-        blocks.withColumn("grams", F.count("*").over(gram)).where("grams > 1")
-        .withColumn("same", F.count("*").over(block))
-        .withColumn("turn", F.row_number().over(block.orderBy("key", "first"))), "shared-blocks")
+    # Counted first, so that an anchor or block with very many copies is a small number of rows to
+    # count, and a join that Spark can split.
+    grams = written_table(blocks.groupBy("gram").agg(F.count("*").alias("grams")).where("grams > 1"), "shared-grams")
+    shared = written_table(blocks.join(grams, "gram"), "shared-blocks")
+    same = written_table(shared.groupBy("gram", "block").agg(F.count("*").alias("same")), "same-blocks")
+    shared = shared.join(same, ["gram", "block"])
     whole = shared.where("same > 1").select("key", "first", (F.col("last") + length).alias("end"))
     # One of each block is enough to compare with the anchor's other blocks.
-    open_blocks = shared.where("same < grams and turn = 1")
+    open_blocks = written_table(shared.where("same < grams").dropDuplicates(["gram", "block"]), "open-blocks")
     counts = open_blocks.groupBy("gram").agg(F.count("*").alias("blocks"))
     wanted = open_blocks.join(counts, "gram").groupBy("key").agg(
         F.collect_list(F.struct("gram", "blocks", "place", "first", "last")).alias("blocks"))
