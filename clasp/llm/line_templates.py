@@ -97,7 +97,8 @@ def drop_recurring_lines(
     )
     by_template = member.select("_llm_form", "_llm_template").distinct().join(recurring, "_llm_template")
     repeated = exact.select("_llm_form", "first").unionByName(by_template.select("_llm_form", "first"))
-    repeated = repeated.groupBy("_llm_form").agg(F.min("first").alias("first"))
+    # Written, so that the join below can split the lines of a very common form, or broadcast the forms.
+    repeated = written_table(repeated.groupBy("_llm_form").agg(F.min("first").alias("first")), "recurring-forms")
     own = F.struct(F.col("_llm_id").isNull().alias("last"), "_llm_id", "_llm_hash")
     drops = (
         lines.join(repeated, "_llm_form").where(~own.eqNullSafe(F.col("first")))

@@ -142,6 +142,6 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
         rows.withColumn("key", key).join(settled, ["key", "vector"], "left").select(
             "id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "row").alias("component")),
         "vectors-placed")
-    names = placed.groupBy("component").agg(F.min("id").alias("component_id"))
+    names = written_table(placed.groupBy("component").agg(F.min("id").alias("component_id")), "group-names")
     return placed.join(names, "component").select(
         F.col("id").alias(id_col), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -259,7 +259,7 @@ def join_similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows of their own.
     """
     placed = _grouped(docs, id_col, text_col, width, percent)
-    names = placed.groupBy("component").agg(F.min("id").alias("component_id"))
+    names = written_table(placed.groupBy("component").agg(F.min("id").alias("component_id")), "group-names")
     return placed.join(names, "component").select(F.col("id").alias(id_col), "n_shingles", "component_id")
 
 
