@@ -74,7 +74,7 @@ def quality_texts(docs: DataFrame, base_dir: str, keep_text: bool = True) -> Dat
     """Judge ``docs`` with a model fitted on those of them that the ``labels`` table covers."""
     labels = read_table(docs.sparkSession, base_dir, "labels").select(
         "doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
-    model = quality_model.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality_model.fit(docs, labels)
     return quality_model.judge_quality(docs, model, levels=["source", "lang"], keep_text=keep_text)
 
 

@@ -73,9 +73,9 @@ class QualityModel:
         return self.bias + np.bincount(owner, self.weights[bucket], minlength=len(texts))
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "good", id_col: str = "doc_id",
+def fit(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "good", id_col: str = "doc_id",
         max_rows: int = MAX_TRAINING_ROWS, epochs: int = 40) -> QualityModel:
-    """Fit on at most ``max_rows`` labelled documents; rows with a null label are left out.
+    """Fit on the documents that at most ``max_rows`` labels name; null labels are left out.
 
     Without labels of both kinds the model knows nothing, and only site rates count.
     """
@@ -86,12 +86,11 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "good", id
         return pa.ListArray.from_arrays(np.searchsorted(owner, np.arange(len(texts) + 1)).astype(np.int32),
                                         bucket.astype(np.int32))
 
-    rows = labelled.where(F.col(label_col).isNotNull()).select(
-        F.col(label_col).cast("int").alias("label"), F.col(text_col).cast("string").alias("text"),
-        F.xxhash64(id_col, text_col).alias("order"))
-    # The bound on ``order`` first, so that features are then made where the texts lie.
-    last = rows.select("order").orderBy("order").limit(max_rows).agg(F.max("order")).first()[0]
-    sample = rows.where(F.col("order") <= F.lit(last)).select("label", buckets("text").alias("buckets")).toArrow()
+    chosen = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(
+        id_col, F.col(label_col).cast("int").alias("label")).orderBy(F.xxhash64(id_col), id_col).limit(max_rows)
+    # ``max_rows`` bounds what is broadcast, so no text is moved to find its label.
+    sample = docs.select(id_col, F.col(text_col).cast("string").alias("text")).join(
+        F.broadcast(chosen), id_col).select("label", buckets("text").alias("buckets")).toArrow()
     label = sample["label"].to_numpy().astype(float)
     rate = (label.sum() + 1) / (len(label) + 2)
     weights, bias = np.zeros(BUCKETS), float(np.log(rate / (1 - rate)))
