@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import sys
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Iterator
 
 import numpy as np
@@ -312,7 +313,9 @@ def score_logits_by_join(
         .agg(F.map_from_entries(F.collect_list(F.struct("class_index", "logit"))).alias("_m"))
     )
     classes = F.sequence(F.lit(0), F.lit(model.n_classes - 1))
-    joined = df.join(sums, keys, "left")
+    sums = sums.withColumnsRenamed({k: f"_key_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, [df[k].eqNullSafe(sums[f"_key_{k}"]) for k in keys])  # a NULL key is a key
+    joined = df.join(sums, same, "left").drop(*(f"_key_{k}" for k in keys))
     logits = F.when(
         F.col(text_col).isNotNull(),
         F.transform(classes, lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0))),

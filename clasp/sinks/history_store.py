@@ -9,6 +9,9 @@ nothing for it, ``append`` adds its rows again.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +32,15 @@ class HistoryStore:
         self.append_dir = append_dir
 
     def _appended(self) -> DataFrame | None:
+        """The rows of committed appends; None if there are none yet."""
         try:
-            return self.spark.read.schema(HISTORY_SCHEMA).parquet(self.append_dir)
-        except Exception:
+            commits = self.spark.read.schema("folder STRING").parquet(f"{self.append_dir}/commits")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
+        folders = [r["folder"] for r in commits.distinct().collect()]  # one for each append
+        return self.spark.read.schema(HISTORY_SCHEMA).parquet(*(f"{self.append_dir}/{f}" for f in folders))
 
     def current(self) -> DataFrame:
         extra = self._appended()
@@ -69,12 +77,14 @@ class HistoryStore:
         if expected == 0:
             return self.spark.createDataFrame([], "id BIGINT, jobid STRING, text STRING, label STRING")
         numbered = assign_ids(rows, group_cols, order_col, start)
-        numbered.select("id", "text", "label", "jobid").write.mode("append").partitionBy("jobid").parquet(
-            self.append_dir
-        )
-        written = self._appended()
-        added = written.where(F.col("id") > F.lit(start)) if written is not None else None
-        stored = 0 if added is None else added.count()
+        # Readers see an append only once its folder is listed among the commits, so one that
+        # stops midway leaves nothing behind that counts.
+        folder = f"append-{uuid.uuid4().hex}"
+        path = f"{self.append_dir}/{folder}"
+        numbered.select("id", "text", "label", "jobid").write.partitionBy("jobid").parquet(path)
+        added = self.spark.read.schema(HISTORY_SCHEMA).parquet(path)
+        stored = added.count()
         if stored != expected:
             raise RuntimeError(f"history append wrote {stored} rows, expected {expected}")
+        self.spark.createDataFrame([(folder,)], "folder STRING").write.mode("append").parquet(f"{self.append_dir}/commits")
         return added.select("id", "jobid", "text", "label")

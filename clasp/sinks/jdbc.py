@@ -14,6 +14,8 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clasp.session import written_table
+
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_.]*$")
 
 
@@ -52,6 +54,7 @@ def append_jobs_jdbc(
         todo = status.where(F.col("stored_rows").isNull()).select("jobid")
     else:
         todo = status.select("jobid")
+    todo = written_table(todo, "jobs-to-append")  # settled now: after the write every job is present
     to_write = rows.join(todo, "jobid", "left_semi").select("text", "label", "jobid")
     to_write.write.option("batchsize", str(batch_size)).jdbc(url, table, mode="append", properties=props)
     return todo

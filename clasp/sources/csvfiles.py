@@ -21,6 +21,8 @@ from __future__ import annotations
 
 import csv
 import io
+import re
+import sys
 import sys
 from typing import Iterator
 
@@ -58,6 +60,22 @@ def _is_text_header(name: str) -> bool:
     return name.isascii() and name.lower() == TEXT_HEADER
 
 
+def _records(content: str, data_cr: str, **dialect) -> Iterator[list]:
+    """Parse ``content``, reading the carriage returns that ``data_cr`` matches as data.
+
+    The ``csv`` module ends a record at any CR outside quotes.  Such a CR is shown to it as a
+    character that the content does not hold, and put back afterwards.
+    """
+    csv.field_size_limit(sys.maxsize)  # a field may be as long as the file
+    if "\r" not in content:
+        yield from csv.reader(io.StringIO(content, newline=""), strict=False, **dialect)
+        return
+    stand_in = next(c for c in map(chr, range(0xE000, 0x110000)) if c not in content)
+    shown = re.sub(data_cr, stand_in, content)
+    for record in csv.reader(io.StringIO(shown, newline=""), strict=False, **dialect):
+        yield [f if f is None else f.replace(stand_in, "\r") for f in record]
+
+
 def upload_records_of(content: str | None) -> list[tuple]:
     """Records of one upload: (record_no, n_fields, header_fields, text_index, fields, text).
 
@@ -69,7 +87,7 @@ def upload_records_of(content: str | None) -> list[tuple]:
         return [(0, 0, 0, None, [], None)]
     if content.startswith("﻿"):
         content = content[1:]
-    reader = csv.reader(io.StringIO(content, newline=""), strict=False)
+    reader = _records(content, r"\r(?!\n)")  # records end at LF or CRLF
     header: list[str] | None = None
     text_index = None
     out: list[tuple] = []
@@ -94,13 +112,8 @@ def part_records_of(content: str | None) -> list[tuple]:
     """Records of one part file: (line_no, n_fields, text, label, jobid)."""
     if not content:
         return []
-    reader = csv.reader(
-        io.StringIO(content, newline=""),
-        escapechar="\\",
-        doublequote=False,
-        quoting=csv.QUOTE_NOTNULL,
-        strict=False,
-    )
+    # Records end at LF alone.
+    reader = _records(content, r"\r", escapechar="\\", doublequote=False, quoting=csv.QUOTE_NOTNULL)
     out = []
     number = 0
     for record in reader:

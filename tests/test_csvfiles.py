@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clasp.operators import uploads as U
-from clasp.sources.csvfiles import parse_part_files, parse_upload_files
+from clasp.sources.csvfiles import parse_part_files, parse_upload_files, part_records_of, upload_records_of
 from clasp.sources.tables import read_table
 
 
@@ -166,3 +166,11 @@ def test_part_edge_records(spark):
     parts = spark.createDataFrame([(1, content)], "part_file_id BIGINT, content STRING")
     got = [(r["text"], r["label"]) for r in parse_part_files(parts).orderBy("line_no").collect()]
     assert got == [('a"b', "POSITIVE"), (None, None), ("", "NEGATIVE"), ("c\\d", "l1\r\nl2")]
+
+
+def test_long_fields_and_lone_carriage_returns():
+    long = "x" * 200_000
+    records = upload_records_of(f"text,n\r\n{long},1\r\na\rb,2\n\"c\r\nd\",3")
+    assert [r[5] for r in records[1:]] == [long, "a\rb", "c\r\nd"]
+    parts = part_records_of(f"{long},POSITIVE,j\na\rb,NEGATIVE,j\n")
+    assert [r[2] for r in parts] == [long, "a\rb"]
