@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clasp.llm import byte_bpe, line_templates, packing, quality_model, quality_rules, repeated_text, sharding, shingle_join
+from clasp.llm import byte_bpe, licenses, line_templates, packing, quality_model, quality_rules, repeated_text, sharding, shingle_join
 from clasp.llm.near_vectors import near_vectors as near_duplicate_vectors
 from clasp.sources.tables import read_table
 
@@ -95,3 +95,9 @@ def remove_repeated_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return repeated_text.remove_repeats(_texts(spark, base_dir), length=200).select(
         "doc_id", "n_bytes", cut.alias("n_removed"), F.size(removed).cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def scan_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The license notices that each document holds."""
+    return licenses.scan_licenses(_texts(spark, base_dir)).select(
+        "doc_id", F.array_sort(F.array_distinct("notices.license")).alias("licenses"), "notices")
