@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 #: How texts are split before merging: contractions, words, numbers, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Splits whose ids a worker keeps; beyond it the table starts anew.
-KEPT_SPLITS = 400_000
+KEPT_SPLITS = 600_000
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -74,7 +74,10 @@ class ByteBpe:
             if len(known) > KEPT_SPLITS:
                 known.clear()
                 new = list(dict.fromkeys(splits))
-            known.update(zip(new, (tuple(e.ids) for e in self._library.encode_batch(new, add_special_tokens=False))))
+            # One call for all of them: the library tells which split each token is of.
+            found = self._library.encode(new, is_pretokenized=True, add_special_tokens=False)
+            ids, ends = found.ids, np.cumsum(np.bincount(found.word_ids, minlength=len(new))).tolist()
+            known.update((split, tuple(ids[a:b])) for split, a, b in zip(new, [0, *ends], ends))
         return list(chain.from_iterable(map(known.__getitem__, splits)))
 
     def decode(self, ids: list[int]) -> bytes:
@@ -127,6 +130,8 @@ def decode_ids(ids: Column | str, path: str) -> Column:
     @F.arrow_udf("binary")
     def decode(column: pa.Array) -> pa.Array:
         bpe = load_bpe(path)
-        return pa.array([None if x is None else bpe.decode(x) for x in column.to_pylist()], pa.binary())
+        return pa.array(  # in slices, as a list of ids takes ten times the room of its column
+            [None if x is None else bpe.decode(x) for at in range(0, len(column), 64)
+             for x in column.slice(at, 64).to_pylist()], pa.binary())
 
     return decode(ids)
