@@ -62,26 +62,28 @@ class ByteBpe:
         self._library = Tokenizer(models.BPE({spell(t): i for t, i in ranks.items()}, merges, cache_capacity=0))
         self._library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._ids: dict[str, tuple[int, ...]] = {}
-        self.tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+        self._ids: dict[str, bytes] = {}
+        self.tokens = np.full(max(ranks.values(), default=-1) + 1, b"", object)
         for token, i in ranks.items():
             self.tokens[i] = token
 
-    def encode(self, text: str) -> list[int]:
-        splits, known = self._split(text), self._ids
-        new = [s for s in dict.fromkeys(splits) if s not in known]
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Each text's ids.  A split's ids are kept as packed integers, so a text's are their join."""
+        splits, known = [self._split(text) for text in texts], self._ids
+        if len(known) > KEPT_SPLITS:
+            known.clear()
+        new = list(set(chain.from_iterable(splits)).difference(known))
         if new:
-            if len(known) > KEPT_SPLITS:
-                known.clear()
-                new = list(dict.fromkeys(splits))
             # One call for all of them: the library tells which split each token is of.
             found = self._library.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids, ends = found.ids, np.cumsum(np.bincount(found.word_ids, minlength=len(new))).tolist()
-            known.update((split, tuple(ids[a:b])) for split, a, b in zip(new, [0, *ends], ends))
-        return list(chain.from_iterable(map(known.__getitem__, splits)))
+            ids = np.array(found.ids, np.int32)
+            ends = (ids.itemsize * np.cumsum(np.bincount(found.word_ids, minlength=len(new)))).tolist()
+            packed = ids.tobytes()
+            known.update((split, packed[a:b]) for split, a, b in zip(new, [0, *ends], ends))
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in splits]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(self.tokens[ids])
 
 
 @lru_cache(maxsize=2)
@@ -107,9 +109,9 @@ def encode_texts(docs: DataFrame, path: str, text_col: str = "text", offsets: bo
         bpe = load_bpe(path)
         lengths = np.fromiter(map(len, bpe.tokens), np.int32)
         for whole in batches:
-            for at in range(0, whole.num_rows, 256):
-                batch = whole.slice(at, 256)
-                ids = [np.array(bpe.encode(t or ""), np.int32) for t in batch.column("_llm_text").to_pylist()]
+            for at in range(0, whole.num_rows, 64):
+                batch = whole.slice(at, 64)
+                ids = bpe.encode([t or "" for t in batch.column("_llm_text").to_pylist()])
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 flat = np.concatenate([np.empty(0, np.int32), *ids])
                 columns = [pa.ListArray.from_arrays(ends, flat)]
@@ -130,8 +132,8 @@ def decode_ids(ids: Column | str, path: str) -> Column:
     @F.arrow_udf("binary")
     def decode(column: pa.Array) -> pa.Array:
         bpe = load_bpe(path)
-        return pa.array(  # in slices, as a list of ids takes ten times the room of its column
-            [None if x is None else bpe.decode(x) for at in range(0, len(column), 64)
-             for x in column.slice(at, 64).to_pylist()], pa.binary())
+        flat, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
+        return pa.array([bpe.decode(flat[a:b]) if known else None for a, b, known in
+                         zip(ends, ends[1:], column.is_valid().to_pylist())], pa.binary())
 
     return decode(ids)
