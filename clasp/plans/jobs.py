@@ -25,7 +25,7 @@ from clasp.plans.pipelines import (
     run_upload_jobs,
 )
 from clasp.session import new_work_dir
-from clasp.sinks.csv_export import read_csv_files, reader_options, write_csv_per_job, write_ordered_csv
+from clasp.sinks.csv_export import read_csv_files, write_csv_per_job
 from clasp.sinks.history_store import HistoryStore
 from clasp.sinks.jdbc import check_identifier
 from clasp.sinks.results import ResultTable
@@ -69,10 +69,8 @@ def scan_merged_result(spark: SparkSession, base_dir: str) -> DataFrame:
 def download_export(spark: SparkSession, base_dir: str, job_id: str | None = None) -> DataFrame:
     """One job's merged result as a UTF-8 CSV with a leading unnamed 0-based index.
 
-    The header is ``,text,label,jobid``.  A job of up to ``ROWS_PER_FILE`` rows
-    is one file; a larger one is written as consecutive ordered shards (each
-    with its header) so no single task writes it all.  Default job: the
-    smallest job id among the merged results.
+    The header is ``,text,label,jobid``.  Default job: the smallest job id among
+    the merged results.
     """
     work = new_work_dir(spark, "download")
     merged = _merged(spark, base_dir, work)
@@ -80,12 +78,8 @@ def download_export(spark: SparkSession, base_dir: str, job_id: str | None = Non
     rows = merged.where(F.col("jobid") == F.lit(job)).select("*", merged_order_key())
     indexed = dense_ordinal(rows, ["jobid"], "_order", "idx").select("idx", "text", "label", "jobid")
     out = f"{work}/download"
-    write_ordered_csv(
-        indexed, out, "idx", [F.col("idx").alias(""), "text", "label", "jobid"], null_marker=None
-    )
-    written = (
-        spark.read.option("recursiveFileLookup", "true").options(**reader_options(None)).csv(out).count()
-    )
+    write_csv_per_job(indexed, out, "jobid", "idx", ["idx", "text", "label", "jobid"], header=["", "text", "label", "jobid"])
+    written = read_csv_files(spark, out, "idx BIGINT, text STRING, label STRING, jobid STRING").count()
     if written != indexed.count():
         raise RuntimeError("download file row count differs from the job's rows")
     return indexed

@@ -13,7 +13,6 @@ again to the end.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +34,7 @@ ALL_STEPS = ("write", "export", "history")
 DATASET_COLUMNS = "row_id BIGINT, split STRING, text STRING, label STRING"
 UPLOAD_COLUMNS = "record_no BIGINT, text STRING, label STRING"
 EXPORT_COLUMNS = ["text", "label", "jobid"]
+REJECT_COLUMNS = "file_id BIGINT, record_no BIGINT, reason STRING, fields ARRAY<STRING>"
 
 
 class JobFailed(RuntimeError):
@@ -43,19 +43,22 @@ class JobFailed(RuntimeError):
 
 @dataclass
 class JobSinks:
-    """Where a family of jobs publishes: result table, exports, history, rejects."""
+    """Where a family of jobs publishes: result table, exports, history, rejects, label summaries."""
 
     results: ResultTable
     export_dir: str
     history: HistoryStore
-    rejects_dir: str
+    rejects: ResultTable
+    summaries: ResultTable
 
     @classmethod
     def create(cls, spark: SparkSession, base_dir: str, columns: str, root: str | None = None) -> "JobSinks":
         root = root or new_work_dir(spark, "jobs")
         results = ResultTable(spark, f"{root}/results", columns, fresh=True).create()
         history = HistoryStore(spark, read_table(spark, base_dir, "prediction_history"), f"{root}/history")
-        return cls(results, f"{root}/exports", history, f"{root}/rejects")
+        rejects = ResultTable(spark, f"{root}/rejects", REJECT_COLUMNS, fresh=True)
+        summaries = ResultTable(spark, f"{root}/summaries", "label STRING, rows BIGINT", fresh=True)
+        return cls(results, f"{root}/exports", history, rejects, summaries)
 
 
 def latest_submission(subs: DataFrame, source: str) -> DataFrame:
@@ -98,13 +101,16 @@ def dataset_job_rows(spark: SparkSession, base_dir: str, job_id: str) -> DataFra
 def run_dataset_job(
     spark: SparkSession, base_dir: str, job_id: str, sinks: JobSinks, steps=ALL_STEPS, if_job_exists: str = "skip"
 ) -> DataFrame:
-    """Classify a named-dataset job and publish it; returns its stored rows."""
+    """Classify a named-dataset job and publish it with its rows per label; returns its stored rows."""
     if "write" in steps:
         rows = dataset_job_rows(spark, base_dir, job_id)
         sinks.results.overwrite_job(rows, job_id)
+        sinks.summaries.create().overwrite_job(
+            job_label_counts(sinks.results.read().where(F.col("jobid") == F.lit(job_id))), job_id)
     stored = sinks.results.read().where(F.col("jobid") == F.lit(job_id))
     if "export" in steps:
-        write_csv_per_job(stored, sinks.export_dir, "jobid", "row_id", EXPORT_COLUMNS, replace_jobs=True)
+        job = spark.range(1).select(F.lit(job_id).alias("jobid"))
+        write_csv_per_job(stored, sinks.export_dir, "jobid", "row_id", EXPORT_COLUMNS, jobs=job, replace_jobs=True)
     if "history" in steps:
         subs = read_table(spark, base_dir, "submissions").where(F.col("job_id") == F.lit(job_id))
         sub = latest_submission(subs, "hf").first()
@@ -144,9 +150,9 @@ def upload_inputs(spark: SparkSession, base_dir: str, job_ids: list[str] | None
 
 
 def upload_records(inputs: DataFrame) -> DataFrame:
-    """Parsed data records with missing tokens set to NULL, and a reject reason."""
+    """Parsed data records with a reject reason, and the header (record 0) of files without a text column."""
     parsed = parse_upload_files(inputs, ["job_id", "model_id", "file_id"])
-    records = U.data_records(parsed)
+    records = parsed.where((F.col("record_no") > 0) | F.col("text_index").isNull())
     return records.withColumn("reason", U.reject_reason()).withColumn(
         "reason",
         F.coalesce(F.col("reason"), F.when(U.has_missing_field(), F.lit("missing_field"))),
@@ -198,25 +204,23 @@ def run_upload_jobs(
 ) -> DataFrame:
     """Validate, classify and publish own jobs (all of them by default).
 
-    Rejected records go to the quarantine folder with their reason; a job whose
-    upload has no text column publishes an empty result.  The set of jobs stays
-    a DataFrame (semi-joins), never a list on the driver.  Returns the stored
-    rows of the jobs run.
+    Rejected records go to the rejects table with their reason.  A job whose
+    upload has no text column fails: its result is empty, and its header is kept
+    there as record 0.  A rerun replaces all that the job published before, also
+    when it now has no rows.  The set of jobs stays a DataFrame (semi-joins),
+    never a list on the driver.  Returns the stored rows of the jobs run.
     """
     subs = latest_submission(read_table(spark, base_dir, "submissions"), "own")
     if job_ids is not None:
         subs = subs.where(F.col("job_id").isin(list(job_ids)))
     jobs = subs.select(F.col("job_id").alias("jobid"))
     if "write" in steps:
-        stage = f"{sinks.rejects_dir}/.parsed-{uuid.uuid4().hex[:12]}"
-        rows, rejected = upload_job_rows(spark, base_dir, job_ids, stage)
-        rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("jobid").parquet(
-            sinks.rejects_dir
-        )
+        rows, rejected = upload_job_rows(spark, base_dir, job_ids, new_work_dir(spark, "parsed"))
+        sinks.rejects.create().overwrite_jobs(rejected, jobs)
         sinks.results.overwrite_jobs(rows, jobs)
     stored = sinks.results.read().join(jobs, "jobid", "left_semi")
     if "export" in steps:
-        write_csv_per_job(stored, sinks.export_dir, "jobid", "record_no", EXPORT_COLUMNS, replace_jobs=True)
+        write_csv_per_job(stored, sinks.export_dir, "jobid", "record_no", EXPORT_COLUMNS, jobs=jobs, replace_jobs=True)
     if "history" in steps:
         to_db = subs.where(F.col("write_db")).select(F.col("job_id").alias("jobid"))
         publish = stored.join(to_db, "jobid", "left_semi")

@@ -58,9 +58,9 @@ def rejected_upload_records(spark: SparkSession, base_dir: str, job_ids: list[st
     the rules are the same: the file has no text column, the record's field
     count differs from the header's, or a field is missing.  Each row keeps the
     record's raw fields, so the submitter can correct and resend exactly those
-    records.  This is what the upload job writes to its quarantine folder.
+    records.  The upload job writes the same records to its rejects table.
     """
     records = upload_records(upload_inputs(spark, base_dir, job_ids))
-    return records.where(F.col("reason").isNotNull()).select(
+    return records.where(F.col("reason").isNotNull() & (F.col("record_no") > 0)).select(
         F.col("job_id").alias("jobid"), "file_id", "record_no", "reason", "fields"
     )

@@ -1,46 +1,28 @@
-"""CSV exports in one lossless dialect, and reading them back.
+"""CSV exports, one file per job, and reading them back without loss.
 
-Writer and reader agree on: a header line, ``"`` as quote and as its own
-escape (RFC 4180 doubling), records read with ``multiLine`` so quoted CR and LF
-survive, no trimming of leading or trailing blanks, and an optional marker for
-NULL so that NULL and the empty string stay distinct (a text equal to the
-marker itself reads back as NULL, so pick a marker the data cannot hold).
+The dialect: a header line, ``"`` as quote and as its own escape (RFC 4180 doubling),
+``\\n`` between records, an unquoted empty field for NULL and ``""`` for the empty string.
+Blanks at either end of a field, and line ends inside quotes, are kept.
 """
 
 from __future__ import annotations
 
+import uuid
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Marker written for NULL fields when NULL and "" must stay distinct.
-NULL_MARKER = "\\N"
-
-_BASE = {
-    "header": "true",
+_DIALECT = {
     "quote": '"',
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
-
-
-def writer_options(null_marker: str | None = NULL_MARKER) -> dict:
-    opts = dict(_BASE, lineSep="\n")
-    if null_marker is not None:
-        opts["nullValue"] = null_marker
-    return opts
-
-
-def reader_options(null_marker: str | None = NULL_MARKER) -> dict:
-    opts = dict(_BASE, multiLine="true", mode="FAILFAST")
-    if null_marker is not None:
-        opts["nullValue"] = null_marker
-    return opts
-
-
-# Most rows one exported CSV file holds; larger jobs are split into ordered shards.
-ROWS_PER_FILE = 5_000_000
+#: The folder of rows without a job id, as Spark names it.
+_NO_JOB = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_csv_per_job(
@@ -49,86 +31,89 @@ def write_csv_per_job(
     job_col: str,
     order_col: str,
     columns: list[str],
-    null_marker: str | None = NULL_MARKER,
-    rows_per_file: int = ROWS_PER_FILE,
+    header: list[str] | None = None,
+    jobs: DataFrame | None = None,
     replace_jobs: bool = False,
 ) -> None:
-    """Write each job's rows, ordered by the integer ``order_col``, as CSV files.
+    """Write each job's rows, ordered by ``order_col``, as ``out_dir/job=<id>/part-*.csv``.
 
-    Layout: ``out_dir/job=<id>/shard=<n>/part-*.csv``.  A job of at most
-    ``rows_per_file`` rows is one file in ``shard=0``; a larger job is cut into
-    consecutive shards of ``rows_per_file`` rows, numbered in row order, so no
-    task ever writes more than one shard and reading the shards in number order
-    gives the job's rows in order.  Only the large jobs are numbered (with the
-    bucketed ordinal, which does not funnel a job into one task); the per-job
-    row counts that pick them are a small aggregate.  With ``replace_jobs=True``
-    the folders of the jobs written are replaced (dynamic partition overwrite)
-    and other jobs' exports stay; otherwise ``out_dir`` must not exist yet.
-    """
-    from clasp.operators.ordinals import dense_ordinal
+    ``header`` names the columns in the file if they differ; an empty name is an empty field.
+    ``jobs`` (with ``job_col``) lists the jobs to publish; one without rows gets the header alone.
+    With ``replace_jobs`` their earlier exports are replaced and other jobs' exports stay;
+    otherwise ``out_dir`` must not exist yet.
 
-    staged = df.withColumn("job", F.col(job_col))
-    counts = staged.groupBy("job").agg(F.count(F.lit(1)).alias("_n"))
-    big = counts.where(F.col("_n") > rows_per_file).select("job")
-    small_rows = staged.join(big, "job", "left_anti").withColumn("shard", F.lit(0).cast("long"))
-    big_rows = dense_ordinal(staged.join(big, "job", "left_semi"), ["job"], order_col, "_ord")
-    big_rows = big_rows.withColumn("shard", F.floor(F.col("_ord") / F.lit(rows_per_file)).cast("long")).drop("_ord")
+    Rows are cut into ranges of job and order, so a large job is sorted and written by many
+    tasks.  Its pieces are then joined, byte by byte.
+    """
+    job = F.coalesce(F.col(job_col).cast("string"), F.lit(_NO_JOB)).alias("job")
+    order = F.col(order_col).alias("_order")
+    fields = [f"_{i}" for i in range(len(columns))]
+    rows = df.select(job, F.lit(1).alias("_row"), order, *(F.col(c).cast("string").alias(f) for c, f in zip(columns, fields)))
+    names = [F.lit(name or None).cast("string").alias(f) for name, f in zip(header or columns, fields)]
+    heads = (df if jobs is None else jobs).select(job).distinct().select(
+        "job", F.lit(0).alias("_row"), F.lit(None).cast(df.schema[order_col].dataType).alias("_order"), *names)
     (
-        small_rows.unionByName(big_rows)
-        .repartition("job", "shard")
-        .sortWithinPartitions("job", "shard", order_col)
-        .select(*columns, "job", "shard")
+        heads.unionByName(rows)
+        .repartitionByRange("job", "_row", "_order")
+        .sortWithinPartitions("job", "_row", "_order")
+        .select("job", *fields)
         .write.mode("overwrite" if replace_jobs else "errorifexists")
         .option("partitionOverwriteMode", "dynamic")
-        .options(**writer_options(null_marker))
-        .partitionBy("job", "shard")
+        .options(**_DIALECT, header="false", nullValue="", emptyValue='""')
+        .partitionBy("job")
         .csv(out_dir)
     )
+    _join_pieces(df.sparkSession, out_dir)
 
 
-def write_ordered_csv(
-    df: DataFrame,
-    out_dir: str,
-    position_col: str,
-    columns: list,
-    null_marker: str | None = NULL_MARKER,
-    rows_per_file: int = ROWS_PER_FILE,
-) -> None:
-    """Write rows numbered 0, 1, 2, ... in ``position_col`` as ordered CSV shards.
+def _join_pieces(spark: SparkSession, out_dir: str) -> None:
+    """Join the pieces of every job that has several, in order.
 
-    Shard ``n`` (folder ``shard=n``) holds positions ``n * rows_per_file`` up to
-    the next shard's first, sorted, with its own header line; up to
-    ``rows_per_file`` rows are exactly one file.  Each shard is written by one
-    task, so a very large download is cut across many writers instead of one.
-    ``columns`` may hold expressions (for example an aliased index column).
+    Only jobs that cross a range boundary have several, so there are fewer such jobs than write
+    tasks.  The bytes pass through one buffer; a joined file shows only once it is whole.
     """
-    shard = F.floor(F.col(position_col) / F.lit(rows_per_file)).cast("long").alias("shard")
-    (
-        df.select("*", shard)
-        .repartition("shard")
-        .sortWithinPartitions("shard", position_col)
-        .select(*columns, "shard")
-        .write.mode("errorifexists")
-        .options(**writer_options(null_marker))
-        .partitionBy("shard")
-        .csv(out_dir)
+    files = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="part-*.csv").load(out_dir)
+    split = F.regexp_extract("path", "^(.*)/([^/]*)$", 1).alias("folder")
+    several = Window.partitionBy("folder")
+    pieces = (
+        files.select("path", split).withColumn("n", F.count("*").over(several)).where("n > 1").orderBy("path").collect()
     )
-
-
-def read_csv_files(
-    spark: SparkSession, path: str, schema: str, null_marker: str | None = NULL_MARKER
-) -> DataFrame:
-    """Read CSV files written in this dialect, adding ``file`` and 1-based ``row_no``.
+    if not pieces:
+        return
+    hadoop = spark._jvm.org.apache.hadoop
+    fs = hadoop.fs.Path(out_dir).getFileSystem(spark._jsc.hadoopConfiguration())
+    for folder, parts in groupby(pieces, key=lambda r: r["folder"]):
+        paths = [hadoop.fs.Path(r["path"]) for r in parts]
+        joined = hadoop.fs.Path(f"{folder}/_joined-{uuid.uuid4().hex}")
+        out = fs.create(joined)
+        try:
+            for path in paths:
+                piece = fs.open(path)
+                try:
+                    hadoop.io.IOUtils.copyBytes(piece, out, 1 << 20, False)
+                finally:
+                    piece.close()
+        finally:
+            out.close()
+        for path in paths:  # the pieces that this write made
+            fs.delete(path, False)
+        fs.rename(joined, paths[0])
+
+
+def read_csv_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read exported files, adding ``file`` and the 1-based ``row_no`` within it.
 
     ``multiLine`` files are read whole by one task each, so the generated id
     increases through a file and numbers its records in file order.  Folder
-    names (``job=``, ``shard=``) are not turned into columns: job ids are read
-    from the files, exactly as written.
+    names (``job=``) are not turned into columns: job ids are read from the
+    files, exactly as written.
     """
+    # The reader needs some text to stand for NULL fields; a new random one is in no file.
+    options = dict(_DIALECT, header="true", nullValue=uuid.uuid4().hex, emptyValue="", multiLine="true", mode="FAILFAST",
+                   enforceSchema="true", recursiveFileLookup="true")
     rows = (
         spark.read.schema(schema)
-        .option("recursiveFileLookup", "true")
-        .options(**reader_options(null_marker))
+        .options(**options)
         .csv(path)
         .select("*", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("_pos"))
     )

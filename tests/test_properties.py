@@ -19,7 +19,7 @@ from clasp.sources.csvfiles import parse_upload_files
 TEXT = st.text(
     alphabet=st.characters(blacklist_categories=("Cs",), blacklist_characters="\x00"), max_size=30
 )
-FIELDS = st.lists(TEXT.filter(lambda s: s != "\\N"), min_size=1, max_size=25)
+FIELDS = st.lists(TEXT, min_size=1, max_size=25)
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

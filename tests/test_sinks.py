@@ -10,11 +10,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from clasp.sinks.csv_export import read_csv_files, write_csv_per_job, write_ordered_csv
+from clasp.sinks.csv_export import read_csv_files, write_csv_per_job
 from clasp.sinks.history_store import HistoryStore, JobExists
 from clasp.sinks.results import ResultTable
 
-ROUND_TRIP = ["a, b", 'say "hi", ok', "l1\nl2", "c\r\nd", "back\\slash", "end\\", "  pad  ", "NA", "é", "", None]
+ROUND_TRIP = ["a, b", 'say "hi", ok', "l1\nl2", "c\r\nd", "back\\slash", "end\\", "  pad  ", "NA", "\\N", "lone\rreturn", "é", "", None]
 
 
 def _fresh(name):
@@ -26,7 +26,7 @@ def test_csv_export_round_trip(spark):
     df = spark.createDataFrame(rows, "jobid STRING, n INT, text STRING, label STRING")
     out = _fresh("csv")
     write_csv_per_job(df, out, "jobid", "n", ["text", "label", "jobid"])
-    files = glob.glob(os.path.join(out, "job=*", "shard=*", "*.csv"))
+    files = glob.glob(os.path.join(out, "job=*", "*.csv"))
     assert len(files) == 3
     for f in files:
         with open(f, encoding="utf-8", newline="") as fh:
@@ -37,40 +37,34 @@ def test_csv_export_round_trip(spark):
     assert got == expected
 
 
-def test_large_job_is_split_into_ordered_shards(spark):
-    rows = [("big", i, f"t{i}") for i in range(23)] + [("small", i, f"s{i}") for i in range(3)]
-    df = spark.createDataFrame(rows, "jobid STRING, n BIGINT, text STRING")
-    out = _fresh("shards")
-    write_csv_per_job(df, out, "jobid", "n", ["n", "text", "jobid"], rows_per_file=5)
-    assert len(glob.glob(os.path.join(out, "job=big", "shard=*", "*.csv"))) == 5
-    assert len(glob.glob(os.path.join(out, "job=small", "shard=*", "*.csv"))) == 1
-    back = read_csv_files(spark, out, "n BIGINT, text STRING, jobid STRING")
-    shard_of = back.select("n", "jobid", "row_no", F.regexp_extract("file", "shard=([0-9]+)", 1).cast("int").alias("shard"))
-    for r in shard_of.where("jobid = 'big'").collect():
-        assert r["shard"] == r["n"] // 5 and r["row_no"] == r["n"] % 5 + 1
-
-
-def _ordered_files(out):
-    files = glob.glob(os.path.join(out, "shard=*", "*.csv"))
-    return sorted(files, key=lambda f: int(f.split("shard=")[1].split(os.sep)[0]))
-
-
-@pytest.mark.parametrize("rows_per_file, shards", [(1000, 1), (5, 3)])
-def test_ordered_download_shards_keep_text_and_order(spark, rows_per_file, shards):
-    texts = [t for t in ROUND_TRIP if t is not None] + ["tail"]
-    df = spark.createDataFrame([(i, t, "L", "j1") for i, t in enumerate(texts)], "idx BIGINT, text STRING, label STRING, jobid STRING")
-    out = _fresh("download")
-    write_ordered_csv(df, out, "idx", [F.col("idx").alias(""), "text", "label", "jobid"], null_marker=None,
-                      rows_per_file=rows_per_file)
-    files = _ordered_files(out)
-    assert len(files) == shards
-    got = []
-    for f in files:
-        with open(f, encoding="utf-8", newline="") as fh:
-            records = list(csv.reader(fh))
-        assert records[0] == ["", "text", "label", "jobid"]
-        got.extend(records[1:])
-    assert got == [[str(i), t, "L", "j1"] for i, t in enumerate(texts)]
+def test_large_job_is_one_file_in_order(spark):
+    rows = [("big", i, f"t{i}") for i in range(3000)] + [("small", i, f"s{i}") for i in range(3)]
+    df = spark.createDataFrame(rows, "jobid STRING, n BIGINT, text STRING").repartition(7)
+    out = _fresh("large")
+    write_csv_per_job(df, out, "jobid", "n", ["n", "text", "jobid"])
+    assert [len(glob.glob(os.path.join(out, f"job={job}", "*"))) for job in ("big", "small")] == [1, 1]
+    back = read_csv_files(spark, out, "n BIGINT, text STRING, jobid STRING").collect()
+    assert sorted((r["jobid"], r["row_no"] - 1, r["text"]) for r in back) == sorted(rows)
+
+
+def test_export_bytes(spark):
+    df = spark.createDataFrame([(1, None, "j"), (0, "", "j"), (2, 'a "b"', "j")], "idx BIGINT, text STRING, jobid STRING")
+    out = _fresh("bytes")
+    write_csv_per_job(df, out, "jobid", "idx", ["idx", "text", "jobid"], header=["", "text", "jobid"])
+    (file,) = glob.glob(os.path.join(out, "job=j", "*"))
+    with open(file, "rb") as fh:
+        assert fh.read() == b',text,jobid\n0,"",j\n1,,j\n2,"a ""b""",j\n'
+
+
+def test_export_replaces_a_job_that_now_has_fewer_or_no_rows(spark):
+    schema = "jobid STRING, n BIGINT"
+    out = _fresh("again")
+    first = spark.createDataFrame([(j, i) for j in "abc" for i in range(12)], schema)
+    write_csv_per_job(first, out, "jobid", "n", ["n", "jobid"])
+    jobs = spark.createDataFrame([("a",), ("b",)], "jobid STRING")
+    write_csv_per_job(first.where("jobid = 'a' AND n < 3"), out, "jobid", "n", ["n", "jobid"], jobs=jobs, replace_jobs=True)
+    back = read_csv_files(spark, out, "n BIGINT, jobid STRING")
+    assert {r["jobid"]: r["count"] for r in back.groupBy("jobid").count().collect()} == {"a": 3, "c": 12}
 
 
 @pytest.fixture()
