@@ -195,6 +195,18 @@ def _fingerprints(length: int):
     return fingerprints
 
 
+def _with_counts(rows: DataFrame, counts: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """Join ``rows`` with how often their keys occur in them.
+
+    A key that holds over a thousandth of all rows is one of under a thousand such keys.  These are
+    broadcast, so that no task gathers the rows of one.
+    """
+    total = counts.agg(F.sum(count)).first()[0] or 0
+    frequent = F.broadcast(counts.where(F.col(count) * 1000 > total))
+    rest = rows.join(frequent, keys, "left_anti").join(counts.where(F.col(count) * 1000 <= total), keys)
+    return rows.join(frequent, keys).unionByName(rest)
+
+
 def repeated_spans(texts: DataFrame, length: int, most_blocks: int = MOST_BLOCKS) -> DataFrame:
     """``key``, ``begin``, ``end`` of spans that occur elsewhere, for rows of ``key`` and ``text``.
 
@@ -207,7 +219,7 @@ def repeated_spans(texts: DataFrame, length: int, most_blocks: int = MOST_BLOCKS
     grams = written_table(blocks.groupBy("gram").agg(F.count("*").alias("grams")).where("grams > 1"), "shared-grams")
     shared = written_table(blocks.join(grams, "gram"), "shared-blocks")
     same = written_table(shared.groupBy("gram", "block").agg(F.count("*").alias("same")), "same-blocks")
-    shared = shared.join(same, ["gram", "block"])
+    shared = _with_counts(shared, same, ["gram", "block"], "same")
     whole = shared.where("same > 1").select("key", "first", (F.col("last") + length).alias("end"))
     # One of each block is enough to compare with the anchor's other blocks.
     open_blocks = written_table(shared.where("same < grams").dropDuplicates(["gram", "block"]), "open-blocks")
