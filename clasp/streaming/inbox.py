@@ -1,114 +1,76 @@
-"""The inbox stream: classify each arriving CSV file exactly once.
-
-Deliveries arrive as rows (file_id, path, created_at, arrived_at, content) in a
-landing folder of Parquet files, in arrival order -- the shape of a file-drop
-notification log.  The stream:
-
-1. keeps ``inbox/`` paths only;
-2. lets each path through once, at its first delivery: each input partition
-   first keeps only its earliest copy of a path (map-side combine), then a
-   stateful ``applyInPandasWithState`` keyed by path remembers the paths
-   already seen, so a redelivered file adds nothing, also after a restart (the
-   state lives in the checkpoint);
-3. parses the file, drops incomplete or misshapen records and labels the rest
-   with the model (the same code as the batch upload jobs);
-4. appends the rows to its own Parquet folder partitioned by job id.
-
-The file sink and the checkpoint together make the output exactly-once: a
-restarted query resumes after the last committed micro-batch, and readers of
-the output folder see only committed files.
+"""The inbox stream: classify each arriving CSV file exactly once, and keep running reports.
+
+Deliveries arrive as rows (file_id, path, created_at, arrived_at, content).  Every micro-batch
+
+1. picks the first delivery of each ``inbox/`` path from paths, times and ids alone, leaves out
+   the paths that an earlier batch let through, and only then fetches the contents;
+2. parses the files, drops incomplete or misshapen records and labels the rest with the model
+   (the same code as the batch upload jobs);
+3. writes its result to a folder of its own, ``batch=<n>``.
+
+A batch that is run again after a stop overwrites its own folder, and the checkpoint names the
+batch to resume with, so every file counts once.  Reports are kept as one partial summary for
+each batch; sums, minima and maxima of these give the totals, however late a file arrives.
 """
 
 from __future__ import annotations
 
-import sys
-from typing import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from clasp.functions.jobs import job_id_from_path
+from clasp.functions.jobs import job_id_from_path, result_folder_job
 from clasp.operators import uploads as U
 from clasp.operators.model import LinearModel, classify
 from clasp.operators.parallel import balance
 from clasp.sources.csvfiles import parse_upload_files
+from clasp.sources.tables import SCHEMAS
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-DELIVERY_SCHEMA = T.StructType(
-    [
-        T.StructField("file_id", T.LongType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("created_at", T.TimestampNTZType()),
-        T.StructField("arrived_at", T.TimestampNTZType()),
-        T.StructField("content", T.StringType()),
-    ]
-)
 INBOX_PREFIX = "inbox/"
-_SEEN_STATE = T.StructType([T.StructField("first_file_id", T.LongType())])
+ROW_SCHEMA = "path STRING, created_at TIMESTAMP_NTZ, record_no BIGINT, text STRING, label STRING, batch BIGINT, jobid STRING"
 
 
-def read_deliveries(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of deliveries from the landing folder, oldest files first."""
-    reader = spark.readStream.schema(DELIVERY_SCHEMA).option("latestFirst", "false")
+def read_arrivals(spark: SparkSession, path: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of the rows of ``table`` from the Parquet files at ``path`` (files, folders or a pattern)."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return reader.parquet(landing_dir)
+    return reader.parquet(path)
+
 
+def run_batches(
+    arrivals: DataFrame, checkpoint_dir: str, process: Callable[[DataFrame, int], None], available_now: bool = True
+) -> StreamingQuery:
+    """Start ``process(batch, n)`` on every micro-batch; it may be called again for the last one after a stop."""
+    writer = arrivals.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(process)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
 
-def _first_delivery(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit a path's earliest delivery the first time the path is seen, else nothing.
 
-    Only the earliest row so far is kept while the batches stream past, so a
-    path delivered many times in one trigger never has all its copies in memory.
-    """
-    seen = state.exists
-    first = None
-    for batch in batches:
-        if seen or not len(batch):
-            continue
-        head = batch.sort_values(["arrived_at", "file_id"], kind="stable").iloc[[0]]
-        if first is None or (head["arrived_at"].iat[0], head["file_id"].iat[0]) < (
-            first["arrived_at"].iat[0], first["file_id"].iat[0]
-        ):
-            first = head
-    if seen or first is None:
-        return
-    state.update((int(first["file_id"].iat[0]),))
-    yield first[[f.name for f in DELIVERY_SCHEMA.fields]]
-
-
-def _earliest_per_path(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Map-side combine: each path's earliest delivery within one input partition.
-
-    Runs before the shuffle to the per-path state, so a path delivered many
-    times sends at most one copy per input partition instead of every copy.
+def write_batch(rows: DataFrame, folder: str, number: int, *partition_by: str) -> None:
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{folder}/batch={number}")
+
+
+def first_deliveries(batch: DataFrame, number: int, seen_dir: str) -> DataFrame:
+    """The batch's files on ``inbox/`` paths that no earlier batch has seen, each path's first delivery.
+
+    The paths let through are recorded below ``seen_dir``.  Contents are read only once the files
+    are chosen, so copies of a path cost their metadata, however many there are.
     """
-    best = None
-    for batch in batches:
-        if not len(batch):
-            continue
-        both = batch if best is None else pd.concat([best, batch], ignore_index=True)
-        best = both.sort_values(["path", "arrived_at", "file_id"], kind="stable").drop_duplicates("path", keep="first")
-    if best is not None:
-        yield best
-
-
-def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Each inbox path once, at its earliest delivery; later ones are ignored."""
-    inbox = deliveries.where(F.col("path").startswith(INBOX_PREFIX)).mapInPandas(_earliest_per_path, DELIVERY_SCHEMA)
-    return inbox.groupBy("path").applyInPandasWithState(
-        _first_delivery,
-        outputStructType=DELIVERY_SCHEMA,
-        stateStructType=_SEEN_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    spark = batch.sparkSession
+    first = (
+        batch.where(F.col("path").startswith(INBOX_PREFIX))
+        .groupBy("path")
+        .agg(F.min(F.struct("arrived_at", "file_id")).alias("first"))
+        .select("path", "first.file_id")
     )
+    if number > 0:
+        seen = spark.read.schema("path STRING, file_id BIGINT, batch BIGINT").parquet(seen_dir)
+        first = first.join(seen.where(F.col("batch") < number), "path", "left_anti")
+    write_batch(first, seen_dir, number)
+    chosen = spark.read.schema("path STRING, file_id BIGINT").parquet(f"{seen_dir}/batch={number}")
+    return batch.join(chosen, ["path", "file_id"], "left_semi")
 
 
 def inbox_records(first: DataFrame) -> DataFrame:
@@ -140,121 +102,116 @@ def classified_inbox(records: DataFrame, model: LinearModel) -> DataFrame:
     spread round-robin before scoring: a large file is scored by many tasks.
     """
     kept = records.where(F.col("kept")).drop("kept")
-    return classify(balance(kept), model)
+    return classify(balance(kept), model, key=["path", "record_no"])
 
 
-def start_inbox_classify(
-    spark: SparkSession,
-    landing_dir: str,
-    output_dir: str,
-    checkpoint_dir: str,
-    model: LinearModel,
-    files_per_trigger: int | None = None,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Start the classification stream into ``output_dir`` (partitioned by jobid)."""
-    rows = classified_inbox(inbox_records(first_deliveries(read_deliveries(spark, landing_dir, files_per_trigger))), model)
-    writer = (
-        rows.select("jobid", "path", "created_at", "record_no", "text", "label")
-        .writeStream.format("parquet")
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .partitionBy("jobid")
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+def start_inbox_classify(deliveries: DataFrame, root: str, model: LinearModel, available_now: bool = True) -> StreamingQuery:
+    """Classify the inbox into ``root``, a folder that a restarted stream must be given again."""
 
+    def process(batch: DataFrame, number: int) -> None:
+        rows = classified_inbox(inbox_records(first_deliveries(batch, number, f"{root}/seen")), model)
+        # Few files for each job, and several tasks for a very large one.
+        write_batch(rows.hint("rebalance", "jobid"), f"{root}/rows", number, "jobid")
 
-OUTPUT_SCHEMA = "path STRING, created_at TIMESTAMP_NTZ, record_no BIGINT, text STRING, label STRING, jobid STRING"
+    return run_batches(deliveries, f"{root}/checkpoint", process, available_now)
 
 
-def read_inbox_output(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The committed rows of the classification stream; job ids stay strings."""
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(output_dir)
+def read_inbox_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The rows that the classification stream has written; job ids stay strings."""
+    return spark.read.schema(ROW_SCHEMA).parquet(f"{root}/rows").drop("batch")
 
 
-def _snapshot_writer(target: str):
-    """foreachBatch body: replace the snapshot table with the batch's complete result."""
+def start_job_row_counts(deliveries: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    """Count files and kept records for each inbox job."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+    def process(batch: DataFrame, number: int) -> None:
+        records = inbox_records(first_deliveries(batch, number, f"{root}/seen"))
+        # Every file has one header row.
+        counts = records.groupBy("jobid").agg(
+            F.count_if(F.col("record_no") == 0).alias("files"), F.count_if(F.col("kept")).alias("records"))
+        write_batch(counts, f"{root}/counts", number)
 
-    return write
+    return run_batches(deliveries, f"{root}/checkpoint", process, available_now)
 
 
-def _start_complete(agg: DataFrame, target: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
-    writer = (
-        agg.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_snapshot_writer(target))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+def read_job_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    counts = spark.read.schema("jobid STRING, files BIGINT, records BIGINT").parquet(f"{root}/counts")
+    return counts.groupBy("jobid").agg(F.sum("files").alias("files"), F.sum("records").alias("records"))
 
 
-def start_job_row_counts(
-    spark: SparkSession, landing_dir: str, target: str, checkpoint_dir: str,
-    files_per_trigger: int | None = None, available_now: bool = True,
-) -> StreamingQuery:
-    """Running files and kept records per inbox job, as a snapshot table at ``target``.
+def start_hourly_label_counts(deliveries: DataFrame, root: str, model: LinearModel, available_now: bool = True) -> StreamingQuery:
+    """Count labels for each hour of file creation."""
 
-    Every first delivery contributes exactly one header row (record 0), so
-    counting header rows counts distinct paths without a distinct aggregate.
-    """
-    records = inbox_records(first_deliveries(read_deliveries(spark, landing_dir, files_per_trigger)))
-    agg = records.groupBy("jobid").agg(
-        F.count_if(F.col("record_no") == 0).alias("files"),
-        F.count_if(F.col("kept")).alias("records"),
-    )
-    return _start_complete(agg, target, checkpoint_dir, available_now)
+    def process(batch: DataFrame, number: int) -> None:
+        rows = classified_inbox(inbox_records(first_deliveries(batch, number, f"{root}/seen")), model)
+        hour = F.window("created_at", "1 hour")["start"].alias("window_start")
+        write_batch(rows.groupBy(hour, "label").agg(F.count("*").alias("rows")), f"{root}/counts", number)
 
+    return run_batches(deliveries, f"{root}/checkpoint", process, available_now)
 
-def start_hourly_label_counts(
-    spark: SparkSession, landing_dir: str, target: str, checkpoint_dir: str, model: LinearModel,
-    files_per_trigger: int | None = None, available_now: bool = True,
-) -> StreamingQuery:
-    """Labels per hour of file creation.  No watermark: a file arriving days late
-    still counts in its creation hour (the state is one row per hour and label)."""
-    rows = classified_inbox(inbox_records(first_deliveries(read_deliveries(spark, landing_dir, files_per_trigger))), model)
-    agg = rows.groupBy(F.window("created_at", "1 hour").alias("w"), "label").agg(F.count(F.lit(1)).alias("rows"))
-    return _start_complete(
-        agg.select(F.col("w.start").alias("window_start"), "label", "rows"), target, checkpoint_dir, available_now
-    )
 
+def read_hourly_label_counts(spark: SparkSession, root: str) -> DataFrame:
+    counts = spark.read.schema("window_start TIMESTAMP_NTZ, label STRING, rows BIGINT").parquet(f"{root}/counts")
+    return counts.groupBy("window_start", "label").agg(F.sum("rows").alias("rows"))
 
-def start_redelivery_report(
-    spark: SparkSession, landing_dir: str, target: str, checkpoint_dir: str,
-    files_per_trigger: int | None = None, available_now: bool = True,
-) -> StreamingQuery:
-    """Deliveries per path with first delivery, time span and whether contents agree.
 
-    Contents are compared through their SHA-256 digests (min equals max), so
-    the state per path stays a few dozen bytes whatever the file size.
-    """
-    deliveries = read_deliveries(spark, landing_dir, files_per_trigger)
-    digest = F.sha2(F.col("content"), 256)
-    agg = deliveries.groupBy("path").agg(
-        F.count(F.lit(1)).alias("deliveries"),
-        F.min(F.struct("arrived_at", "file_id")).alias("_first"),
-        F.min("arrived_at").alias("first_arrived_at"),
-        F.max("arrived_at").alias("last_arrived_at"),
-        F.min(digest).alias("_dmin"),
-        F.max(digest).alias("_dmax"),
-        F.count_if(F.col("content").isNull()).alias("_nulls"),
+def start_redelivery_report(deliveries: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    """Follow the deliveries of every path.  Contents are compared by their SHA-256 digests."""
+
+    def process(batch: DataFrame, number: int) -> None:
+        digest = F.coalesce(F.sha2("content", 256), F.lit(""))
+        summary = batch.groupBy("path").agg(
+            F.count("*").alias("deliveries"),
+            F.min(F.struct("arrived_at", "file_id")).alias("first"),
+            F.max("arrived_at").alias("last_arrived_at"),
+            F.min(digest).alias("least"),
+            F.max(digest).alias("most"),
+        )
+        write_batch(summary, f"{root}/deliveries", number)
+
+    return run_batches(deliveries, f"{root}/checkpoint", process, available_now)
+
+
+def read_redelivered(spark: SparkSession, root: str) -> DataFrame:
+    """Paths delivered two or more times."""
+    schema = (
+        "path STRING, deliveries BIGINT, first STRUCT<arrived_at: TIMESTAMP_NTZ, file_id: BIGINT>, "
+        "last_arrived_at TIMESTAMP_NTZ, least STRING, most STRING"
     )
-    report = agg.select(
-        "path",
-        "deliveries",
-        F.col("_first.file_id").alias("first_file_id"),
-        "first_arrived_at",
-        "last_arrived_at",
-        (((F.col("_dmin") == F.col("_dmax")) & (F.col("_nulls") == 0)) | (F.col("_nulls") == F.col("deliveries")))
-        .alias("same_content"),
+    total = spark.read.schema(schema).parquet(f"{root}/deliveries").groupBy("path").agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.min("first").alias("first"),
+        F.max("last_arrived_at").alias("last_arrived_at"),
+        (F.min("least") == F.max("most")).alias("same_content"),
     )
-    return _start_complete(report, target, checkpoint_dir, available_now)
+    return total.where(F.col("deliveries") >= 2).select(
+        "path", "deliveries", F.col("first.file_id").alias("first_file_id"),
+        F.col("first.arrived_at").alias("first_arrived_at"), "last_arrived_at", "same_content")
+
+
+def start_job_turnaround(submissions: DataFrame, parts: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
+    """Follow each job from its submission to its last result file, whichever stream brings it first."""
+    none = F.lit(None).cast("timestamp_ntz")
+    events = submissions.select(F.col("job_id").alias("jobid"), "submitted_at", none.alias("written_at")).unionByName(
+        parts.select(result_folder_job("path").alias("jobid"), none.alias("submitted_at"), "written_at"))
+
+    def process(batch: DataFrame, number: int) -> None:
+        write_batch(_turnaround(batch.withColumn("part_files", F.col("written_at").isNotNull().cast("bigint"))),
+                    f"{root}/jobs", number)
+
+    return run_batches(events, f"{root}/checkpoint", process, available_now)
+
+
+def _turnaround(events: DataFrame) -> DataFrame:
+    return events.groupBy("jobid").agg(
+        F.min("submitted_at").alias("submitted_at"), F.sum("part_files").alias("part_files"),
+        F.max("written_at").alias("written_at"))
 
 
-def redelivered(report: DataFrame) -> DataFrame:
-    """Paths delivered two or more times, from a redelivery snapshot."""
-    return report.where(F.col("deliveries") >= 2)
+def read_job_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs with a submission and a result file, and the seconds between the first and the last of these."""
+    schema = "jobid STRING, submitted_at TIMESTAMP_NTZ, part_files BIGINT, written_at TIMESTAMP_NTZ"
+    jobs = _turnaround(spark.read.schema(schema).parquet(f"{root}/jobs"))
+    micros = F.unix_micros(F.col("written_at").cast("timestamp")) - F.unix_micros(F.col("submitted_at").cast("timestamp"))
+    return jobs.where("submitted_at IS NOT NULL AND part_files > 0").select(
+        "jobid", "submitted_at", "part_files", F.col("written_at").alias("last_written_at"), (micros / 1e6).alias("seconds"))

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
-import tempfile
 
 import pytest
 
 from clasp.operators.model import LinearModel
+from clasp.sources.tables import SCHEMAS
 from clasp.streaming import inbox as S
 
 T0 = dt.datetime(2024, 3, 1, 10, 15)
@@ -45,28 +44,22 @@ def model(spark):
 
 
 def _land(spark, landing, rows):
-    spark.createDataFrame(rows, S.DELIVERY_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
-
-
-def _run_two_halves(spark, start):
-    root = tempfile.mkdtemp(prefix="clasp-stream-")
-    landing = os.path.join(root, "landing")
-    _land(spark, landing, FIRST_HALF)
-    q = start(landing, root)
-    q.awaitTermination()
-    _land(spark, landing, SECOND_HALF)
-    q = start(landing, root)
-    q.awaitTermination()
+    spark.createDataFrame(rows, SCHEMAS["upload_files"]).coalesce(1).write.mode("append").parquet(landing)
+
+
+def _run_two_halves(spark, tmp_path, start):
+    """Run the stream, stop, land more deliveries and resume from the checkpoint."""
+    root, landing = str(tmp_path / "run"), str(tmp_path / "landing")
+    for rows in (FIRST_HALF, SECOND_HALF):
+        _land(spark, landing, rows)
+        start(S.read_arrivals(spark, landing, "upload_files", files_per_trigger=1), root).awaitTermination()
     return root
 
 
-def test_classify_each_path_once_across_restart(spark, model):
-    root = _run_two_halves(
-        spark, lambda landing, r: S.start_inbox_classify(spark, landing, f"{r}/out", f"{r}/ckpt", model, files_per_trigger=1)
-    )
+def test_classify_each_path_once_across_restart(spark, tmp_path, model):
+    root = _run_two_halves(spark, tmp_path, lambda files, root: S.start_inbox_classify(files, root, model))
     got = sorted(
-        (r["jobid"], r["path"], r["record_no"], r["text"], r["label"])
-        for r in S.read_inbox_output(spark, f"{root}/out").collect()
+        (r["jobid"], r["path"], r["record_no"], r["text"], r["label"]) for r in S.read_inbox_rows(spark, root).collect()
     )
     assert got == [
         ("j1", "inbox/j1_a.csv", 1, "good day", "POSITIVE"),
@@ -75,51 +68,41 @@ def test_classify_each_path_once_across_restart(spark, model):
     ]
 
 
-def test_job_row_counts(spark):
-    root = _run_two_halves(
-        spark, lambda landing, r: S.start_job_row_counts(spark, landing, f"{r}/snap", f"{r}/ckpt", files_per_trigger=1)
-    )
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/snap").select("jobid", "files", "records").collect())
+def test_batch_run_again_changes_nothing(spark, tmp_path):
+    """A stop after a batch's paths were recorded repeats the batch; its files still come through."""
+    batch = spark.createDataFrame(FIRST_HALF, SCHEMAS["upload_files"])
+    for _ in range(2):
+        for number in (0, 1):
+            first = S.first_deliveries(batch, number, str(tmp_path / "seen"))
+            assert sorted(r["file_id"] for r in first.collect()) == ([1, 2] if number == 0 else [])
+
+
+def test_many_copies_of_a_path_in_one_batch(spark, tmp_path):
+    # Made-up copies of one path, the earliest neither first nor smallest by id; ties go to the smallest id.
+    copies = [(n, "inbox/j1_a.csv", _ts(0), _ts(abs(n - 700) // 2), f"text\ncopy {n}\n") for n in range(1, 2001)]
+    batch = spark.createDataFrame(copies, SCHEMAS["upload_files"]).repartition(8)
+    first = S.first_deliveries(batch, 0, str(tmp_path / "seen")).collect()
+    assert [(r["file_id"], r["content"]) for r in first] == [(699, "text\ncopy 699\n")]
+
+
+def test_job_row_counts(spark, tmp_path):
+    root = _run_two_halves(spark, tmp_path, S.start_job_row_counts)
+    got = sorted((r["jobid"], r["files"], r["records"]) for r in S.read_job_row_counts(spark, root).collect())
     assert got == [("j1", 2, 2), ("j2", 1, 0), ("plain.csv", 1, 1)]
 
 
-def test_hourly_counts_keep_late_files(spark, model):
-    root = _run_two_halves(
-        spark,
-        lambda landing, r: S.start_hourly_label_counts(spark, landing, f"{r}/snap", f"{r}/ckpt", model, files_per_trigger=1),
-    )
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{root}/snap").select("window_start", "label", "rows").collect())
-    assert got == [
+def test_hourly_counts_keep_late_files(spark, tmp_path, model):
+    root = _run_two_halves(spark, tmp_path, lambda files, root: S.start_hourly_label_counts(files, root, model))
+    assert sorted(tuple(r) for r in S.read_hourly_label_counts(spark, root).collect()) == [
         (dt.datetime(2024, 2, 29, 4, 0), "POSITIVE", 1),
         (dt.datetime(2024, 3, 1, 10, 0), "POSITIVE", 1),
         (dt.datetime(2024, 3, 1, 14, 0), "NEGATIVE", 1),
     ]
 
 
-def test_redelivery_report(spark):
-    root = _run_two_halves(
-        spark, lambda landing, r: S.start_redelivery_report(spark, landing, f"{r}/snap", f"{r}/ckpt", files_per_trigger=1)
-    )
-    rows = S.redelivered(spark.read.parquet(f"{root}/snap")).collect()
+def test_redelivery_report(spark, tmp_path):
+    root = _run_two_halves(spark, tmp_path, S.start_redelivery_report)
+    rows = S.read_redelivered(spark, root).collect()
     assert [(r["path"], r["deliveries"], r["first_file_id"], r["same_content"]) for r in rows] == [
         ("inbox/j1_a.csv", 2, 1, False)
     ]
-
-
-def test_map_side_combine_keeps_each_paths_earliest_copy():
-    import pandas as pd
-
-    cols = [f.name for f in S.DELIVERY_SCHEMA.fields]
-    # Made-up copies of two paths split over two Arrow batches of one partition.
-    first = pd.DataFrame(
-        [(7, "inbox/a.csv", _ts(0), _ts(2), "late"), (3, "inbox/b.csv", _ts(0), _ts(1), "b1")], columns=cols
-    )
-    second = pd.DataFrame(
-        [(5, "inbox/a.csv", _ts(0), _ts(1), "early"), (4, "inbox/a.csv", _ts(0), _ts(1), "tie, smaller id"),
-         (9, "inbox/b.csv", _ts(0), _ts(1), "b tie, larger id")],
-        columns=cols,
-    )
-    out = pd.concat(list(S._earliest_per_path(iter([first, pd.DataFrame(columns=cols), second]))))
-    got = sorted(zip(out["path"], out["file_id"], out["content"]))
-    assert got == [("inbox/a.csv", 4, "tie, smaller id"), ("inbox/b.csv", 3, "b1")]
-    assert list(S._earliest_per_path(iter([]))) == []
