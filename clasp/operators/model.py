@@ -18,8 +18,8 @@ Two exact execution paths share that definition:
   ``MAX_BROADCAST_WEIGHTS``.
 * ``score_logits_by_join``: explode the kept tokens, join them to the weight
   table (Spark picks broadcast or shuffle from the weights' size), aggregate
-  per row and class, and join the logits back by key.  It handles models of any
-  size and serves as an independent check of the fast path.
+  per row and class, and join the logits back by key.  Models of any size are
+  scored this way, and it serves as an independent check of the fast path.
 
 Logits are sums of multiples of 1/8, which doubles add exactly, so both paths
 give identical labels regardless of batch size, partitioning or row order.
@@ -40,12 +40,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clasp.functions.tokens import kept_tokens, tokens
-from clasp.operators.parallel import spread
 
 # Largest number of (token, class) weights shipped to executors as a broadcast.
 MAX_BROADCAST_WEIGHTS = 5_000_000
-# Largest number of model specs joined to the corpus as a broadcast.
-MAX_BROADCAST_MODELS = 10_000
 
 LOGITS_TYPE = T.ArrayType(T.DoubleType())
 
@@ -102,8 +99,6 @@ class ModelSet:
     @classmethod
     def load(cls, models: DataFrame, token_weights: DataFrame, model_ids) -> "ModelSet":
         ids = sorted({int(m) for m in model_ids})
-        if len(ids) > MAX_BROADCAST_MODELS:
-            raise ValueError("too many models for one scoring pass")
         rows = models.where(F.col("model_id").isin(ids)).collect()
         by_id: dict[int, list] = {}
         for r in rows:
@@ -142,37 +137,22 @@ class ModelSet:
         )
 
 
-def _vocabulary(model: LinearModel) -> tuple[list[str], np.ndarray]:
-    """Collect a bounded model's weights into a vocabulary and a dense matrix."""
-    rows = model.weights.collect()
-    vocab = sorted({r["token"] for r in rows})
-    position = {t: i for i, t in enumerate(vocab)}
-    matrix = np.zeros((len(vocab) + 1, model.n_classes), dtype=np.float64)
-    for r in rows:
-        c = int(r["class_index"])
-        if 0 <= c < model.n_classes:
-            matrix[position[r["token"]], c] += float(r["weight"])
-    return vocab, matrix
+def _all_weights(models: list[LinearModel]) -> DataFrame:
+    """The weights of ``models``: token, class_index, weight, _model."""
+    return reduce(DataFrame.unionByName, (m.weights.withColumn("_model", F.lit(m.model_id).cast("bigint")) for m in models))
 
 
 def _vocabularies(models: list[LinearModel]) -> dict[int, tuple[list[str], np.ndarray]]:
-    """All models' weights in one collect (their total size was checked)."""
-    if len(models) == 1:
-        return {models[0].model_id: _vocabulary(models[0])}
-    union = None
-    for m in models:
-        part = m.weights.withColumn("_m", F.lit(m.model_id))
-        union = part if union is None else union.unionByName(part)
-    grouped: dict[int, list] = {m.model_id: [] for m in models}
-    for r in union.collect():
-        grouped[int(r["_m"])].append(r)
+    """Each model's vocabulary and dense weight matrix, in one collect (their total size was checked)."""
+    rows: dict[int, list] = {m.model_id: [] for m in models}
+    for r in _all_weights(models).collect():
+        rows[r["_model"]].append(r)
     out = {}
     for m in models:
-        rows = grouped[m.model_id]
-        vocab = sorted({r["token"] for r in rows})
+        vocab = sorted({r["token"] for r in rows[m.model_id]})
         position = {t: i for i, t in enumerate(vocab)}
         matrix = np.zeros((len(vocab) + 1, m.n_classes), dtype=np.float64)
-        for r in rows:
+        for r in rows[m.model_id]:
             c = int(r["class_index"])
             if 0 <= c < m.n_classes:
                 matrix[position[r["token"]], c] += float(r["weight"])
@@ -218,11 +198,6 @@ def _scorer(payload):
 
 
 def _scoring_udf(spark: SparkSession, models: list[LinearModel]):
-    total = sum(m.weight_count for m in models)
-    if total > MAX_BROADCAST_WEIGHTS:
-        raise ValueError(
-            f"{total} weights exceed the broadcast bound; use score_logits_by_join"
-        )
     tables = _vocabularies(models)
     try:
         payload = spark.sparkContext.broadcast(tables)
@@ -240,17 +215,14 @@ def score_logits(
     """Add ``out_col``: the model's logits per class; NULL for NULL text.
 
     Row-local (no shuffle) while the model's weights are within the broadcast
-    bound.  Beyond it, rows identified by ``key`` are scored exactly by the
-    join path instead; without a key that is an error.
+    bound.  A larger model is scored by joins (see ``score_logits_by_join``).
     """
     if out_col in df.columns:
         raise ValueError(f"output column {out_col!r} already exists")
     if model.weight_count > MAX_BROADCAST_WEIGHTS:
-        if key is None:
-            raise ValueError(f"{model.weight_count} weights exceed the broadcast bound; pass a key column")
         return score_logits_by_join(df, model, key, text_col, out_col)
     udf = _scoring_udf(df.sparkSession, [model])
-    return spread(df).withColumn(out_col, udf(F.lit(model.model_id), kept_tokens(text_col, model.max_tokens)))
+    return df.withColumn(out_col, udf(F.lit(model.model_id), kept_tokens(text_col, model.max_tokens)))
 
 
 def classify(
@@ -260,7 +232,7 @@ def classify(
 
     One row out per row in; duplicates stay; NULL text gives a NULL label.  An
     output name that clashes with an existing column is an error.  ``key``
-    (unique per row) lets a model too large to broadcast run on the join path.
+    (unique per row) saves a model too large to broadcast the hashing of texts.
     """
     if output_col in df.columns:
         raise ValueError(f"output column {output_col!r} clashes with an input column")
@@ -273,54 +245,73 @@ def classify_by_model(
 ) -> DataFrame:
     """Label each row with the model named in its ``model_col``, in one pass.
 
-    The model specs (labels, token limit) join the rows as a broadcast of a few
-    known-size rows; a single UDF holds every model's vocabulary.  Rows whose
-    model is not in the set get a NULL label.
+    The model specs (labels, token limit) join the rows, and a single UDF holds
+    every model's vocabulary; models too large to broadcast are scored by joins.
+    Rows whose model is not in the set get a NULL label.
     """
     if output_col in df.columns:
         raise ValueError(f"output column {output_col!r} clashes with an input column")
     spark = df.sparkSession
-    specs = F.broadcast(models.specs(spark, "_mid"))
-    joined = spread(df).join(specs, F.col(model_col) == F.col("_mid"), "left")
-    udf = _scoring_udf(spark, list(models.models.values()))
-    logits = udf(F.col("_mid"), F.slice(tokens(text_col), 1, F.col("_max_tokens")))
+    joined = df.join(models.specs(spark, "_mid"), F.col(model_col) == F.col("_mid"), "left")
+    kept = F.slice(tokens(text_col), 1, F.col("_max_tokens"))
+    listed = list(models.models.values())
+    if models.weight_count > MAX_BROADCAST_WEIGHTS:
+        scored = _join_logits(joined, _all_weights(listed), F.col("_mid"), F.size("_labels"), kept, None, text_col, "_logits")
+    else:
+        scored = joined.withColumn("_logits", _scoring_udf(spark, listed)(F.col("_mid"), kept))
     return (
-        joined.withColumn("_logits", logits)
-        .withColumn(output_col, label_from_logits(F.col("_logits"), F.col("_labels")))
+        scored.withColumn(output_col, label_from_logits(F.col("_logits"), F.col("_labels")))
         .drop("_mid", "_labels", "_max_tokens", "_logits")
     )
 
 
 def score_logits_by_join(
-    df: DataFrame, model: LinearModel, key: str | list[str], text_col: str = "text", out_col: str = "logits"
+    df: DataFrame, model: LinearModel, key: str | list[str] | None = None, text_col: str = "text", out_col: str = "logits"
 ) -> DataFrame:
     """Exact logits through explode + join + aggregate, for models of any size.
 
-    ``key`` must identify rows uniquely.  Tokens are exploded from a narrow
-    projection (key and tokens only), so carried columns are not copied per
-    token; the partial aggregate collapses tokens to one value per row and class
-    before the shuffle, and the logits are joined back by key.
+    ``key`` identifies rows uniquely; without one, each distinct text is scored
+    once and found again by its digest.
     """
     if out_col in df.columns:
         raise ValueError(f"output column {out_col!r} already exists")
-    keys = [key] if isinstance(key, str) else list(key)
-    exploded = df.select(*keys, F.explode(kept_tokens(text_col, model.max_tokens)).alias("token"))
+    kept = kept_tokens(text_col, model.max_tokens)
+    model_id = F.lit(model.model_id).cast("bigint")
+    return _join_logits(df, _all_weights([model]), model_id, F.lit(model.n_classes), kept, key, text_col, out_col)
+
+
+def _join_logits(
+    df: DataFrame, weights: DataFrame, model_id: Column, n_classes: Column, kept: Column,
+    key: str | list[str] | None, text_col: str, out_col: str,
+) -> DataFrame:
+    """Add the logits of each row's model.
+
+    Tokens are exploded from a narrow projection, so carried columns are not
+    copied per token; the partial aggregate collapses tokens to one value per
+    row and class before the shuffle, and the logits are joined back by key.
+    """
+    keys = [key] if isinstance(key, str) else list(key or ["_text_key"])
+    if key is None:
+        df = df.withColumn("_text_key", F.sha2(F.col(text_col), 256))
+    narrow = df.select(*keys, model_id.alias("_model"), kept.alias("_kept"))
+    if key is None:
+        narrow = narrow.dropDuplicates(["_text_key", "_model"])
     sums = (
-        exploded.join(model.weights, "token")
-        .groupBy(*keys, "class_index")
+        narrow.select(*keys, "_model", F.explode("_kept").alias("token"))
+        .join(weights, ["_model", "token"])
+        .groupBy(*keys, "_model", "class_index")
         .agg(F.sum("weight").alias("logit"))
-        .groupBy(*keys)
+        .groupBy(*keys, "_model")
         .agg(F.map_from_entries(F.collect_list(F.struct("class_index", "logit"))).alias("_m"))
+        .withColumnsRenamed({k: f"_key_{k}" for k in keys})
     )
-    classes = F.sequence(F.lit(0), F.lit(model.n_classes - 1))
-    sums = sums.withColumnsRenamed({k: f"_key_{k}" for k in keys})
-    same = reduce(lambda a, b: a & b, [df[k].eqNullSafe(sums[f"_key_{k}"]) for k in keys])  # a NULL key is a key
-    joined = df.join(sums, same, "left").drop(*(f"_key_{k}" for k in keys))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys])  # a NULL key is a key
+    joined = df.join(sums, same & (model_id == F.col("_model")), "left")
     logits = F.when(
-        F.col(text_col).isNotNull(),
-        F.transform(classes, lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0))),
+        F.col(text_col).isNotNull() & model_id.isNotNull(),
+        F.transform(F.sequence(F.lit(0), n_classes - 1), lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0))),
     )
-    return joined.withColumn(out_col, logits).drop("_m")
+    return joined.withColumn(out_col, logits).drop("_m", "_model", "_text_key", *(f"_key_{k}" for k in keys))
 
 
 def class_scores(df: DataFrame, model: LinearModel, key: str | list[str], text_col: str = "text") -> DataFrame:

@@ -4,7 +4,8 @@ A model is the costly step of a classification plan, and it runs in the scan's
 tasks.  A large input already has many partitions, but a small table can land
 in a single one (one Parquet row group), which would leave all but one core
 idle.  ``spread`` repartitions only in that case: when the input has fewer
-partitions than the session's default parallelism.
+partitions than the session's default parallelism.  It is for plain table scans:
+counting the partitions of a plan with shuffles would run them.
 
 ``balance`` is for rows that come out of a per-file step (CSV parsing): there
 the number of partitions says nothing about their sizes, since every record of

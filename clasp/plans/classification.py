@@ -9,13 +9,14 @@ from clasp.functions.tokens import kept_tokens, token_count, tokens
 from clasp.operators.model import class_scores as _class_scores
 from clasp.operators.model import classify, load_model
 from clasp.operators.model import top_labels as _top_labels
+from clasp.operators.parallel import spread
 from clasp.sources.tables import read_table
 
 
 def classify_text(spark: SparkSession, base_dir: str, model_id: int = 1) -> DataFrame:
     """Label every corpus row with the model's top class (row_id, label)."""
     model = load_model(spark, base_dir, model_id)
-    corpus = read_table(spark, base_dir, "review_corpus").select("row_id", "text")
+    corpus = spread(read_table(spark, base_dir, "review_corpus")).select("row_id", "text")
     return classify(corpus, model, key="row_id").select("row_id", "label")
 
 
@@ -24,28 +25,28 @@ def classify_multiclass(
 ) -> DataFrame:
     """The same labelling job with another model and label set, into ``output_col``."""
     model = load_model(spark, base_dir, model_id)
-    corpus = read_table(spark, base_dir, "review_corpus").select("row_id", "text")
+    corpus = spread(read_table(spark, base_dir, "review_corpus")).select("row_id", "text")
     return classify(corpus, model, output_col=output_col, key="row_id").select("row_id", output_col)
 
 
 def class_scores(spark: SparkSession, base_dir: str, model_id: int = 1) -> DataFrame:
     """Logit, softmax score and rank of every class for every non-NULL text."""
     model = load_model(spark, base_dir, model_id)
-    corpus = read_table(spark, base_dir, "review_corpus")
+    corpus = spread(read_table(spark, base_dir, "review_corpus"))
     return _class_scores(corpus, model, "row_id")
 
 
 def top_labels(spark: SparkSession, base_dir: str, model_id: int = 1, k: int = 2) -> DataFrame:
     """The best ``k`` labels per text with their scores."""
     model = load_model(spark, base_dir, model_id)
-    corpus = read_table(spark, base_dir, "review_corpus")
+    corpus = spread(read_table(spark, base_dir, "review_corpus"))
     return _top_labels(_class_scores(corpus, model, "row_id"), "row_id", k)
 
 
 def truncate_tokens(spark: SparkSession, base_dir: str, model_id: int = 1) -> DataFrame:
     """The tokens a model reads from each text, and whether the text was cut."""
     model = load_model(spark, base_dir, model_id)
-    corpus = read_table(spark, base_dir, "review_corpus").where(F.col("text").isNotNull())
+    corpus = spread(read_table(spark, base_dir, "review_corpus")).where(F.col("text").isNotNull())
     return corpus.select(
         "row_id",
         token_count("text").cast("bigint").alias("n_tokens"),
@@ -56,7 +57,7 @@ def truncate_tokens(spark: SparkSession, base_dir: str, model_id: int = 1) -> Da
 
 def token_length_audit(spark: SparkSession, base_dir: str, limit: int = 512) -> DataFrame:
     """Per dataset: texts, texts over the token limit, tokens cut, longest text."""
-    corpus = read_table(spark, base_dir, "review_corpus").select(
+    corpus = spread(read_table(spark, base_dir, "review_corpus")).select(
         "dataset", "text", token_count("text").alias("n")
     )
     present = F.col("text").isNotNull()

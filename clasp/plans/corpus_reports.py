@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from clasp.functions.text import clean_text
 from clasp.functions.tokens import token_count
 from clasp.operators.model import classify, load_model
+from clasp.operators.parallel import spread
 from clasp.sources.tables import read_table
 
 
 def _labelled(spark, base_dir, model_id=1, cols=("row_id", "dataset", "split", "text")):
     model = load_model(spark, base_dir, model_id)
-    corpus = read_table(spark, base_dir, "review_corpus").select(*cols)
+    corpus = spread(read_table(spark, base_dir, "review_corpus")).select(*cols)
     return classify(corpus, model), model
 
 
@@ -29,7 +30,7 @@ def gold_label_agreement(spark: SparkSession, base_dir: str, model_id: int = 1)
     """Confusion counts of gold label against model label per dataset."""
     model = load_model(spark, base_dir, model_id)
     corpus = (
-        read_table(spark, base_dir, "review_corpus")
+        spread(read_table(spark, base_dir, "review_corpus"))
         .where(F.col("gold_label").isin(0, 1) & F.col("text").isNotNull())
         .select("dataset", "gold_label", "text")
     )
@@ -40,7 +41,7 @@ def cleaning_label_agreement(spark: SparkSession, base_dir: str, model_id: int =
     """Per dataset: how often cleaning a text would change its label."""
     model = load_model(spark, base_dir, model_id)
     corpus = (
-        read_table(spark, base_dir, "review_corpus")
+        spread(read_table(spark, base_dir, "review_corpus"))
         .where(F.col("text").isNotNull())
         .select("dataset", "text", clean_text("text").alias("cleaned"))
     )
@@ -56,7 +57,7 @@ def cleaning_label_agreement(spark: SparkSession, base_dir: str, model_id: int =
 def label_share_by_length(spark: SparkSession, base_dir: str, model_id: int = 1) -> DataFrame:
     """Rows per (token-count bucket, label)."""
     model = load_model(spark, base_dir, model_id)
-    corpus = read_table(spark, base_dir, "review_corpus").where(F.col("text").isNotNull()).select("text")
+    corpus = spread(read_table(spark, base_dir, "review_corpus")).where(F.col("text").isNotNull()).select("text")
     n = token_count("text")
     bucket = (
         F.when(n == 0, "0")
@@ -77,7 +78,7 @@ def model_comparison(spark: SparkSession, base_dir: str, model_a: int = 1, model
     """Rows per (label of model a, label of model b) over non-NULL texts."""
     a = load_model(spark, base_dir, model_a)
     b = load_model(spark, base_dir, model_b)
-    corpus = read_table(spark, base_dir, "review_corpus").where(F.col("text").isNotNull()).select("text")
+    corpus = spread(read_table(spark, base_dir, "review_corpus")).where(F.col("text").isNotNull()).select("text")
     both = classify(classify(corpus, a, output_col="label_a"), b, output_col="label_b")
     return both.groupBy("label_a", "label_b").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -93,7 +94,7 @@ def sampled_label_share_estimate(
     the sample is classified.  stderr is the binomial standard error.
     """
     model = load_model(spark, base_dir, model_id)
-    corpus = read_table(spark, base_dir, "review_corpus").where(F.col("text").isNotNull()).select("dataset", "text")
+    corpus = spread(read_table(spark, base_dir, "review_corpus")).where(F.col("text").isNotNull()).select("dataset", "text")
     sample = corpus.sample(withReplacement=False, fraction=fraction, seed=seed)
     labelled = classify(sample, model)
     agg = labelled.groupBy("dataset").agg(
@@ -112,7 +113,7 @@ def language_guess_agreement(spark: SparkSession, base_dir: str, model_id: int =
     its share of that language's documents.
     """
     model = load_model(spark, base_dir, model_id)
-    docs = read_table(spark, base_dir, "documents").select("lang", "text")
+    docs = spread(read_table(spark, base_dir, "documents")).select("lang", "text")
     counts = (
         classify(docs, model, output_col="guess")
         .groupBy("lang", "guess")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clasp.operators import uploads as U
 from clasp.operators.model import ModelSet, classify_by_model, load_models
-from clasp.operators.parallel import balance
+from clasp.operators.parallel import balance, spread
 from clasp.operators.prepare import tag_job
 from clasp.session import new_work_dir
 from clasp.sinks.csv_export import write_csv_per_job
@@ -94,7 +94,7 @@ def dataset_job_rows(spark: SparkSession, base_dir: str, job_id: str) -> DataFra
     except ValueError as err:
         raise JobFailed(str(err)) from err
     models = load_models(spark, base_dir, [sub["model_id"]])
-    labelled = classify_by_model(rows.withColumn("_model", F.lit(sub["model_id"])), models, "_model")
+    labelled = classify_by_model(spread(rows).withColumn("_model", F.lit(sub["model_id"])), models, "_model")
     return tag_job(labelled.drop("_model"), job_id).select("jobid", "row_id", "split", "text", "label")
 
 
@@ -136,7 +136,7 @@ def upload_inputs(spark: SparkSession, base_dir: str, job_ids: list[str] | None
         "job_id", "model_id", "write_db",
         F.concat(F.lit("streamlit-data/"), F.col("job_id"), F.lit("_test.csv")).alias("path"),
     )
-    files = read_table(spark, base_dir, "upload_files")
+    files = spread(read_table(spark, base_dir, "upload_files"))
     # Redeliveries of one path are combined map-side (max over a struct).
     latest = (
         files.select("file_id", "path", "arrived_at")

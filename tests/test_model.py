@@ -155,11 +155,36 @@ def test_model_over_broadcast_bound_uses_join_path(spark, small_dir, monkeypatch
     corpus = read_table(spark, small_dir, "review_corpus").select("row_id", "text")
     expected = {r["row_id"]: r["label"] for r in classify(corpus, model).collect()}
     monkeypatch.setattr(M, "MAX_BROADCAST_WEIGHTS", 10)
-    with pytest.raises(ValueError):
-        classify(corpus, model)
-    scored = classify(corpus, model, key="row_id")
+    for key in ("row_id", None):
+        scored = classify(corpus, model, key=key)
+        assert "EvalPython" not in scored._jdf.queryExecution().executedPlan().toString()
+        assert scored.columns == ["row_id", "text", "label"]
+        assert {r["row_id"]: r["label"] for r in scored.collect()} == expected
+
+
+def test_models_over_broadcast_bound_are_scored_in_one_pass(spark, small_dir, monkeypatch):
+    import clasp.operators.model as M
+
+    models = ModelSet.load(read_table(spark, small_dir, "models"), read_table(spark, small_dir, "token_weights"), [1, 2, 3, 4])
+    corpus = read_table(spark, small_dir, "review_corpus").select("row_id", "text")
+    mixed = corpus.withColumn("model_id", F.when(F.col("row_id") % 6 > 0, F.col("row_id") % 6))  # 5 is no model
+    expected = sorted(classify_by_model(mixed, models).collect(), key=lambda r: r["row_id"])
+    monkeypatch.setattr(M, "MAX_BROADCAST_WEIGHTS", 10)
+    scored = classify_by_model(mixed, models)
     assert "EvalPython" not in scored._jdf.queryExecution().executedPlan().toString()
-    assert {r["row_id"]: r["label"] for r in scored.collect()} == expected
+    assert sorted(scored.collect(), key=lambda r: r["row_id"]) == expected
+
+
+def test_building_a_plan_on_grouped_texts_starts_no_job(spark, small_dir):
+    model = LinearModel.load(read_table(spark, small_dir, "models"), read_table(spark, small_dir, "token_weights"), 1)
+    texts = read_table(spark, small_dir, "review_corpus").groupBy("text").count()
+    spark.sparkContext.setJobGroup("plan-building", "labels of grouped texts")
+    try:
+        classify(texts, model)
+        # One job: the model's weights.
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("plan-building")) <= 1
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
 def test_each_row_is_scored_once_in_long_form(spark, small_dir):

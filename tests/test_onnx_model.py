@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from clasp.operators.model import LinearModel, _vocabulary, classify, score_logits
+from clasp.operators.model import LinearModel, _vocabularies, classify, score_logits
 from clasp.operators.onnx_model import OnnxClassifier, classify_onnx, onnx_logits, token_counts
 from clasp.sources.tables import read_table
 from tests.onnx_fixture import export_linear
@@ -16,7 +16,7 @@ from tests.onnx_fixture import export_linear
 @pytest.fixture(scope="module")
 def exported(spark, small_dir):
     model = LinearModel.load(read_table(spark, small_dir, "models"), read_table(spark, small_dir, "token_weights"), 2)
-    vocab, matrix = _vocabulary(model)
+    vocab, matrix = _vocabularies([model])[model.model_id]
     graph, tokenizer = export_linear(vocab, matrix)
     folder = tempfile.mkdtemp(prefix="clasp-onnx-")
     with open(os.path.join(folder, "model.onnx"), "wb") as fh:
