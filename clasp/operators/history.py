@@ -19,8 +19,8 @@ def job_copies(history: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     copies is the greatest common divisor of the pair counts, i.e. how many
     times the same result seems to have been appended.  It is found without
     gathering a job's pairs: the candidate divisors of the smallest pair count
-    (at most a few hundred, from a square-root sweep) are joined to the pair
-    counts, and the largest candidate that divides every count wins.
+    (at most a few hundred, from a square-root sweep) are joined to the distinct
+    pair counts, and the largest candidate that divides every count wins.
     """
     pairs = pair_counts(history) if pairs is None else pairs
     jobs = pairs.groupBy("jobid").agg(
@@ -37,7 +37,7 @@ def job_copies(history: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
         .where(F.col("d") >= 2)
     )
     fails = (
-        pairs.join(candidates, F.col("jobid").eqNullSafe(F.col("_cj")))
+        pairs.select("jobid", "n").distinct().join(candidates, F.col("jobid").eqNullSafe(F.col("_cj")))
         .groupBy("_cj", "d")
         .agg(F.count_if(F.col("n") % F.col("d") != 0).alias("bad"))
     )

@@ -31,12 +31,8 @@ def winning_parts(parts: DataFrame) -> DataFrame:
 
 def merge_parts(parts: DataFrame) -> DataFrame:
     """Records of the winning part files: jobid, part_no, line_no, text, label."""
-    winners = winning_parts(parts)
-    chosen = parts.join(winners.select("part_file_id"), "part_file_id", "left_semi")
-    records = parse_part_files(chosen)
-    return records.join(winners, "part_file_id").select(
-        "jobid", "part_no", "line_no", "text", "label"
-    )
+    chosen = parts.join(winning_parts(parts), "part_file_id")
+    return parse_part_files(chosen, ["jobid", "part_no"]).select("jobid", "part_no", "line_no", "text", "label")
 
 
 def merged_order_key():

@@ -15,8 +15,8 @@ column with an iterator pandas UDF:
 * only the inputs the graph declares are fed (``input_ids``, ``attention_mask``,
   ``token_type_ids``).
 
-Files reach the executors by path: shared storage, or ``SparkContext.addFile``
-(resolved with ``SparkFiles.get``).  NULL text gives NULL logits and label; the
+Files reach the executors by path (shared storage, or ``SparkContext.addFile``,
+resolved with ``SparkFiles.get``) or as content, which Spark ships with the function.  NULL text gives NULL logits and label; the
 label is the largest logit, ties to the lowest class index.
 """
 
@@ -43,10 +43,10 @@ _CACHE_ATTR = "_clasp_onnx_sessions"
 
 @dataclass(frozen=True)
 class OnnxClassifier:
-    """Files and settings of an exported classifier."""
+    """A classifier's graph and tokenizer, each a file's path or its content, and its settings."""
 
-    model_path: str
-    tokenizer_path: str
+    graph: str | bytes
+    tokenizer: str | bytes
     labels: tuple[str, ...]
     max_length: int
     batch_size: int = 32
@@ -56,8 +56,8 @@ class OnnxClassifier:
         return label_from_logits(logits, F.array(*[F.lit(x) for x in self.labels]))
 
 
-def _resolve(path: str) -> str:
-    if "/" not in path:
+def _resolve(path: str | bytes) -> str | bytes:
+    if isinstance(path, str) and "/" not in path:
         try:
             from pyspark import SparkFiles
 
@@ -67,21 +67,27 @@ def _resolve(path: str) -> str:
     return path
 
 
+def _tokenizer(source: str | bytes):
+    from tokenizers import Tokenizer
+
+    found = _resolve(source)
+    return Tokenizer.from_buffer(found) if isinstance(found, bytes) else Tokenizer.from_file(found)
+
+
 def _load(spec: OnnxClassifier):
     cache = getattr(sys, _CACHE_ATTR, None)
     if cache is None:
         cache = {}
         setattr(sys, _CACHE_ATTR, cache)
-    key = (spec.model_path, spec.tokenizer_path, spec.max_length, spec.threads)
+    key = (spec.graph, spec.tokenizer, spec.max_length, spec.threads)
     if key not in cache:
         import onnxruntime as ort
-        from tokenizers import Tokenizer
 
         options = ort.SessionOptions()
         options.intra_op_num_threads = spec.threads
         options.inter_op_num_threads = 1
-        session = ort.InferenceSession(_resolve(spec.model_path), options, providers=["CPUExecutionProvider"])
-        tokenizer = Tokenizer.from_file(_resolve(spec.tokenizer_path))
+        session = ort.InferenceSession(_resolve(spec.graph), options, providers=["CPUExecutionProvider"])
+        tokenizer = _tokenizer(spec.tokenizer)
         tokenizer.enable_truncation(spec.max_length)
         tokenizer.no_padding()
         cache[key] = (session, tokenizer, {i.name for i in session.get_inputs()})
@@ -149,9 +155,7 @@ def token_counts(df: DataFrame, spec: OnnxClassifier, text_col: str = "text") ->
     """Tokens per text under the classifier's tokenizer, before and after truncation."""
 
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(_resolve(spec.tokenizer_path))
+        tokenizer = _tokenizer(spec.tokenizer)
         tokenizer.no_truncation()
         for texts in batches:
             present = texts.notna().to_numpy()

@@ -9,6 +9,7 @@ from clasp.functions.tokens import kept_tokens, token_count, tokens
 from clasp.operators.model import class_scores as _class_scores
 from clasp.operators.model import classify, load_model
 from clasp.operators.model import top_labels as _top_labels
+from clasp.operators.onnx_model import OnnxClassifier, classify_onnx
 from clasp.operators.parallel import spread
 from clasp.sources.tables import read_table
 
@@ -29,6 +30,16 @@ def classify_multiclass(
     return classify(corpus, model, output_col=output_col, key="row_id").select("row_id", output_col)
 
 
+def classify_with_reference_model(spark: SparkSession, base_dir: str, artifact_id: int = 1) -> DataFrame:
+    """Label every corpus row with an exported transformer classifier from ``model_artifacts``."""
+    found = read_table(spark, base_dir, "model_artifacts").where(F.col("artifact_id") == artifact_id).first()
+    if found is None:
+        raise ValueError(f"no model artifact {artifact_id}")
+    model = OnnxClassifier(bytes(found["graph"]), found["tokenizer"].encode(), tuple(found["labels"]), found["max_length"])
+    corpus = spread(read_table(spark, base_dir, "review_corpus").select("row_id", "text"))
+    return classify_onnx(corpus, model).select("row_id", "label")
+
+
 def class_scores(spark: SparkSession, base_dir: str, model_id: int = 1) -> DataFrame:
     """Logit, softmax score and rank of every class for every non-NULL text."""
     model = load_model(spark, base_dir, model_id)
@@ -90,6 +101,7 @@ __all__ = [
     "class_scores",
     "classify_multiclass",
     "classify_text",
+    "classify_with_reference_model",
     "smoke_classify_sentences",
     "token_length_audit",
     "tokens",

@@ -9,7 +9,8 @@ from clasp.functions.tokens import tokens
 from clasp.operators import history as H
 from clasp.operators.model import classify, load_model
 from clasp.operators.ordinals import dense_ordinal
-from clasp.session import written_table
+from clasp.session import new_work_dir, written_table
+from clasp.sinks.history_store import HistoryStore
 from clasp.sources.tables import read_table
 
 
@@ -17,6 +18,11 @@ def _history(spark, base_dir) -> DataFrame:
     return read_table(spark, base_dir, "prediction_history")
 
 
+def _text_digests(history: DataFrame) -> DataFrame:
+    """The history with a digest in place of each text, so that comparing texts shuffles few bytes."""
+    return history.withColumn("text", F.sha2("text", 256))
+
+
 def _latest_jobs(history: DataFrame, n: int) -> list[str]:
     """Jobs holding the ``n`` largest ids, newest first (a top-n of per-job maxima)."""
     per_job = history.where(F.col("jobid").isNotNull()).groupBy("jobid").agg(F.max("id").alias("last_id"))
@@ -66,23 +72,25 @@ def duplicate_job_appends(spark: SparkSession, base_dir: str) -> DataFrame:
     and the final join; they are written once to the work folder, so the
     history is scanned once instead of once per branch.
     """
-    history = _history(spark, base_dir)
+    history = _text_digests(_history(spark, base_dir))
     pairs = written_table(H.pair_counts(history), "pair-counts")
     return H.duplicate_appends(history, pairs)
 
 
 def dedupe_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """History rows to delete so that each repeated job keeps a single copy.
+    """Delete history rows so that each repeated job keeps a single copy; returns the rows deleted.
 
     The (job, text, label) counts feed the copies per job, the candidate
     divisors and the rows each pair keeps; they are written once to the work
     folder, and so is the small table of repeated jobs, so neither is
     recomputed once per branch of the plan.
     """
-    history = _history(spark, base_dir)
+    history = _text_digests(_history(spark, base_dir))
     pairs = written_table(H.pair_counts(history), "pair-counts")
     repeated = written_table(H.job_copies(history, pairs).where(F.col("copies") >= 2), "repeated-jobs")
-    return H.rows_to_delete(history, pairs, repeated)
+    surplus = written_table(H.rows_to_delete(history, pairs, repeated), "surplus-rows")
+    HistoryStore(spark, _history(spark, base_dir), new_work_dir(spark, "history")).delete(surplus)
+    return surplus
 
 
 def label_conflicts_same_text(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,27 +9,32 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clasp.functions.jobs import new_job_id
-from clasp.operators.merge import merge_parts, merged_order_key
+from clasp.functions.jobs import new_job_id, result_folder_job
+from clasp.operators.merge import merge_parts, merged_order_key, winning_parts
+from clasp.operators.model import classify, classify_by_model, load_model, load_models
 from clasp.operators.ordinals import dense_ordinal
+from clasp.operators.parallel import spread
 from clasp.plans.pipelines import (
     DATASET_COLUMNS,
     UPLOAD_COLUMNS,
     JobFailed,
     JobSinks,
+    job_label_counts,
     latest_submission,
     run_dataset_job,
     run_upload_jobs,
+    upload_job_rows,
 )
-from clasp.session import new_work_dir
+from clasp.session import discard, new_work_dir, written_table
 from clasp.sinks.csv_export import read_csv_files, write_csv_per_job
 from clasp.sinks.history_store import HistoryStore
 from clasp.sinks.jdbc import check_identifier
 from clasp.sinks.results import ResultTable
-from clasp.sources.tables import read_table
+from clasp.sources.datasets import scan_splits, split_from_file
+from clasp.sources.tables import SCHEMAS, read_table
 
 MERGED_SCHEMA = "jobid STRING, part_no INT, line_no BIGINT, text STRING, label STRING"
 
@@ -44,8 +49,8 @@ def merge_job_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge each job's part files into one ordered CSV per job; return the records.
 
     The merged CSVs are read back and their row count compared with the merged
-    records before the result is returned; part files are never touched (a
-    caller retires them only after this check).
+    records before the result is returned.  Part files are not touched;
+    ``retire_merged_parts`` removes them after the same check.
     """
     work = new_work_dir(spark, "merge")
     merged = _merged(spark, base_dir, work)
@@ -57,6 +62,38 @@ def merge_job_results(spark: SparkSession, base_dir: str) -> DataFrame:
     return merged
 
 
+def retire_merged_parts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish each job's merged result, then remove its part files from the work area.
+
+    The work area is a copy of the part files that this run makes.  A job's files go last, and
+    only if its published CSV holds as many rows as its parts; otherwise all of them stay.
+    Returns one row per job: its part files, those superseded by a later copy, the rows
+    published and the files left.
+    """
+    work = new_work_dir(spark, "retire")
+    read_table(spark, base_dir, "result_parts").write.parquet(f"{work}/parts")
+    parts = spark.read.schema(SCHEMAS["result_parts"]).parquet(f"{work}/parts")
+    by_job = parts.withColumn("jobid", result_folder_job("path"))
+    merged = written_table(merge_parts(parts), "merged")
+    write_csv_per_job(merged.select("*", merged_order_key()), f"{work}/published", "jobid", "_order",
+                      ["text", "label", "jobid"], jobs=by_job.select("jobid"))
+    published = read_csv_files(spark, f"{work}/published", "text STRING, label STRING, jobid STRING")
+    report = written_table(
+        by_job.groupBy("jobid").agg(F.count("*").alias("part_files"))
+        .join(winning_parts(parts).groupBy("jobid").agg(F.count("*").alias("counted")), "jobid")
+        .join(merged.groupBy("jobid").agg(F.count("*").alias("expected")), "jobid", "left")
+        .join(published.groupBy("jobid").agg(F.count("*").alias("merged_rows")), "jobid", "left")
+        .fillna(0, ["expected", "merged_rows"]),
+        "retired-jobs",
+    )
+    safe = report.where("merged_rows = expected")
+    left = written_table(by_job.join(safe, "jobid", "left_anti"), "parts-left")
+    discard(spark, f"{work}/parts")
+    return report.join(left.groupBy("jobid").agg(F.count("*").alias("files_left")), "jobid", "left").select(
+        "jobid", "part_files", (F.col("part_files") - F.col("counted")).alias("superseded"), "merged_rows",
+        F.coalesce("files_left", F.lit(0).cast("bigint")).alias("files_left"))
+
+
 def scan_merged_result(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write one CSV per merged job and read every file back as strings."""
     work = new_work_dir(spark, "merged-scan")
@@ -184,6 +221,49 @@ def append_job_to_history(spark: SparkSession, base_dir: str, if_job_exists: str
     return added.select("id", "jobid", "text", "label")
 
 
+def republish_reruns_to_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replace the history rows of every job with part files by its merged result; returns the whole history.
+
+    Old rows go and new ones come in one commit, so a stopped run leaves the history as it was.
+    """
+    work = new_work_dir(spark, "republish")
+    store = HistoryStore(spark, read_table(spark, base_dir, "prediction_history"), f"{work}/history")
+    rerun = read_table(spark, base_dir, "result_parts").select(result_folder_job("path").alias("jobid"))
+    store.replace_jobs(_merged(spark, base_dir, work).select("*", merged_order_key()), rerun, ["jobid"], "_order")
+    return store.current().select("id", "jobid", "text", "label")
+
+
+def labels_per_submitted_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and share per label of every submitted job's result, under the job's own model.
+
+    A job that fails or has nothing to classify gives one row without a label.  A dataset is
+    scored once for each model that jobs ask for, however many jobs share it.
+    """
+    jobs = latest_submission(read_table(spark, base_dir, "submissions")).withColumnRenamed("job_id", "jobid")
+    named = jobs.where("source = 'hf'").select("jobid", "dataset_name", "splits", "model_id")
+    models = load_models(spark, base_dir, [r[0] for r in named.select("model_id").distinct().collect()])
+    corpus = spread(read_table(spark, base_dir, "review_corpus")).select(
+        F.col("dataset").alias("dataset_name"), split_from_file("source_file").alias("split"), "text")
+    asked = corpus.join(named.select("dataset_name", "model_id").distinct(), "dataset_name")
+    counts = written_table(
+        classify_by_model(asked, models).groupBy("dataset_name", "model_id", "split", "label").agg(F.count("*").alias("rows")),
+        "dataset-labels")
+    present = counts.groupBy("dataset_name").agg(F.collect_set("split").alias("present"))
+    # A job that asks for a split its dataset lacks has failed.
+    valid = named.join(present, "dataset_name").where(
+        F.col("splits").isNull() | (F.size(F.array_except("splits", "present")) == 0))
+    of_datasets = (
+        valid.join(counts, ["dataset_name", "model_id"])
+        .where(F.col("splits").isNull() | F.array_contains("splits", F.col("split")))
+        .groupBy("jobid", "label").agg(F.sum("rows").alias("rows"))
+    )
+    uploaded, _ = upload_job_rows(spark, base_dir)
+    of_uploads = job_label_counts(uploaded.join(jobs.where("source = 'own'"), "jobid", "left_semi"))
+    found = jobs.select("jobid", "source").join(of_datasets.unionByName(of_uploads), "jobid", "left")
+    share = F.col("rows") / F.sum("rows").over(Window.partitionBy("jobid"))
+    return found.select("jobid", "source", "label", F.coalesce("rows", F.lit(0).cast("bigint")).alias("rows"), share.alias("share"))
+
+
 def reliability_soak_run(
     spark: SparkSession, base_dir: str, dataset: str = "filmreviews", passes: int = 3, retries: int = 3
 ) -> DataFrame:
@@ -191,12 +271,13 @@ def reliability_soak_run(
 
     Each pass writes its job to the result table and merges it into one CSV
     (no history append); its merged rows are then compared with pass 1 by
-    row_id: rows lost, duplicated and relabelled.  A failed pass is retried;
-    its writes are partition overwrites, so a retry leaves no partial result.
+    row_id: rows lost, duplicated and relabelled.  A pass that fails, or stores
+    another number of rows than the split has, is retried; its writes are partition overwrites, so a retry leaves no partial result.
     """
     root = new_work_dir(spark, "soak")
     table = ResultTable(spark, f"{root}/results", DATASET_COLUMNS).create()
     export = f"{root}/exports"
+    expected = scan_splits(read_table(spark, base_dir, "review_corpus"), dataset, ["test"]).count()
     jobs = []
     for n in range(1, passes + 1):
         job = new_job_id()
@@ -204,6 +285,8 @@ def reliability_soak_run(
             try:
                 table.overwrite_job(_soak_rows(spark, base_dir, dataset, job), job)
                 stored = table.read().where(F.col("jobid") == F.lit(job))
+                if stored.count() != expected:
+                    raise RuntimeError(f"pass {n} stored {stored.count()} of {expected} rows")
                 write_csv_per_job(
                     stored, export, "jobid", "row_id", ["row_id", "text", "label", "jobid"], replace_jobs=True
                 )
@@ -242,9 +325,6 @@ def reliability_soak_run(
 
 def _soak_rows(spark: SparkSession, base_dir: str, dataset: str, job: str) -> DataFrame:
     """One soak pass: the dataset's test split labelled with model 1."""
-    from clasp.operators.model import classify, load_model
-    from clasp.sources.datasets import scan_splits
-
     rows = scan_splits(read_table(spark, base_dir, "review_corpus"), dataset, ["test"])
     return classify(rows, load_model(spark, base_dir, 1)).select("row_id", "split", "text", "label")
 

@@ -61,15 +61,15 @@ class JobSinks:
         return cls(results, f"{root}/exports", history, rejects, summaries)
 
 
-def latest_submission(subs: DataFrame, source: str) -> DataFrame:
-    """Per job id, the latest submission of ``source`` (by submitted_at, then submission_id).
+def latest_submission(subs: DataFrame, source: str | None = None) -> DataFrame:
+    """Per job id, the latest submission, or that of ``source`` (by submitted_at, then submission_id).
 
     A max over a struct led by the ordering keys, so resubmissions of one job
     are combined map-side instead of being sorted together in one task.
     """
     rest = [c for c in subs.columns if c not in ("job_id", "submitted_at", "submission_id")]
     latest = F.max(F.struct("submitted_at", "submission_id", *rest)).alias("_s")
-    picked = subs.where(F.col("source") == F.lit(source)).groupBy("job_id").agg(latest)
+    picked = (subs if source is None else subs.where(F.col("source") == F.lit(source))).groupBy("job_id").agg(latest)
     return picked.select("job_id", *[F.col(f"_s.{c}").alias(c) for c in subs.columns if c != "job_id"]).select(
         *subs.columns
     )

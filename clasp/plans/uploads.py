@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clasp.operators import uploads as U
+from clasp.operators.parallel import spread
 from clasp.plans.pipelines import upload_inputs, upload_records
 from clasp.sources.csvfiles import parse_part_files, parse_upload_files
 from clasp.sources.tables import read_table
 
 
 def _parsed(spark, base_dir, keep=None) -> DataFrame:
-    return parse_upload_files(read_table(spark, base_dir, "upload_files"), keep)
+    return parse_upload_files(spread(read_table(spark, base_dir, "upload_files")), keep)
 
 
 def parse_upload_csv(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ def upload_rejects_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scan_result_parts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every record of every part file, retry leftovers included."""
-    parts = parse_part_files(read_table(spark, base_dir, "result_parts"))
+    parts = parse_part_files(spread(read_table(spark, base_dir, "result_parts")))
     return parts.select("part_file_id", "line_no", "text", "label", F.col("jobid_field").alias("jobid"))
 
 

@@ -44,6 +44,12 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/clasp/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a work folder that this run has made."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def written_table(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to a fresh work folder and return it read back.
 

@@ -30,6 +30,9 @@ SCHEMAS = {
         "model_id BIGINT, name STRING, labels ARRAY<STRING>, max_tokens INT, "
         "released_at TIMESTAMP_NTZ, notes STRING"
     ),
+    "model_artifacts": (
+        "artifact_id BIGINT, name STRING, graph BINARY, tokenizer STRING, labels ARRAY<STRING>, max_length INT"
+    ),
     "token_weights": (
         "weight_id BIGINT, model_id BIGINT, token STRING, class_index INT, weight DOUBLE"
     ),

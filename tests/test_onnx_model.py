@@ -43,7 +43,7 @@ def test_onnx_logits_do_not_depend_on_batch_size(spark, small_dir, exported):
     corpus = read_table(spark, small_dir, "review_corpus").select("row_id", "text")
     ref = {r["row_id"]: r["logits"] for r in score_logits(corpus, model).collect()}
     for size in (1, 64):
-        other = OnnxClassifier(spec.model_path, spec.tokenizer_path, spec.labels, spec.max_length, batch_size=size)
+        other = OnnxClassifier(spec.graph, spec.tokenizer, spec.labels, spec.max_length, batch_size=size)
         got = {r["row_id"]: r["logits"] for r in onnx_logits(corpus, other).collect()}
         assert got == ref
 
@@ -54,3 +54,28 @@ def test_token_counts_flag_truncation(spark, exported):
     df = spark.createDataFrame([(1, " ".join(["w"] * (n - 1))), (2, " ".join(["w"] * n)), (3, " ".join(["w"] * (n + 1))), (4, None)], "i INT, text STRING")
     got = {r["i"]: (r["n_tokens"], r["truncated"], r["kept_tokens"]) for r in token_counts(df, spec).collect()}
     assert got == {1: (n - 1, False, n - 1), 2: (n, False, n), 3: (n + 1, True, n), 4: (None, None, None)}
+
+
+def test_supplied_classifier_labels_as_when_run_on_one_text_at_a_time(spark, small_dir):
+    import numpy as np
+    import onnxruntime
+    from tokenizers import Tokenizer
+
+    from clasp.plans.classification import classify_with_reference_model
+
+    found = read_table(spark, small_dir, "model_artifacts").first()
+    session = onnxruntime.InferenceSession(bytes(found["graph"]), providers=["CPUExecutionProvider"])
+    tokenizer = Tokenizer.from_str(found["tokenizer"])
+    tokenizer.enable_truncation(found["max_length"])
+    labels = {r["row_id"]: r["label"] for r in classify_with_reference_model(spark, small_dir).collect()}
+    corpus = read_table(spark, small_dir, "review_corpus").select("row_id", "text").collect()
+    assert len(labels) == len(corpus)
+    for row in corpus:
+        if row["text"] is None:
+            assert labels[row["row_id"]] is None
+            continue
+        ids = np.array([tokenizer.encode(row["text"]).ids], dtype=np.int64)
+        (logits,) = session.run(None, {"input_ids": ids, "attention_mask": np.ones_like(ids), "token_type_ids": np.zeros_like(ids)})
+        low, high = sorted(logits[0])[-2:]
+        if high - low > 1e-4:  # closer ones may turn on rounding
+            assert labels[row["row_id"]] == found["labels"][int(np.argmax(logits[0]))]
