@@ -9,7 +9,8 @@ Candidates come first, so that a search sees only documents that may match.  Eve
 read in the order of its shingles' hashes; short runs of shingles that follow each other there
 are its signatures.  Sets with a Jaccard index of 0.85 share more than half of their
 runs, and texts that merely share a passage next to none.  Where a signature recurs, its
-documents are compared with one of them by a 128-bit sketch.
+documents are compared with one of them by a 128-bit sketch; those unlike it meet again under
+another one, until none are left.
 """
 
 from __future__ import annotations
@@ -30,10 +31,14 @@ from clasp.session import written_table
 #: Signatures by set size: (least size, size limit, shingles in a run, runs taken from the start).
 #: At a Jaccard index of 0.85 a run of r stays whole with a chance of 0.85 ** r, so that all of a set's
 #: runs miss with a chance of 1e-9 (5e-8 at 0.8, the least index allowed), falling steeply above.  Sets under 40 take every shingle and
-#: miss nothing.  Ranges overlap by more than linked sets differ in size.
+#: share a signature always.  Ranges overlap by more than linked sets differ in size.
 RUNS = ((1, 40, 1, 40), (30, 100, 2, 30), (80, 1 << 62, 4, 75))
 #: Sketches of linked sets differ in about 17 of 128 bits (standard deviation 4), of unlike ones in 64.
 SKETCH_BITS_APART = 42
+#: Documents this close to a signature's head need no other head: what is like them is like the head too.
+SETTLED_BITS_APART = 21
+#: Heads a signature has before what is left is dealt anew, by this signature and each other one of the document.
+HEADS = 200
 #: Shingles of the documents in one chunk of a family.
 CHUNK_SHINGLES = 1 << 20
 
@@ -114,20 +119,62 @@ def _describe(width: int):
     return describe
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by signature in; links of each signature's documents with its first one."""
-    last, head = None, None
-    for batch in batches:
-        run, node = batch.column("run").to_numpy(), batch.column("node").to_numpy()
-        begins = np.flatnonzero(np.concatenate([[run[0] != last], run[1:] != run[:-1]]))
-        begins = begins if len(begins) and begins[0] == 0 else np.concatenate([[0], begins]).astype(int)
-        heads = node[begins].copy()
-        if run[0] == last:
-            heads[0] = head
-        heads = np.repeat(heads, np.diff(np.append(begins, len(run))))
-        pairs = np.unique(np.stack([heads, node], 1)[heads != node], axis=0)
-        last, head = run[-1], heads[-1]
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["src", "dst"])
+def _meet_heads(rows: np.ndarray, heads: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """Links among rows of signature, node and sketch, sorted by signature, and the rows that ``heads`` heads leave."""
+    links, turn = [np.empty((0, 2), np.int64)], 0
+    while len(rows) and turn != heads:
+        begins = np.flatnonzero(np.append(True, rows[1:, 0] != rows[:-1, 0]))
+        head = np.repeat(begins, np.diff(np.append(begins, len(rows))))
+        apart = np.bitwise_count((rows[:, 2:] ^ rows[head, 2:]).view(np.uint64)).sum(1, dtype=np.int64)
+        near = (apart <= SKETCH_BITS_APART) & (rows[:, 1] != rows[head, 1])
+        links.append(np.stack([rows[head[near], 1], rows[near, 1]], 1))
+        rows, turn = rows[apart > SETTLED_BITS_APART], turn + 1
+    return np.unique(np.concatenate(links), axis=0), rows
+
+
+def _meet(heads: int | None):
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows sorted by signature in; links of like documents, and rows left over with their signature as ``run``."""
+        def settle(rows: np.ndarray) -> pa.RecordBatch:
+            links, left = _meet_heads(rows, heads)
+            none = lambda n: pa.nulls(n, pa.int64())
+            return pa.RecordBatch.from_arrays([
+                pa.concat_arrays([pa.array(links[:, 0]), pa.array(left[:, 1])]),
+                pa.concat_arrays([pa.array(links[:, 1]), none(len(left))]),
+                pa.concat_arrays([none(len(links)), pa.array(left[:, 0])])], names=["src", "dst", "run"])
+
+        held = []  # rows of the last signature, which may go on in the next batch
+        for batch in batches:
+            rows = np.stack([c.to_numpy() for c in batch.columns], 1)
+            if not len(rows):
+                continue
+            if not held or rows[-1, 0] != held[0][0, 0]:
+                cut = np.flatnonzero(rows[:, 0] != rows[-1, 0])
+                cut = cut[-1] + 1 if len(cut) else 0
+                if held or cut:
+                    yield settle(np.concatenate([*held, rows[:cut]]))
+                held, rows = [], rows[cut:]
+            held.append(rows)
+        if held:
+            yield settle(np.concatenate(held))
+
+    return meet
+
+
+def _like_texts(described: DataFrame, sets: DataFrame) -> DataFrame:
+    """``src``, ``dst`` of nodes that share a signature and have like sketches, enough to connect all such."""
+    half = lambda at: F.conv(F.hex(F.substring("sketch", at, 8)), 16, -10).cast("bigint")
+    nodes = described.join(sets.select(F.col("node").alias("row")), "row").select(
+        F.col("row").alias("node"), half(1).alias("a"), half(9).alias("b"), "runs")
+    meet = lambda rows, heads: rows.repartition("run").sortWithinPartitions("run").select(
+        "run", "node", "a", "b").mapInArrow(_meet(heads), "src bigint, dst bigint, run bigint")
+    met = written_table(meet(nodes.withColumn("run", F.explode("runs")), HEADS), "signature-links")
+    # Like texts share several signatures, so they share a pair of them.
+    left = met.where("run is not null").select(F.col("src").alias("node"), F.col("run").alias("first"))
+    again = left.join(nodes, "node").withColumn("other", F.explode("runs")).where("other <> first").withColumn(
+        "run", F.xxhash64(F.least("first", "other"), F.greatest("first", "other")))
+    again = again.select("run", "node", "a", "b").distinct()
+    return met.where("run is null").select("src", "dst").union(meet(again, None).select("src", "dst")).distinct()
 
 
 class OccurrenceSearch:
@@ -229,14 +276,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, percent: i
         described.where("n_shingles > 0").groupBy("set_hash").agg(
             F.min(F.struct("row", "text_hash", "n_shingles", "sketch")).alias("s"))
         .select("set_hash", "s.*").withColumnRenamed("row", "node"), "distinct-sets")
-    runs = described.join(sets.select(F.col("node").alias("row")), "row").select(
-        F.col("row").alias("node"), F.explode("runs").alias("run"))
-    near = runs.repartition("run").sortWithinPartitions("run").select("run", "node").mapInArrow(
-        _meet, "src bigint, dst bigint").distinct()
-    a, b = (sets.select(F.col("node").alias(n), F.col("sketch").alias(f"{n}_sketch")) for n in ("src", "dst"))
-    candidates = near.join(a, "src").join(b, "dst").where(
-        _bits_apart("src_sketch", "dst_sketch") <= SKETCH_BITS_APART)
-    families = written_table(connected_components(candidates.select("src", "dst")), "text-families")
+    families = written_table(connected_components(_like_texts(described, sets)), "text-families")
     members = sets.join(families, "node").select("text_hash", "node", "component", F.col("n_shingles").alias("weight"))
     blocks = comparison_blocks(written_table(_members_sets(source, members, width), "family-sets"), CHUNK_SHINGLES)
     links = blocks.groupBy(*BLOCK_KEYS).applyInPandas(_search_block(percent), "src bigint, dst bigint")
@@ -276,8 +316,3 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
     keyed = docs.withColumn("_llm_hash", F.unhex(F.md5(F.col(text_col).cast("string"))))
     same = keyed[id_col].eqNullSafe(kept["_llm_kept_id"]) & keyed["_llm_hash"].eqNullSafe(kept["_llm_kept_hash"])
     return keyed.join(kept, same, "left_semi").dropDuplicates([id_col, "_llm_hash"]).drop("_llm_hash")
-
-
-def _bits_apart(a: str, b: str):
-    half = lambda c, at: F.conv(F.hex(F.substring(c, at, 8)), 16, -10).cast("bigint")
-    return F.bit_count(half(a, 1).bitwiseXOR(half(b, 1))) + F.bit_count(half(a, 9).bitwiseXOR(half(b, 9)))
