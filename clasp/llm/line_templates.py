@@ -17,11 +17,13 @@ from clasp.session import written_table
 #: Tokens with a digit, an address sign or a web address vary from copy to copy.
 VARIABLE_FIELD = r"[^\s0-9@:]*+(?:[0-9@]|:)\S*"
 WILDCARD = "<*>"
+#: One or two such fields and nothing else: a number alone is no copy of another number.
+ONLY_FIELDS = r"^\s*+[^\s0-9@:]*+[0-9@:]\S*+(?:\s++[^\s0-9@:]*+[0-9@:]\S*+)?\s*+$"
 
 
 def _masked(line: Column) -> Column:
     # Most lines have no such field, and looking is far cheaper than replacing.
-    varies = line.rlike("[0-9@]") | F.contains(line, F.lit("://"))
+    varies = (line.rlike("[0-9@]") | F.contains(line, F.lit("://"))) & ~line.rlike(ONLY_FIELDS)
     return F.trim(F.when(varies, F.regexp_replace(line, VARIABLE_FIELD, WILDCARD)).otherwise(line))
 
 
@@ -34,14 +36,14 @@ def _leaf(masked: Column, depth: int) -> Column:
 
 
 def _lines(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
-    """Each document's masked lines of ``least_tokens`` or more."""
+    """Each document's masked lines; those under ``least_tokens`` are in no leaf."""
     masked = F.transform(F.split("_llm_text", "\n"), _masked)
     line = F.col("_llm_line")
     return (
         docs.select("_llm_id", "_llm_hash", F.explode(masked).alias("_llm_line"))
-        .where(_tokens(line) >= least_tokens)
         .where(line != "")
-        .withColumns({"_llm_form": F.xxhash64(line), "_llm_leaf": _leaf(line, depth)})
+        .withColumns({"_llm_form": F.xxhash64(line),
+                      "_llm_leaf": F.when(_tokens(line) >= least_tokens, _leaf(line, depth))})
     )
 
 
@@ -49,7 +51,7 @@ def _generalised(docs: DataFrame, lines: DataFrame, depth: int, least_tokens: in
                  similarity: float) -> DataFrame:
     """``_llm_form``, ``_llm_leaf`` of masked lines that belong to their leaf's template."""
     busy = written_table(
-        lines.groupBy("_llm_leaf", "_llm_form").count().groupBy("_llm_leaf")
+        lines.where("_llm_leaf is not null").groupBy("_llm_leaf", "_llm_form").count().groupBy("_llm_leaf")
         .agg(F.sum("count").alias("n"), F.count("*").alias("forms"))
         .where((F.col("n") >= documents) & (F.col("forms") > 1)).select("_llm_leaf"), "template-leaves")
     forms = written_table(
@@ -77,7 +79,8 @@ def drop_recurring_lines(
     """Drop lines whose template occurs in ``documents`` documents or more, but for its first.
 
     The text is replaced; ``n_lines`` and ``n_dropped_lines`` are added.  The first document is the
-    one with the smallest id (a null id comes last).  Lines under ``least_tokens`` tokens stay.
+    one with the smallest id (a null id comes last).  Lines under ``least_tokens`` tokens
+    recur by themselves only, not as one of a template.
     Rows that repeat both id and text count as one document and get the same result.  A null text
     stays null, with 0 lines; texts that lose no line come back byte for byte.
     """

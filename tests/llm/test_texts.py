@@ -137,6 +137,13 @@ def test_recurring_lines_stay_in_their_first_document(spark):
     assert out[None].text is None and out[None].n_lines == 0
 
 
+def test_short_lines_recur_by_themselves(spark):
+    # Made up for the test.
+    rows = [(i, f"Read more\n{1900 + i}\nAdvertisement") for i in range(12)]
+    out = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.text for r in out} == {i: text if i == 0 else str(1900 + i) for i, text in rows}
+
+
 def test_encoding_equals_tiktoken_and_decodes_back(docs):
     import tiktoken
 
