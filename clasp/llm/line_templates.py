@@ -1,9 +1,10 @@
 """Line deduplication with a fixed-depth log-template tree, in DataFrame operations only.
 
 A line's variable fields (numbers, dates, addresses) are masked.  Lines then fall into the
-leaves of a tree: token count first, then the leading tokens.  In a leaf, the tokens that
-most lines share at a place make the leaf's template, and lines that agree with it at
-enough places belong to it.  A template found in many documents recurs: its lines are
+leaves of a tree: token count first, then the leading tokens.  A leaf can hold several
+templates: each token that recurs at a place gathers the lines that have it there.  The
+tokens that most lines of such a group share at a place make its template, and lines that
+agree with it at enough places belong to it.  A template found in many documents recurs: its lines are
 dropped from all documents but the first that holds it.
 """
 
@@ -49,26 +50,43 @@ def _lines(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
 
 def _generalised(docs: DataFrame, lines: DataFrame, depth: int, least_tokens: int, documents: int,
                  similarity: float) -> DataFrame:
-    """``_llm_form``, ``_llm_leaf`` of masked lines that belong to their leaf's template."""
+    """``_llm_form``, ``_llm_template`` of masked lines and each template of their leaf that they belong to."""
     busy = written_table(
         lines.where("_llm_leaf is not null").groupBy("_llm_leaf", "_llm_form").count().groupBy("_llm_leaf")
         .agg(F.sum("count").alias("n"), F.count("*").alias("forms"))
-        .where((F.col("n") >= documents) & (F.col("forms") > 1)).select("_llm_leaf"), "template-leaves")
+        .where((F.col("n") >= documents) & (F.col("forms") > 1))
+        .select("_llm_leaf", F.col("forms").alias("leaf_forms")), "template-leaves")
     forms = written_table(
         _lines(docs, depth, least_tokens).join(busy, "_llm_leaf")
-        .groupBy("_llm_leaf", "_llm_form").agg(F.min("_llm_line").alias("_llm_line")), "template-forms")
-    tokens = forms.select("_llm_leaf", "_llm_form", F.posexplode(F.split("_llm_line", " ")).alias("place", "token"))
-    # The commonest token of each place; one that fewer than half of the leaf's forms hold is a variable.
-    shared = tokens.groupBy("_llm_leaf", "place", "token").agg(F.count("*").alias("n"))
-    common = shared.groupBy("_llm_leaf", "place").agg(
+        .groupBy("_llm_leaf", "leaf_forms", "_llm_form").agg(F.min("_llm_line").alias("_llm_line"), F.count("*").alias("lines")),
+        "template-forms")
+    tokens = forms.select("_llm_leaf", "leaf_forms", "_llm_form", "lines", F.posexplode(F.split("_llm_line", " ")).alias("place", "token"))
+    # Tokens that the same forms hold gather one group, told by the sum of its forms' hashes.  The leading
+    # tokens gather the whole leaf, whose template has every token that most of its forms hold.
+    held = F.sum(F.xxhash64("_llm_form").cast("decimal(38,0)"))
+    gathered = (
+        tokens.groupBy("_llm_leaf", "leaf_forms", "place", "token")
+        .agg(F.sum("lines").alias("n"), F.count("*").alias("forms"), held.alias("held"))
+        .where((F.col("n") >= documents) & (F.col("forms") > 1))
+        .where((F.col("forms") == F.col("leaf_forms")) | (2 * F.col("forms") <= F.col("leaf_forms")))
+        .select("_llm_leaf", "place", "token", F.xxhash64("_llm_leaf", "held").alias("_llm_template"))
+    )
+    groups = written_table(
+        tokens.join(gathered, ["_llm_leaf", "place", "token"]).select("_llm_form", "_llm_template").distinct(),
+        "template-groups")
+    tokens = groups.join(forms, "_llm_form").select(
+        "_llm_template", "_llm_form", F.posexplode(F.split("_llm_line", " ")).alias("place", "token"))
+    # The commonest token of each place; one that fewer than half of the group's forms hold is a variable.
+    shared = tokens.groupBy("_llm_template", "place", "token").agg(F.count("*").alias("n"))
+    common = shared.groupBy("_llm_template", "place").agg(
         F.max(F.struct("n", "token")).alias("top"), F.sum("n").alias("forms")).select(
-        "_llm_leaf", "place", F.when(2 * F.col("top.n") > F.col("forms"), F.col("top.token")).alias("constant"))
+        "_llm_template", "place", F.when(2 * F.col("top.n") > F.col("forms"), F.col("top.token")).alias("constant"))
     return (
-        tokens.join(common, ["_llm_leaf", "place"])
-        .groupBy("_llm_leaf", "_llm_form")
+        tokens.join(common, ["_llm_template", "place"])
+        .groupBy("_llm_template", "_llm_form")
         .agg(F.avg(F.coalesce(F.col("token") == F.col("constant"), F.lit(False)).cast("int")).alias("agrees"))
         .where(F.col("agrees") >= similarity)
-        .select("_llm_form", "_llm_leaf")
+        .select("_llm_form", "_llm_template")
     )
 
 
@@ -88,10 +106,9 @@ def drop_recurring_lines(
     keyed = docs.withColumns({"_llm_hash": F.xxhash64(text), "_llm_id": F.col(id_col)})
     source = keyed.select("_llm_id", "_llm_hash", text.alias("_llm_text")).where(text.isNotNull())
     lines = written_table(_lines(source, depth, least_tokens).drop("_llm_line").distinct(), "template-lines")
-    general = _generalised(source, lines, depth, least_tokens, documents, similarity).select(
-        "_llm_form", F.col("_llm_leaf").alias("_llm_template"))
+    general = _generalised(source, lines, depth, least_tokens, documents, similarity)
     first = F.min(F.struct(F.col("_llm_id").isNull().alias("last"), "_llm_id", "_llm_hash")).alias("first")
-    # A line recurs by itself, or as one of its leaf's template.
+    # A line recurs by itself, or as one of a template.
     exact = lines.groupBy("_llm_form").agg(F.count("*").alias("n"), first).where(F.col("n") >= documents)
     member = written_table(lines.join(general, "_llm_form"), "template-members")
     recurring = (

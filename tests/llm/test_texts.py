@@ -144,6 +144,14 @@ def test_short_lines_recur_by_themselves(spark):
     assert {r.doc_id: r.text for r in out} == {i: text if i == 0 else str(1900 + i) for i, text in rows}
 
 
+def test_templates_with_the_same_leading_words_are_told_apart(spark):
+    # Made up for the test.
+    names = [a + b for a in "bcdfg" for b in "aeiou"]
+    rows = [(i, f"Body{name}\nThis post was {'shared from' if i % 2 else 'written by'} {name}") for i, name in enumerate(names)]
+    out = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.text for r in out} == {i: text if i < 2 else text.split("\n")[0] for i, text in rows}
+
+
 def test_encoding_equals_tiktoken_and_decodes_back(docs):
     import tiktoken
 
