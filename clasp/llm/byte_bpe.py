@@ -13,7 +13,6 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -23,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from clasp.llm.workers import once_per_worker
+
 #: How texts are split before merging: contractions, words, numbers, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Splits whose ids a worker keeps; beyond it the table starts anew.
@@ -86,7 +87,7 @@ class ByteBpe:
         return b"".join(self.tokens[ids])
 
 
-@lru_cache(maxsize=2)
+@once_per_worker
 def load_bpe(path: str) -> ByteBpe:
     """The encoder of a rank file, built once per worker process."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clasp.llm import byte_bpe, licenses, line_templates, packing, quality_model, quality_rules, repeated_text, sharding, shingle_join
+from clasp.llm import (
+    byte_bpe, hard_negatives, licenses, line_templates, merkle, packing, personal_data, quality_model, quality_rules,
+    repeated_text, sharding, shingle_join)
 from clasp.llm.near_vectors import near_vectors as near_duplicate_vectors
 from clasp.sources.tables import read_table
 
@@ -101,3 +103,41 @@ def scan_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """The license notices that each document holds."""
     return licenses.scan_licenses(_texts(spark, base_dir)).select(
         "doc_id", F.array_sort(F.array_distinct("notices.license")).alias("licenses"), "notices")
+
+
+def prove_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's leaf and proof, and what the proof makes of rows that were altered afterwards.
+
+    Rows whose id has a CRC-32 divisible by 7 stand for altered ones: a character is added to their count.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(False)) & F.col("n_chars").isNotNull()
+    leaf, later = merkle.leaf_digest(columns), merkle.leaf_digest([*columns[:3], F.col("n_chars") + 1, "text"])
+    leaves = read_table(spark, base_dir, "documents").select(
+        "doc_id", "lang", leaf.alias("leaf"), F.when(altered, later).alias("altered_leaf"))
+    manifest = merkle.store_manifest(leaves, group_col="lang", order_col="doc_id")
+    siblings = F.array_join(F.transform("proof", lambda s: F.concat(s["left"], s["right"])), "")
+    return merkle.extract_proofs(manifest).select(
+        "doc_id", "leaf", "subroot", F.lit(manifest.root).alias("root"), F.sha2(siblings, 256).alias("proof_sha256"),
+        merkle.fold_proof(F.coalesce("altered_leaf", "leaf")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def find_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much personal data each document holds, and where."""
+    common = ("email", "ip", "card", "phone")
+    found = personal_data.find_personal_data(_texts(spark, base_dir))
+    listed = lambda spans: F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("personal_data", lambda s: s["kind"] == kind)).cast("bigint")
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in common],
+        F.sha2(listed(F.filter("personal_data", lambda s: s["kind"].isin(*common))), 256).alias("base_sha256"),
+        listed("personal_data").alias("spans"))
+
+
+def mine_hard_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, after every seventh took the next label."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, base_dir, "embeddings").withColumn("label", label)
+    return hard_negatives.mine_hard_negatives(vectors, anchor=F.col("vec_id") % 100 == 0)

@@ -10,7 +10,6 @@ notice quoted word for word is always found.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clasp.llm.license_notices import NOTICES, TELLING
+from clasp.llm.workers import once_per_worker
 
 BANDS, ROWS = 16, 2
 #: Marks around words, and those that begin the lines of comments.
@@ -114,7 +114,7 @@ class NoticeIndex:
         return sorted(kept, key=lambda m: m["word"])
 
 
-@lru_cache(maxsize=4)
+@once_per_worker
 def _index(notices: tuple, least: float) -> NoticeIndex:
     return NoticeIndex(notices, least)
 

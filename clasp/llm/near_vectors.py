@@ -10,7 +10,6 @@ close partners than a window holds still finds all of them.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clasp.llm.families import BLOCK_KEYS, comparison_blocks, connected_components, local_components
+from clasp.llm.workers import once_per_worker
 from clasp.session import written_table
 
 #: A pair at the threshold meets in a pass with a chance that falls slowly as the table grows:
@@ -28,7 +28,7 @@ PASSES, WINDOW = 12, 40
 CHUNK = 1024
 
 
-@lru_cache(maxsize=8)
+@once_per_worker
 def _planes(passes: int, dimension: int) -> np.ndarray:
     return np.random.default_rng(dimension).standard_normal((dimension, passes * 63)).astype(np.float32)
 

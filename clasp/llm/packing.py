@@ -14,7 +14,6 @@ from __future__ import annotations
 import os
 from bisect import bisect_left
 from collections.abc import Iterator
-from functools import lru_cache
 from operator import neg
 
 import numpy as np
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clasp.llm.byte_bpe import SPLIT_PATTERN, byte_characters
+from clasp.llm.workers import once_per_worker
 from clasp.operators.ordinals import dense_ordinal
 from clasp.session import written_table
 
@@ -163,7 +163,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, length_col: str = "length") ->
     )
 
 
-@lru_cache(maxsize=2)
+@once_per_worker
 def load_encoder(path: str):
     """The encoder of a byte-level ``tokenizer.json`` whose ids are its merge ranks.
 
