@@ -13,8 +13,6 @@ import uuid
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Format of time-based job ids: 14 digits, local time as stored.
-JOB_TIME_FORMAT = "yyyyMMddHHmmss"
 
 
 def _col(c: Column | str) -> Column:
@@ -32,8 +30,12 @@ def job_id_from_path(path: Column | str) -> Column:
 
 
 def job_id_from_time(ts: Column | str) -> Column:
-    """Format a timestamp as the 14-digit job id (no zone shift, fraction dropped)."""
-    return F.date_format(_col(ts), JOB_TIME_FORMAT)
+    """Format a timestamp as the 14-digit job id (no zone shift, fraction dropped).
+
+    The digits come from the time as it reads: ``date_format`` would first place it in the session's
+    time zone, where an hour is missing each spring.
+    """
+    return F.regexp_replace(F.substring(_col(ts).cast("string"), 1, 19), "[^0-9]", "")
 
 
 def result_folder_job(path: Column | str) -> Column:

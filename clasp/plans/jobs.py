@@ -29,11 +29,12 @@ from clasp.plans.pipelines import (
     upload_job_rows,
 )
 from clasp.session import discard, new_work_dir, written_table
-from clasp.sinks.csv_export import read_csv_files, write_csv_per_job
+from clasp.sinks.csv_export import read_csv_files, write_csv_per_job, write_single_csv
 from clasp.sinks.history_store import HistoryStore
 from clasp.sinks.jdbc import check_identifier
 from clasp.sinks.results import ResultTable
 from clasp.sources.datasets import scan_splits, split_from_file
+from clasp.sources.large_csv import file_segments, parse_segments
 from clasp.sources.tables import SCHEMAS, read_table
 
 MERGED_SCHEMA = "jobid STRING, part_no INT, line_no BIGINT, text STRING, label STRING"
@@ -354,3 +355,30 @@ def manage_history_table(spark: SparkSession, base_dir: str, name: str | None =
     spark.sql(f"DROP TABLE {table}")
     steps.append(("drop", table, listed(), None))
     return spark.createDataFrame(steps, "step STRING, table STRING, listed BOOLEAN, rows BIGINT")
+
+
+def restore_history_from_export(spark: SparkSession, base_dir: str, name: str | None = None) -> DataFrame:
+    """Export the history as one CSV file, drop the history table, and rebuild it from the file alone.
+
+    Many tasks read the file.  A row's new id is its place in the file, from 1, so the order of the old
+    ids stays.  Returns the rebuilt table.
+    """
+    table = check_identifier(name or f"prediction_history_{uuid.uuid4().hex[:8]}")
+    columns = "id BIGINT, text STRING, label STRING, jobid STRING"
+
+    def create() -> None:
+        location = new_work_dir(spark, "restored-history").replace("'", "\\'")
+        # Not partitioned by job: folder names cannot tell an empty job id from a missing one.
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{location}'")
+
+    create()
+    read_table(spark, base_dir, "prediction_history").select("id", "text", "label", "jobid").write.insertInto(table)
+    export = new_work_dir(spark, "history-export")
+    write_single_csv(spark.table(table), export, "id", ["text", "label", "jobid"])
+    spark.sql(f"DROP TABLE {table}")
+
+    create()
+    records = parse_segments(file_segments(spark, export), empty_is_null=True).where("record_no > 0")
+    fields = [F.col("fields")[k].alias(c) for k, c in enumerate(("text", "label", "jobid"))]
+    records.select(F.col("record_no").alias("id"), *fields).write.insertInto(table)
+    return spark.table(table)

@@ -8,7 +8,6 @@ Blanks at either end of a field, and line ends inside quotes, are kept.
 from __future__ import annotations
 
 import uuid
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,8 +41,9 @@ def write_csv_per_job(
     With ``replace_jobs`` their earlier exports are replaced and other jobs' exports stay;
     otherwise ``out_dir`` must not exist yet.
 
-    Rows are cut into ranges of job and order, so a large job is sorted and written by many
-    tasks.  Its pieces are then joined, byte by byte.
+    One file has one writer: a task sorts a job's rows, on disk where they exceed its memory, and streams
+    them out, while other tasks write other jobs.  Spark puts the files in place once all are whole, so a
+    stopped run leaves earlier exports as they were.
     """
     job = F.coalesce(F.col(job_col).cast("string"), F.lit(_NO_JOB)).alias("job")
     order = F.col(order_col).alias("_order")
@@ -54,7 +54,7 @@ def write_csv_per_job(
         "job", F.lit(0).alias("_row"), F.lit(None).cast(df.schema[order_col].dataType).alias("_order"), *names)
     (
         heads.unionByName(rows)
-        .repartitionByRange("job", "_row", "_order")
+        .repartition("job")
         .sortWithinPartitions("job", "_row", "_order")
         .select("job", *fields)
         .write.mode("overwrite" if replace_jobs else "errorifexists")
@@ -63,41 +63,18 @@ def write_csv_per_job(
         .partitionBy("job")
         .csv(out_dir)
     )
-    _join_pieces(df.sparkSession, out_dir)
 
 
-def _join_pieces(spark: SparkSession, out_dir: str) -> None:
-    """Join the pieces of every job that has several, in order.
-
-    Only jobs that cross a range boundary have several, so there are fewer such jobs than write
-    tasks.  The bytes pass through one buffer; a joined file shows only once it is whole.
-    """
-    files = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter="part-*.csv").load(out_dir)
-    split = F.regexp_extract("path", "^(.*)/([^/]*)$", 1).alias("folder")
-    several = Window.partitionBy("folder")
-    pieces = (
-        files.select("path", split).withColumn("n", F.count("*").over(several)).where("n > 1").orderBy("path").collect()
+def write_single_csv(df: DataFrame, out_dir: str, order_col: str, columns: list[str]) -> None:
+    """Write all rows, ordered by ``order_col``, as the only file in ``out_dir``, which must not exist yet."""
+    head = df.sparkSession.range(1).select(
+        F.lit(0).alias("_row"), F.lit(None).cast(df.schema[order_col].dataType).alias("_order"),
+        *(F.lit(c).alias(c) for c in columns))
+    rows = df.select(F.lit(1).alias("_row"), F.col(order_col).alias("_order"), *(F.col(c).cast("string") for c in columns))
+    (
+        head.unionByName(rows).repartition(1).sortWithinPartitions("_row", "_order").select(*columns)
+        .write.options(**_DIALECT, header="false", nullValue="", emptyValue='""').csv(out_dir)
     )
-    if not pieces:
-        return
-    hadoop = spark._jvm.org.apache.hadoop
-    fs = hadoop.fs.Path(out_dir).getFileSystem(spark._jsc.hadoopConfiguration())
-    for folder, parts in groupby(pieces, key=lambda r: r["folder"]):
-        paths = [hadoop.fs.Path(r["path"]) for r in parts]
-        joined = hadoop.fs.Path(f"{folder}/_joined-{uuid.uuid4().hex}")
-        out = fs.create(joined)
-        try:
-            for path in paths:
-                piece = fs.open(path)
-                try:
-                    hadoop.io.IOUtils.copyBytes(piece, out, 1 << 20, False)
-                finally:
-                    piece.close()
-        finally:
-            out.close()
-        for path in paths:  # the pieces that this write made
-            fs.delete(path, False)
-        fs.rename(joined, paths[0])
 
 
 def read_csv_files(spark: SparkSession, path: str, schema: str) -> DataFrame:

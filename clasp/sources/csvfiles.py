@@ -23,7 +23,6 @@ import csv
 import io
 import re
 import sys
-import sys
 from typing import Iterator
 
 import pandas as pd
@@ -76,6 +75,11 @@ def _records(content: str, data_cr: str, **dialect) -> Iterator[list]:
         yield [f if f is None else f.replace(stand_in, "\r") for f in record]
 
 
+def parse_records(content: str, options: dict) -> Iterator[list]:
+    """The records of RFC 4180 text, which end at LF or CRLF; blank lines are none."""
+    return filter(None, _records(content, r"\r(?!\n)", **options))
+
+
 def upload_records_of(content: str | None) -> list[tuple]:
     """Records of one upload: (record_no, n_fields, header_fields, text_index, fields, text).
 
@@ -87,14 +91,12 @@ def upload_records_of(content: str | None) -> list[tuple]:
         return [(0, 0, 0, None, [], None)]
     if content.startswith("﻿"):
         content = content[1:]
-    reader = _records(content, r"\r(?!\n)")  # records end at LF or CRLF
+    reader = parse_records(content, {})
     header: list[str] | None = None
     text_index = None
     out: list[tuple] = []
     number = 0
     for record in reader:
-        if not record:
-            continue
         if header is None:
             header = record
             text_index = next((i for i, name in enumerate(header) if _is_text_header(name)), None)

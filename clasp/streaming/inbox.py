@@ -212,6 +212,7 @@ def read_job_turnaround(spark: SparkSession, root: str) -> DataFrame:
     """Jobs with a submission and a result file, and the seconds between the first and the last of these."""
     schema = "jobid STRING, submitted_at TIMESTAMP_NTZ, part_files BIGINT, written_at TIMESTAMP_NTZ"
     jobs = _turnaround(spark.read.schema(schema).parquet(f"{root}/jobs"))
-    micros = F.unix_micros(F.col("written_at").cast("timestamp")) - F.unix_micros(F.col("submitted_at").cast("timestamp"))
+    # Both times are local ones without a zone, so they are subtracted as they are, not in the session's zone.
+    seconds = F.expr("CAST(CAST(written_at - submitted_at AS INTERVAL SECOND) AS DECIMAL(18, 6))").cast("double")
     return jobs.where("submitted_at IS NOT NULL AND part_files > 0").select(
-        "jobid", "submitted_at", "part_files", F.col("written_at").alias("last_written_at"), (micros / 1e6).alias("seconds"))
+        "jobid", "submitted_at", "part_files", F.col("written_at").alias("last_written_at"), seconds.alias("seconds"))
