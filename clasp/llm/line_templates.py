@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from clasp.session import written_table
 
 #: Tokens with a digit, an address sign or a web address vary from copy to copy.
-VARIABLE_FIELD = r"[^\s0-9@:]*+(?:[0-9@]|:)\S*"
+VARIABLE_FIELD = r"[^\s0-9@:]*+(?::(?!//)[^\s0-9@:]*+)*+(?:[0-9@]|://)\S*+"
 WILDCARD = "<*>"
 #: One or two such fields and nothing else: a number alone is no copy of another number.
-ONLY_FIELDS = r"^\s*+[^\s0-9@:]*+[0-9@:]\S*+(?:\s++[^\s0-9@:]*+[0-9@:]\S*+)?\s*+$"
+ONLY_FIELDS = rf"^\s*+{VARIABLE_FIELD}(?:\s++{VARIABLE_FIELD})?\s*+$"
 
 
 def _masked(line: Column) -> Column:

@@ -18,11 +18,11 @@ BOILERPLATE_CHARS = 200
 #: Rules for one line, as patterns that a failing line matches.
 LINE_RULES = {
     # Running text has a sentence end somewhere in the line.
-    "punctuation": r"^[^.!?…。！？]*$",
+    "punctuation": r"^[^.!?…。！？।॥؟۔]*$",
     # Menus and breadcrumbs: three or more short items between bars, arrows or dots.
     "navigation": r"(?:[|»›·•>][^|»›·•>]{0,40}){3}",
-    # Symbols glued to word after word: two runs of them close together.
-    "symbols": r"[#*$%&<>|]{2}[^#*$%&<>|]{1,30}[#*$%&<>|]{2}",
+    # Symbols glued to word after word.  Emphasis has them on both sides of a word, so that it passes.
+    "symbols": r"(?:(?:^|\s)[^\s#*$%&<>|]++[#*$%&<>|]{2,}+[.,;]?(?=\s|$)){2}",
     # Shouting: five words in a row without a lower-case letter.
     "capitals": r"(?:^|\s)(?:[^\p{Ll}\s]*\p{Lu}[^\p{Ll}\s]*\s+){4}[^\p{Ll}\s]*\p{Lu}[^\p{Ll}\s]*(?:\s|$)",
     # The same word six times running.
