@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clasp.llm.families import BLOCK_KEYS, comparison_blocks, connected_components
+from clasp.llm.families import BLOCK_KEYS, comparison_blocks, connected_components, local_components
 from clasp.session import written_table
 
 #: Signatures by set size: (least size, size limit, shingles in a run, runs taken from the start).
@@ -39,6 +39,8 @@ SKETCH_BITS_APART = 42
 SETTLED_BITS_APART = 21
 #: Heads a signature has before what is left is dealt anew, by this signature and each other one of the document.
 HEADS = 200
+#: Signatures of each document that meet first.
+FIRST_RUNS = 6
 #: Shingles of the documents in one chunk of a family.
 CHUNK_SHINGLES = 1 << 20
 
@@ -120,16 +122,23 @@ def _describe(width: int):
 
 
 def _meet_heads(rows: np.ndarray, heads: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """Links among rows of signature, node and sketch, sorted by signature, and the rows that ``heads`` heads leave."""
+    """Links among the groups of like rows, and the rows that ``heads`` heads leave.
+
+    Rows hold signature, node, group and sketch, sorted by signature.  Links only have to connect, so each
+    group gets one at most, to the smallest group that it leads to.
+    """
     links, turn = [np.empty((0, 2), np.int64)], 0
     while len(rows) and turn != heads:
         begins = np.flatnonzero(np.append(True, rows[1:, 0] != rows[:-1, 0]))
         head = np.repeat(begins, np.diff(np.append(begins, len(rows))))
-        apart = np.bitwise_count((rows[:, 2:] ^ rows[head, 2:]).view(np.uint64)).sum(1, dtype=np.int64)
-        near = (apart <= SKETCH_BITS_APART) & (rows[:, 1] != rows[head, 1])
-        links.append(np.stack([rows[head[near], 1], rows[near, 1]], 1))
+        apart = np.bitwise_count((rows[:, 3:] ^ rows[head, 3:]).view(np.uint64)).sum(1, dtype=np.int64)
+        near = (apart <= SKETCH_BITS_APART) & (rows[:, 2] != rows[head, 2])
+        links.append(np.stack([rows[head[near], 2], rows[near, 2]], 1))
         rows, turn = rows[apart > SETTLED_BITS_APART], turn + 1
-    return np.unique(np.concatenate(links), axis=0), rows
+    groups, at = np.unique(np.concatenate(links), return_inverse=True)
+    low = local_components(len(groups), *at.reshape(-1, 2).T)
+    hung = np.flatnonzero(low != np.arange(len(groups)))
+    return np.stack([groups[hung], groups[low[hung]]], 1), rows
 
 
 def _meet(heads: int | None):
@@ -162,19 +171,29 @@ def _meet(heads: int | None):
 
 
 def _like_texts(described: DataFrame, sets: DataFrame) -> DataFrame:
-    """``src``, ``dst`` of nodes that share a signature and have like sketches, enough to connect all such."""
+    """``src``, ``dst`` of nodes that share a signature and have like sketches, enough to connect all such.
+
+    Most like texts share one of their first signatures.  What those connect is a group, and the other
+    signatures add only links between groups, so a family of many near copies gives few of them.
+    """
     half = lambda at: F.conv(F.hex(F.substring("sketch", at, 8)), 16, -10).cast("bigint")
-    nodes = described.join(sets.select(F.col("node").alias("row")), "row").select(
-        F.col("row").alias("node"), half(1).alias("a"), half(9).alias("b"), "runs")
+    nodes = written_table(described.join(sets.select(F.col("node").alias("row")), "row").select(
+        F.col("row").alias("node"), F.col("row").alias("group"), half(1).alias("a"), half(9).alias("b"), "runs"), "signatures")
     meet = lambda rows, heads: rows.repartition("run").sortWithinPartitions("run").select(
-        "run", "node", "a", "b").mapInArrow(_meet(heads), "src bigint, dst bigint, run bigint")
-    met = written_table(meet(nodes.withColumn("run", F.explode("runs")), HEADS), "signature-links")
-    # Like texts share several signatures, so they share a pair of them.
-    left = met.where("run is not null").select(F.col("src").alias("node"), F.col("run").alias("first"))
-    again = left.join(nodes, "node").withColumn("other", F.explode("runs")).where("other <> first").withColumn(
-        "run", F.xxhash64(F.least("first", "other"), F.greatest("first", "other")))
-    again = again.select("run", "node", "a", "b").distinct()
-    return met.where("run is null").select("src", "dst").union(meet(again, None).select("src", "dst")).distinct()
+        "run", "node", "group", "a", "b").mapInArrow(_meet(heads), "src bigint, dst bigint, run bigint")
+    first = meet(nodes.withColumn("run", F.explode(F.slice("runs", 1, FIRST_RUNS))), HEADS)
+    begun = written_table(connected_components(first.where("run is null")), "first-groups")
+    regroup = lambda rows: rows.join(begun, "node", "left").withColumn(
+        "group", F.coalesce("component", "group")).drop("component")
+    met = written_table(meet(regroup(nodes).withColumn("run", F.explode("runs")), HEADS), "signature-links")
+    # Two like texts are still apart only if all signatures they share have left both over.  They share
+    # several, so they meet under a pair of those.
+    left = met.where("run is not null").groupBy(F.col("src").alias("node")).agg(F.collect_set("run").alias("runs"))
+    pairs = left.where(F.size("runs") > 1).select("node", "runs", F.explode("runs").alias("one")).select(
+        "node", "one", F.explode(F.filter("runs", lambda run: run > F.col("one"))).alias("other"))
+    again = regroup(pairs.select("node", F.xxhash64("one", "other").alias("run")).join(nodes.drop("runs"), "node"))
+    links = met.where("run is null").select("src", "dst").union(meet(again, None).select("src", "dst"))
+    return links.union(begun.toDF("src", "dst")).distinct()
 
 
 class OccurrenceSearch:
@@ -277,7 +296,9 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str, width: int, percent: i
             F.min(F.struct("row", "text_hash", "n_shingles", "sketch")).alias("s"))
         .select("set_hash", "s.*").withColumnRenamed("row", "node"), "distinct-sets")
     families = written_table(connected_components(_like_texts(described, sets)), "text-families")
-    members = sets.join(families, "node").select("text_hash", "node", "component", F.col("n_shingles").alias("weight"))
+    # Written, so that its size is known before texts are joined to it.
+    members = written_table(sets.join(families, "node").select(
+        "text_hash", "node", "component", F.col("n_shingles").alias("weight")), "family-members")
     blocks = comparison_blocks(written_table(_members_sets(source, members, width), "family-sets"), CHUNK_SHINGLES)
     links = blocks.groupBy(*BLOCK_KEYS).applyInPandas(_search_block(percent), "src bigint, dst bigint")
     groups = connected_components(links)
