@@ -9,6 +9,7 @@ from clasp.functions.tokens import tokens
 from clasp.operators import history as H
 from clasp.operators.model import classify, load_model
 from clasp.operators.ordinals import dense_ordinal
+from clasp.operators.overlap import add_job_summaries, shared_texts
 from clasp.session import new_work_dir, written_table
 from clasp.sinks.history_store import HistoryStore
 from clasp.sources.tables import read_table
@@ -185,3 +186,13 @@ def history_label_drift(spark: SparkSession, base_dir: str, model_id: int = 1) -
         )
         .withColumn("share", F.col("differing") / F.col("rows"))
     )
+
+
+def shared_texts_between_jobs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimate how many texts any two jobs share, to find jobs that classified the same input again.
+
+    One small summary per job is stored first; the estimates read nothing else.
+    """
+    store = new_work_dir(spark, "job-summaries")
+    add_job_summaries(_history(spark, base_dir), store)
+    return shared_texts(spark.read.parquet(store))

@@ -10,7 +10,7 @@ import pytest
 from clasp.plans import sql_statement
 from tests.oracle import assert_same_rows
 
-MODULES = ["classification", "corpus", "corpus_reports", "history", "inbox", "submissions", "jobs", "uploads"]
+MODULES = ["classification", "corpus", "corpus_reports", "history", "inbox", "submissions", "jobs", "uploads", "model_quality"]
 
 
 def _reports():
