@@ -4,7 +4,7 @@ A logistic model over hashed words and word shapes gives each document's own evi
 Grouped sums of that evidence over all documents give every host and every path below it a
 rate of good documents.  Empirical Bayes sets how far a rate is drawn to the level above:
 a path with few documents takes its host's rate, and a sparse host the global one.
-The document's evidence then updates its path's rate.
+The document's evidence then updates the rate of the other documents of its path.
 """
 
 from __future__ import annotations
@@ -150,32 +150,50 @@ def _prior_strength(rates: DataFrame) -> float:
     return float(np.clip(mean * (1 - mean) / between - 1, 1, 10_000)) if between > 0 else 10_000.0
 
 
+def _good(score_col: str) -> Column:
+    return 1 / (1 + F.exp(-F.col(score_col)))
+
+
 def site_rates(scored: DataFrame, levels: list[str], score_col: str = "_llm_evidence") -> DataFrame:
-    """``_llm_prior``: each lowest-level group's rate of good documents, shrunk level by level.
+    """``_llm_levels`` of each lowest-level group: ``n``, ``good`` and ``strength`` from all documents down.
 
-    Groups compare nulls as equal.  Rates never reach 0 or 1.
+    ``strength`` is the number of documents that the rate above counts for.  Groups compare nulls as equal.
     """
-    good = F.sum(1 / (1 + F.exp(-F.col(score_col)))).alias("good")
-    leaves = written_table(scored.groupBy(*levels).agg(F.count("*").alias("n"), good), "site-rates")
+    leaves = written_table(
+        scored.groupBy(*levels).agg(F.count("*").alias("n"), F.sum(_good(score_col)).alias("good")), "site-rates")
     total = leaves.agg(F.sum("n"), F.sum("good")).first()
-    rates, above = leaves, F.lit(((total[1] or 0) + 1) / ((total[0] or 0) + 2))
+    level = lambda n, good, strength: F.struct(
+        n.cast("double").alias("n"), good.cast("double").alias("good"), F.lit(float(strength)).alias("strength"))
+    rates = leaves.withColumn("_llm_levels", F.array(level(F.lit(total[0] or 0), F.lit(total[1] or 0.0), 2)))
     for depth in range(1, len(levels) + 1):
         keys = levels[:depth]
         group = leaves.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-        strength = _prior_strength(group)
         group = group.select(*(F.col(k).alias(f"_llm_of_{k}") for k in keys),
-                             F.col("n").alias("_llm_n"), F.col("good").alias("_llm_good"))
+                             level(F.col("n"), F.col("good"), _prior_strength(group)).alias("_llm_level"))
         rates = rates.join(group, _same(rates, group, keys)).withColumn(
-            "_llm_prior", (above * strength + F.col("_llm_good")) / (strength + F.col("_llm_n"))
-        ).drop(*group.columns)
-        above = F.col("_llm_prior")
-    return rates.select(*(F.col(k).alias(f"_llm_of_{k}") for k in levels), "_llm_prior")
+            "_llm_levels", F.array_append("_llm_levels", F.col("_llm_level"))).drop(*group.columns)
+    return rates.select(*(F.col(k).alias(f"_llm_of_{k}") for k in levels), "_llm_levels")
+
+
+def add_rate_of_others(scored: DataFrame, levels: list[str], score_col: str = "_llm_evidence") -> DataFrame:
+    """Add ``_llm_rate``: how many of the other documents around each are good, shrunk level by level.
+
+    A document's own evidence is added to this rate later, so it must not be part of it.  Rates
+    never reach 0 or 1.
+    """
+    rates = site_rates(scored.select(*levels, score_col), levels, score_col)
+    rate = F.aggregate("_llm_levels", F.lit(0.5), lambda above, level: (
+        above * level["strength"] + F.greatest(level["good"] - _good(score_col), F.lit(0.0))
+    ) / (level["strength"] + level["n"] - 1))
+    return scored.join(rates, _same(scored, rates, levels), "left").select(*scored.columns, rate.alias("_llm_rate"))
 
 
 def judge_quality(docs: DataFrame, model: QualityModel, levels: list[str], text_col: str = "text",
                   least: float = 0.5, keep_text: bool = True) -> DataFrame:
     """Add ``site_rate``, ``good_probability`` and ``kept`` (a probability of ``least`` or more).
 
+    ``site_rate`` is the rate of good documents among the others of the site.
+
     ``levels`` are the site's columns from the host down.  Every row gets a verdict: null sites form
     a group of their own, and a null or empty text has only the model's bias and its site to go by.
     Scored rows are written once, since the rates and the verdicts both read them; without
@@ -183,9 +201,8 @@ def judge_quality(docs: DataFrame, model: QualityModel, levels: list[str], text_
     """
     kept = [c for c in docs.columns if keep_text or c != text_col]
     scored = written_table(docs.select(*kept, evidence(model, text_col).alias("_llm_evidence")), "quality-scores")
-    rates = site_rates(scored.select(*levels, "_llm_evidence"), levels)
-    odds = F.log(F.col("_llm_prior") / (1 - F.col("_llm_prior"))) + F.col("_llm_evidence")
-    probability = 1 / (1 + F.exp(-odds))
-    return scored.join(rates, _same(scored, rates, levels), "left").withColumns({
-        "site_rate": F.col("_llm_prior"), "good_probability": probability, "kept": probability >= least,
+    rate = F.col("_llm_rate")
+    probability = 1 / (1 + F.exp(-(F.log(rate / (1 - rate)) + F.col("_llm_evidence"))))
+    return add_rate_of_others(scored, levels).withColumns({
+        "site_rate": rate, "good_probability": probability, "kept": probability >= least,
     }).select(*kept, "site_rate", "good_probability", "kept")

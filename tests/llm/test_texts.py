@@ -218,12 +218,30 @@ def test_classifier_on_held_out_documents(spark, mid_dir):
 
 def test_sparse_sites_lean_on_the_level_above(spark):
     rows = [("big", "a", 3.0)] * 400 + [("big", "b", -3.0)] + [("poor", "a", -3.0)] * 400 + [(None, None, -3.0)]
-    rates = {(r["_llm_of_host"], r["_llm_of_path"]): r["_llm_prior"] for r in quality_model.site_rates(
+    rates = {(r["host"], r["path"]): r["_llm_rate"] for r in quality_model.add_rate_of_others(
         spark.createDataFrame(rows, "host string, path string, _llm_evidence double"), ["host", "path"]).collect()}
     assert rates["big", "a"] > 0.9 and rates["poor", "a"] < 0.1
     assert 0.2 < rates["big", "b"] < rates["big", "a"] and rates[None, None] > rates["poor", "a"]
 
 
+def test_site_rates_equal_a_count_without_the_document(spark, monkeypatch):
+    monkeypatch.setattr(quality_model, "_prior_strength", lambda rates: 10.0)
+    random = np.random.default_rng(3)
+    rows = [(i, str(random.choice(["a", "b"])), str(random.choice(["x", "y", "z"])), float(random.normal(0, 3))) for i in range(40)]
+    rows += [(40, None, None, 2.0), (41, None, "x", -500.0), (42, "alone", None, 500.0)]
+    table = spark.createDataFrame(rows, "doc_id int, host string, path string, _llm_evidence double")
+    got = {r.doc_id: r["_llm_rate"] for r in quality_model.add_rate_of_others(table, ["host", "path"]).collect()}
+    good = {row[0]: 1 / (1 + np.exp(-row[3])) for row in rows}
+    for doc, host, path, _ in rows:
+        rate, strength = 0.5, 2.0
+        others = [row for row in rows if row[0] != doc]
+        for group in (others, [r for r in others if r[1] == host], [r for r in others if r[1:3] == (host, path)]):
+            rate = (rate * strength + sum(good[r[0]] for r in group)) / (strength + len(group))
+            strength = 10.0
+        assert abs(got[doc] - rate) < 1e-9
+    assert len(got) == len(rows)
+
+
 def test_empty_tables(spark, nothing):
     assert sharding.shard_documents(nothing).count() == 0
     assert repeated_text.remove_repeats(nothing).count() == 0
