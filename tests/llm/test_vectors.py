@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 from clasp.llm.families import connected_components, local_components
 from clasp.llm.near_vectors import near_vectors
@@ -30,3 +31,16 @@ def test_components_of_a_path_a_star_and_a_loop(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 201), (201, 200)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "src bigint, dst bigint")).collect()}
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)} | {200: 200, 201: 200}
+
+
+def test_pairs_among_crowded_vectors_are_found(spark):
+    """Vectors of one topic, where the first passes alone miss many pairs."""
+    random, count, pairs = np.random.default_rng(1), 20_000, 1000
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    vectors = unit(0.55 * unit(random.standard_normal((count, 48))) + 0.84 * np.eye(48)[0])
+    aside = random.standard_normal((pairs, 48))
+    aside = unit(aside - (aside * vectors[:pairs]).sum(1, keepdims=True) * vectors[:pairs])
+    vectors[-pairs:] = 0.955 * vectors[:pairs] + np.sqrt(1 - 0.955**2) * aside
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(count), "embedding": vectors.tolist()}))
+    found = near_vectors(table).where(f"n_links > 0 and vec_id >= {count - pairs}").count()
+    assert found >= 0.99 * pairs
