@@ -30,12 +30,17 @@ def classify_multiclass(
     return classify(corpus, model, output_col=output_col, key="row_id").select("row_id", output_col)
 
 
-def classify_with_reference_model(spark: SparkSession, base_dir: str, artifact_id: int = 1) -> DataFrame:
-    """Label every corpus row with an exported transformer classifier from ``model_artifacts``."""
+def load_artifact(spark: SparkSession, base_dir: str, artifact_id: int = 1) -> OnnxClassifier:
+    """The exported transformer classifier ``artifact_id`` of ``model_artifacts``."""
     found = read_table(spark, base_dir, "model_artifacts").where(F.col("artifact_id") == artifact_id).first()
     if found is None:
         raise ValueError(f"no model artifact {artifact_id}")
-    model = OnnxClassifier(bytes(found["graph"]), found["tokenizer"].encode(), tuple(found["labels"]), found["max_length"])
+    return OnnxClassifier(bytes(found["graph"]), found["tokenizer"].encode(), tuple(found["labels"]), found["max_length"])
+
+
+def classify_with_reference_model(spark: SparkSession, base_dir: str, artifact_id: int = 1) -> DataFrame:
+    """Label every corpus row with an exported transformer classifier from ``model_artifacts``."""
+    model = load_artifact(spark, base_dir, artifact_id)
     corpus = spread(read_table(spark, base_dir, "review_corpus").select("row_id", "text"))
     return classify_onnx(corpus, model).select("row_id", "label")
 

@@ -20,6 +20,7 @@ Two dialects are supported:
 from __future__ import annotations
 
 import csv
+import hashlib
 import io
 import re
 import sys
@@ -27,7 +28,8 @@ from typing import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Executors need not have this package installed: the per-file parsers are
@@ -75,6 +77,22 @@ def _records(content: str, data_cr: str, **dialect) -> Iterator[list]:
         yield [f if f is None else f.replace(stand_in, "\r") for f in record]
 
 
+def _cut_records(content: str, data_cr: str, **dialect) -> Iterator[tuple[list, str]]:
+    """The records of ``content``, each with the characters that it takes up there.
+
+    Carriage returns that ``data_cr`` matches are data.  The ``csv`` module ends a record at any CR
+    outside quotes, so such a CR is shown to it as a character that the content does not hold, and put
+    back afterwards.
+    """
+    csv.field_size_limit(sys.maxsize)  # a field may be as long as the file
+    stand_in = next(c for c in map(chr, range(0xE000, 0x110000)) if c not in content) if "\r" in content else "\r"
+    lines = io.StringIO(re.sub(data_cr, stand_in, content), newline="").readlines()
+    reader, begin = csv.reader(lines, strict=False, **dialect), 0
+    for record in reader:
+        taken, begin = lines[begin : reader.line_num], reader.line_num
+        yield [f if f is None else f.replace(stand_in, "\r") for f in record], "".join(taken).replace(stand_in, "\r")
+
+
 def parse_records(content: str, options: dict) -> Iterator[list]:
     """The records of RFC 4180 text, which end at LF or CRLF; blank lines are none."""
     return filter(None, _records(content, r"\r(?!\n)", **options))
@@ -162,6 +180,37 @@ def parse_part_files(parts: DataFrame, keep: list[str] | None = None, content_co
     return _explode_files(parts, content_col, keep or ["part_file_id"], _PART_FIELDS, part_records_of)
 
 
+def _without(content: str, texts: set[bytes], parsed: list[tuple], text_at: int, cut: Iterator[tuple[list, str]]) -> str:
+    rows, kept = iter(parsed), []
+    for record, taken in cut:
+        text = next(rows)[text_at] if record else None  # blank lines are no records
+        if text is None or hashlib.sha256(text.encode()).digest() not in texts:
+            kept.append(taken)
+    return "".join(kept)
+
+
+def upload_without(content: str, texts: set[bytes]) -> str:
+    """One upload without the records whose text has a SHA-256 digest in ``texts``; all else is kept to the byte."""
+    mark = content[: content.startswith("\ufeff")]
+    return mark + _without(content, texts, upload_records_of(content), 5, _cut_records(content[len(mark) :], r"\r(?!\n)"))
+
+
+def part_without(content: str, texts: set[bytes]) -> str:
+    """The same for one part file."""
+    cut = _cut_records(content, r"\r", escapechar="\\", doublequote=False, quoting=csv.QUOTE_NOTNULL)
+    return _without(content, texts, part_records_of(content), 2, cut)
+
+
+def drop_texts(content: Column, digests: Column, without) -> Column:
+    """File contents without the records whose text is in ``digests``, by ``upload_without`` or ``part_without``."""
+
+    @F.pandas_udf("string")
+    def drop(contents: pd.Series, texts: pd.Series) -> pd.Series:
+        return pd.Series([None if c is None else without(c, set(map(bytes, t))) for c, t in zip(contents, texts)], dtype=object)
+
+    return drop(content, digests)
+
+
 def read_user_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Read RFC 4180 CSV files with a header, every column as a string.
 
