@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from clasp.llm.columns import refuse_clashes
 from clasp.llm.workers import once_per_worker
 
 #: How texts are split before merging: contractions, words, numbers, symbols, white space.
@@ -102,9 +103,7 @@ def encode_texts(docs: DataFrame, path: str, text_col: str = "text", offsets: bo
     """
     kept = [c for c in docs.columns if c != text_col]
     made = ["token_ids", "token_starts"][: 1 + offsets]
-    clash = set(made) & {c.lower() for c in kept}
-    if clash:
-        raise ValueError(f"input columns {sorted(clash)} would be overwritten; rename them first")
+    refuse_clashes(docs, made, text_col)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(path)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clasp.llm.columns import refuse_clashes
 from clasp.llm.license_notices import NOTICES, TELLING
 from clasp.llm.workers import once_per_worker
 
@@ -124,8 +125,10 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", notices: dict[str, li
     """Replace the text by ``notices``: each notice's license, first word and share of word pairs found.
 
     ``notices`` has the wordings of each license.  Case and punctuation around words don't count.  Where
-    notices overlap, the one with the most word pairs found stays.  Null and empty texts have none; every row is returned.  Notices need two words or more.
+    notices overlap, the one with the most word pairs found stays.  Null and empty texts have none; every row is returned.
+    Notices need two words or more.  An input column called ``notices`` is an error.
     """
+    refuse_clashes(docs, ["notices"], text_col)
     columns, named = [c for c in docs.columns if c != text_col], tuple(
         (name, wording) for name, wordings in notices.items() for wording in wordings)
 

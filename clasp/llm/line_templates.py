@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clasp.llm.columns import refuse_clashes
 from clasp.session import written_table
 
 #: Tokens with a digit, an address sign or a web address vary from copy to copy.
@@ -100,8 +101,10 @@ def drop_recurring_lines(
     one with the smallest id (a null id comes last).  Lines under ``least_tokens`` tokens
     recur by themselves only, not as one of a template.
     Rows that repeat both id and text count as one document and get the same result.  A null text
-    stays null, with 0 lines; texts that lose no line come back byte for byte.
+    stays null, with 0 lines; texts that lose no line come back byte for byte.  An input column named
+    like an added one is an error.
     """
+    refuse_clashes(docs, ["n_lines", "n_dropped_lines"])
     text = F.col(text_col).cast("string")
     keyed = docs.withColumns({"_llm_hash": F.xxhash64(text), "_llm_id": F.col(id_col)})
     source = keyed.select("_llm_id", "_llm_hash", text.alias("_llm_text")).where(text.isNotNull())

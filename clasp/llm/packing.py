@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clasp.llm.byte_bpe import SPLIT_PATTERN, byte_characters
+from clasp.llm.columns import refuse_clashes
 from clasp.llm.workers import once_per_worker
 from clasp.operators.ordinals import dense_ordinal
 from clasp.session import written_table
@@ -196,9 +197,7 @@ def token_pieces(
     """
     kept = [c for c in docs.columns if c != text_col]
     made = ["piece", "start", "length", "ids"]
-    clash = set(made) & {c.lower() for c in kept}
-    if clash:
-        raise ValueError(f"input columns {sorted(clash)} would be overwritten; rename them first")
+    refuse_clashes(docs, made, text_col)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_encoder(tokenizer)

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clasp.llm.columns import refuse_clashes
 from clasp.session import written_table
 
 BUCKETS = 1 << 17
@@ -197,8 +198,10 @@ def judge_quality(docs: DataFrame, model: QualityModel, levels: list[str], text_
     ``levels`` are the site's columns from the host down.  Every row gets a verdict: null sites form
     a group of their own, and a null or empty text has only the model's bias and its site to go by.
     Scored rows are written once, since the rates and the verdicts both read them; without
-    ``keep_text`` that copy and the result hold no texts.
+    ``keep_text`` that copy and the result hold no texts.  An input column named like an added one is
+    an error.
     """
+    refuse_clashes(docs, ["site_rate", "good_probability", "kept"], None if keep_text else text_col)
     kept = [c for c in docs.columns if keep_text or c != text_col]
     scored = written_table(docs.select(*kept, evidence(model, text_col).alias("_llm_evidence")), "quality-scores")
     rate = F.col("_llm_rate")

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clasp.llm.columns import refuse_clashes
+
 #: White space between words; no other character separates them.
 SPACES = " \t\n\x0b\x0c\r"
 SPACE_RUN = r"[\x20\x09-\x0D]+"
@@ -126,7 +128,10 @@ def judge_texts(docs: DataFrame, text_col: str = "text", most_lost: float = 0.5)
 
     Adds the measures, ``clean_text``, ``lost_share``, ``base_failed`` (under 50 words, or over half
     of them in repeated windows) and ``kept``: neither ``base_failed`` nor over ``most_lost`` lost.
+    An input column named like an added one is an error.
     """
+    refuse_clashes(docs, ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "clean_text", "lost_share",
+                          "base_failed", "kept"])
     judged = clean_lines(measure_texts(docs, text_col), text_col)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.withColumn("base_failed", failed).withColumn(

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clasp.llm.columns import refuse_clashes
 from clasp.session import written_table
 
 GRAM = 32
@@ -281,7 +282,9 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", length: int = 200, w
     and drops the text.  Strings are judged on the texts as given, never across two texts, and may
     overlap.  So all copies of a long text lose all of it.  With ``whole_characters`` runs shrink to
     character borders, so that ``kept_bytes`` is valid UTF-8.  A null text counts as the empty one.
+    An input column named like an added one is an error.
     """
+    refuse_clashes(docs, ["n_bytes", "kept_bytes", "removed"], text_col)
     columns = [c for c in docs.columns if c != text_col]
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     keyed = docs.select(*columns, text.alias("_llm_text"), F.xxhash64(text).alias("_llm_key"))

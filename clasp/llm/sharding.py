@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clasp.llm.columns import refuse_clashes
 from clasp.operators.ordinals import dense_ordinal
 from clasp.session import written_table
 
@@ -114,8 +115,9 @@ def shard_documents(
 
     Rows with equal texts share a shard.  A null text counts as the empty one.  A group
     larger than an even share fills its shard alone.  Repeated rows each get a slot; an
-    empty table gives an empty result.
+    empty table gives an empty result.  An input column named like an added one is an error.
     """
+    refuse_clashes(docs, ["size", "text_crc32", "shard", "slot"], text_col)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary")
     rows = written_table(
         docs.withColumns({
