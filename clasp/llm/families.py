@@ -14,6 +14,16 @@ from pyspark.sql import functions as F
 from clasp.session import written_table
 
 BLOCK_KEYS = ["_llm_bundle", "_llm_i", "_llm_j"]
+#: Most rows of a few numbers and digests that are sent to every executor, where they take about 50 MB.
+BROADCAST_ROWS = 500_000
+
+
+def small_side(table: DataFrame) -> DataFrame:
+    """A written table of narrow rows, to be joined by broadcast while it has ``BROADCAST_ROWS`` rows at most.
+
+    The other side, such as whole texts, then stays where it is.  With more rows Spark shuffles both.
+    """
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
 def local_components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clasp.llm.families import BLOCK_KEYS, comparison_blocks, connected_components, local_components
+from clasp.llm.families import BLOCK_KEYS, comparison_blocks, connected_components, local_components, small_side
 from clasp.session import written_table
 
 #: Signatures by set size: (least size, size limit, shingles in a run, runs taken from the start).
@@ -177,7 +177,7 @@ def _like_texts(described: DataFrame, sets: DataFrame) -> DataFrame:
     signatures add only links between groups, so a family of many near copies gives few of them.
     """
     half = lambda at: F.conv(F.hex(F.substring("sketch", at, 8)), 16, -10).cast("bigint")
-    nodes = written_table(described.join(sets.select(F.col("node").alias("row")), "row").select(
+    nodes = written_table(described.join(small_side(sets.select(F.col("node").alias("row"))), "row").select(
         F.col("row").alias("node"), F.col("row").alias("group"), half(1).alias("a"), half(9).alias("b"), "runs"), "signatures")
     meet = lambda rows, heads: rows.repartition("run").sortWithinPartitions("run").select(
         "run", "node", "group", "a", "b").mapInArrow(_meet(heads), "src bigint, dst bigint, run bigint")
@@ -268,7 +268,7 @@ def _search_block(percent: int):
 
 def _members_sets(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
     """``members`` with the shingles of their texts, made anew from the texts of members only."""
-    texts = docs.join(members, "text_hash")
+    texts = docs.join(small_side(members), "text_hash")
 
     @F.arrow_udf("binary")
     def shingles(column: pa.Array) -> pa.Array:
