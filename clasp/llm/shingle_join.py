@@ -183,7 +183,8 @@ def _like_texts(described: DataFrame, sets: DataFrame) -> DataFrame:
         "run", "node", "group", "a", "b").mapInArrow(_meet(heads), "src bigint, dst bigint, run bigint")
     first = meet(nodes.withColumn("run", F.explode(F.slice("runs", 1, FIRST_RUNS))), HEADS)
     begun = written_table(connected_components(first.where("run is null")), "first-groups")
-    regroup = lambda rows: rows.join(begun, "node", "left").withColumn(
+    groups = small_side(begun)
+    regroup = lambda rows: rows.join(groups, "node", "left").withColumn(
         "group", F.coalesce("component", "group")).drop("component")
     met = written_table(meet(regroup(nodes).withColumn("run", F.explode("runs")), HEADS), "signature-links")
     # Two like texts are still apart only if all signatures they share have left both over.  They share
