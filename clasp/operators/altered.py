@@ -52,6 +52,37 @@ def _moved_keys(text: str, edits_of, most: int) -> Iterator[int]:
                 yield xxhash.xxh3_64_intdigest(text[at : at + end - begin].encode(), length * 64 + k)
 
 
+def _common(a: str, i: int, b: str, j: int) -> int:
+    """How many characters ``a`` from ``i`` and ``b`` from ``j`` have in common, compared in growing slices."""
+    begin, most, step = i, min(len(a), len(b) - j + i), 1
+    while step:
+        if i + step <= most and a[i : i + step] == b[j : j + step]:
+            i, j, step = i + step, j + step, step * 2
+        else:
+            step //= 2
+    return i - begin
+
+
+def bounded_distance(a: str, b: str, most: int) -> int | None:
+    """The insertions, deletions and replacements of a character that part two texts, or None beyond ``most``.
+
+    With each further edit it keeps how far into ``a`` one gets while ``b`` is ahead by ``lead`` characters.
+    So the work depends on the edits, and on the length only through comparisons of slices.
+    """
+    reached = {0: -1}
+    for edits in range(most + 1):
+        further = {}
+        for lead in range(-edits, edits + 1):
+            steps = (reached.get(lead, -2) + 1, reached.get(lead - 1, -1), reached.get(lead + 1, -2) + 1)
+            at = min(max(steps), len(a), len(b) - lead)
+            if at >= 0 and at + lead >= 0:
+                further[lead] = at + _common(a, at, b, at + lead)
+        if further.get(len(b) - len(a)) == len(a):
+            return edits
+        reached = further
+    return None
+
+
 def _keyed(texts: DataFrame, keys) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,6 +117,15 @@ def pair_altered_texts(before: DataFrame, after: DataFrame, most: int = 5, chars
     moved = _keyed(b, lambda text: _moved_keys(text, edits_of, most)).withColumnRenamed("id", "id_b")
     met = own.join(moved, "key").select("id_a", "id_b").distinct()
     texts = met.join(a.toDF("id_a", "text_a"), "id_a").join(b.toDF("id_b", "text_b"), "id_b")
-    longer = F.greatest(F.length("text_a"), F.length("text_b"))
-    return texts.select("id_a", "id_b", longer.alias("longer"), F.levenshtein("text_a", "text_b", most).alias("distance")).where(
-        (F.col("distance") >= 0) & (F.col("distance") * chars_per_edit <= F.col("longer"))).select("id_a", "id_b", "distance")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for id_a, id_b, text_a, text_b in zip(*batch.columns):
+                x, y = text_a.as_py(), text_b.as_py()
+                distance = bounded_distance(x, y, min(most, max(len(x), len(y)) // chars_per_edit))
+                if distance is not None:
+                    found.append({"id_a": id_a.as_py(), "id_b": id_b.as_py(), "distance": distance})
+            yield pa.RecordBatch.from_pylist(found, pa.schema({"id_a": pa.int64(), "id_b": pa.int64(), "distance": pa.int32()}))
+
+    return texts.select("id_a", "id_b", "text_a", "text_b").mapInArrow(compare, "id_a bigint, id_b bigint, distance int")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import random
+import time
 
-from clasp.operators.altered import pair_altered_texts
+from clasp.operators.altered import bounded_distance, pair_altered_texts
 
 
 def distance(a: str, b: str) -> int:
@@ -38,3 +39,20 @@ def test_pairs_equal_those_of_all_texts(spark):
     got = sorted(map(tuple, pair_altered_texts(table([*before, None]), table(after)).collect()))
     assert got == wanted and len(wanted) > 50
     assert pair_altered_texts(table(before).limit(0), table(after)).count() == 0
+
+
+def test_bounded_distance_equals_full_table():
+    rng = random.Random(3)
+    for _ in range(5000):
+        a, b = ("".join(rng.choices("ab", k=rng.randint(0, 9))) for _ in range(2))
+        most, whole = rng.randint(0, 5), distance(a, b)
+        assert bounded_distance(a, b, most) == (whole if whole <= most else None)
+
+
+def test_time_does_not_grow_with_the_square_of_the_length(spark):
+    text = "".join(random.Random(4).choices("abcdefgh ", k=400_000))
+    table = lambda text: spark.createDataFrame([(1, text)], "id bigint, text string")
+    begin = time.monotonic()
+    assert [tuple(r) for r in pair_altered_texts(table(text), table(text[:9] + text[10:-7])).collect()] == []
+    assert [tuple(r) for r in pair_altered_texts(table(text), table(text[:9] + text[10:-2])).collect()] == [(1, 1, 3)]
+    assert time.monotonic() - begin < 60
