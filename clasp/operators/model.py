@@ -9,9 +9,9 @@ going to the lowest class index.
 Two exact execution paths share that definition:
 
 * ``score_logits`` / ``classify`` / ``classify_by_model`` (default): tokens are
-  extracted and truncated in the JVM, and an Arrow-batched iterator pandas UDF
-  looks the kept tokens up in the model's vocabulary with one vectorised hash
-  lookup per batch and sums their weights with ``numpy.bincount``.  Each row is
+  extracted and truncated in the JVM, and an iterator Arrow UDF looks the kept
+  tokens up in the model's vocabulary with one vectorised hash lookup per
+  thousand rows and sums their weights with ``numpy.bincount``.  Each row is
   scored where it lies: no shuffle, no join of the corpus, carried columns
   untouched.  The weights reach each executor once, as a broadcast variable,
   so this path is used only while the models' weight count is at most
@@ -33,7 +33,8 @@ from functools import reduce
 from typing import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,9 @@ from clasp.functions.tokens import kept_tokens, tokens
 # Largest number of (token, class) weights shipped to executors as a broadcast.
 MAX_BROADCAST_WEIGHTS = 5_000_000
 
+# Rows scored at once, which bounds the memory of a task.
+ROWS_PER_LOOKUP = 1000
+
 LOGITS_TYPE = T.ArrayType(T.DoubleType())
 
 # Executors need not have this package installed: the scoring code is shipped
@@ -160,39 +164,35 @@ def _vocabularies(models: list[LinearModel]) -> dict[int, tuple[list[str], np.nd
     return out
 
 
-def _logits_for(toks: pd.Series, index: pd.Index, matrix: np.ndarray) -> list:
-    """Logit rows for a batch of token arrays (None for a NULL array)."""
-    n = len(toks)
-    n_classes = matrix.shape[1]
-    present = toks.notna().to_numpy()
-    lengths = np.fromiter((len(a) if p else 0 for a, p in zip(toks, present)), dtype=np.int64, count=n)
-    out = np.zeros((n, n_classes), dtype=np.float64)
-    if int(lengths.sum()):
-        flat = np.concatenate([a for a, k in zip(toks, lengths) if k])
-        codes = index.get_indexer(flat)
-        codes[codes < 0] = matrix.shape[0] - 1
-        rows = np.repeat(np.arange(n), lengths)
-        picked = matrix[codes]
-        for c in range(n_classes):
-            out[:, c] = np.bincount(rows, weights=picked[:, c], minlength=n)
-    return [row if p else None for row, p in zip(out.tolist(), present)]
+def _logits_for(toks: pa.ListArray, vocab: pa.Array, matrix: np.ndarray) -> pa.ListArray:
+    """A row of logits for each token array, none of which is NULL."""
+    n, n_classes = len(toks), matrix.shape[1]
+    codes = pc.index_in(toks.flatten(), value_set=vocab).fill_null(len(vocab)).to_numpy(zero_copy_only=False)
+    rows = np.repeat(np.arange(n), toks.value_lengths().to_numpy(zero_copy_only=False))
+    out = np.empty((n, n_classes), dtype=np.float64)
+    for c in range(n_classes):
+        out[:, c] = np.bincount(rows, weights=matrix[codes, c], minlength=n)
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * n_classes), pa.array(out.ravel()))
 
 
 def _scorer(payload):
-    """Iterator pandas UDF body over (model id, kept tokens) batches."""
+    """Iterator Arrow UDF body over (model id, kept tokens) batches."""
 
-    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         tables = payload.value if hasattr(payload, "value") else payload
-        prepared = {m: (pd.Index(v), w) for m, (v, w) in tables.items()}
+        prepared = {m: (pa.array(v, pa.string()), w) for m, (v, w) in tables.items()}
         for model_ids, toks in batches:
-            result = pd.Series([None] * len(toks), dtype=object)
-            ids = model_ids.to_numpy()
-            for m in pd.unique(ids[pd.notna(ids)]):
-                mask = ids == m
-                index, matrix = prepared[int(m)]
-                sub = toks[mask].reset_index(drop=True)
-                result[mask] = pd.Series(_logits_for(sub, index, matrix), dtype=object).to_numpy()
-            yield result
+            parts = [pa.array([], pa.list_(pa.float64()))]
+            for begin in range(0, len(toks), ROWS_PER_LOOKUP):
+                ids, sub = (x.slice(begin, ROWS_PER_LOOKUP) for x in (model_ids, toks))
+                found, place, filled = [pa.nulls(1, pa.list_(pa.float64()))], np.zeros(len(sub), dtype=np.int64), 1
+                for m in ids.unique().drop_null().to_pylist():
+                    at = np.flatnonzero(pc.and_(pc.equal(ids, m), sub.is_valid()).fill_null(False).to_numpy(zero_copy_only=False))
+                    found.append(_logits_for(sub.take(pa.array(at)), *prepared[m]))
+                    place[at] = np.arange(filled, filled + len(at))
+                    filled += len(at)
+                parts.append(pa.concat_arrays(found).take(pa.array(place)))
+            yield pa.concat_arrays(parts)
 
     return score
 
@@ -206,7 +206,7 @@ def _scoring_udf(spark: SparkSession, models: list[LinearModel]):
     # Nondeterministic on purpose: Spark then never copies the model call into a
     # pushed-down filter (such as the one it infers for an explode of the
     # logits), so each row is scored exactly once.
-    return F.pandas_udf(_scorer(payload), LOGITS_TYPE).asNondeterministic()
+    return F.arrow_udf(_scorer(payload), LOGITS_TYPE).asNondeterministic()
 
 
 def score_logits(

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from clasp.functions.tokens import kept_tokens, tokens
+from clasp.operators import model
 from clasp.operators.model import (
     LinearModel,
     ModelSet,
@@ -210,3 +215,14 @@ def test_one_large_file_is_scored_by_many_tasks(spark, small_dir):
     assert max(sizes) - min(sizes) <= 1
     expected = {r["row_id"]: r["label"] for r in classify(corpus, model).collect()}
     assert {r["row_id"]: r["label"] for r in classify(spread_out, model).collect()} == expected
+
+
+def test_scoring_memory_does_not_grow_with_the_batch():
+    words = pa.array([["good", "bad", "unknown"] * 50] * 20_000)
+    score = model._scorer({1: (["bad", "good"], np.array([[1.0, 0.0], [0.0, 2.0], [0.0, 0.0]]))})
+    tracemalloc.start()
+    logits = next(score(iter([(pa.array([1] * 19_999 + [None]), words)])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert logits[:2].to_pylist() == [[50.0, 100.0]] * 2 and logits[19_999].as_py() is None and len(logits) == 20_000
+    assert peak < 20_000_000
