@@ -97,22 +97,21 @@ def _load(spec: OnnxClassifier):
 def _run(spec: OnnxClassifier, texts: list[str]) -> np.ndarray:
     """Logits for non-NULL texts, in the order given."""
     session, tokenizer, wanted = _load(spec)
-    encodings = tokenizer.encode_batch(texts)
-    lengths = np.array([len(e.ids) for e in encodings])
+    # Of an encoding, which is many times larger, only the numbers that the graph reads are kept.
+    encoded = [np.array([e.ids, e.attention_mask, e.type_ids], dtype=np.int32)
+               for at in range(0, len(texts), spec.batch_size) for e in tokenizer.encode_batch(texts[at : at + spec.batch_size])]
+    lengths = np.array([e.shape[1] for e in encoded])
     order = np.argsort(lengths, kind="stable")
     out = None
-    for start in range(0, len(order), spec.batch_size):
+    for start in reversed(range(0, len(order), spec.batch_size)):  # memory for the longest texts serves the others
         chunk = order[start : start + spec.batch_size]
         width = max(1, int(lengths[chunk].max()))
         ids = np.zeros((len(chunk), width), dtype=np.int64)
         mask = np.zeros((len(chunk), width), dtype=np.int64)
         types = np.zeros((len(chunk), width), dtype=np.int64)
         for row, i in enumerate(chunk):
-            e = encodings[i]
-            n = len(e.ids)
-            ids[row, :n] = e.ids
-            mask[row, :n] = e.attention_mask
-            types[row, :n] = e.type_ids
+            n = lengths[i]
+            ids[row, :n], mask[row, :n], types[row, :n] = encoded[i]
         feed = {"input_ids": ids, "attention_mask": mask, "token_type_ids": types}
         logits = session.run(None, {k: v for k, v in feed.items() if k in wanted})[0]
         if out is None:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 
+from clasp.operators import onnx_model
 from clasp.operators.model import LinearModel, _vocabularies, classify, score_logits
 from clasp.operators.onnx_model import OnnxClassifier, classify_onnx, onnx_logits, token_counts
 from clasp.sources.tables import read_table
@@ -79,3 +81,22 @@ def test_supplied_classifier_labels_as_when_run_on_one_text_at_a_time(spark, sma
         low, high = sorted(logits[0])[-2:]
         if high - low > 1e-4:  # closer ones may turn on rounding
             assert labels[row["row_id"]] == found["labels"][int(np.argmax(logits[0]))]
+
+
+def test_few_texts_are_tokenized_at_once_and_the_longest_run_first(monkeypatch):
+    asked, widths = [], []
+
+    class Words:
+        def encode_batch(self, texts):
+            asked.append(len(texts))
+            return [SimpleNamespace(ids=[1] * len(t), attention_mask=[1] * len(t), type_ids=[0] * len(t)) for t in texts]
+
+    class Graph:
+        def run(self, _, feed):
+            widths.append(feed["input_ids"].shape[1])
+            return [feed["input_ids"].sum(axis=1, keepdims=True)]
+
+    monkeypatch.setattr(onnx_model, "_load", lambda spec: (Graph(), Words(), {"input_ids"}))
+    spec = onnx_model.OnnxClassifier("", "", ("a",), 512, batch_size=4)
+    assert onnx_model._run(spec, ["x" * n for n in range(1, 11)]).ravel().tolist() == list(range(1, 11))
+    assert max(asked) == 4 and widths == [10, 8, 4]
