@@ -12,6 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clasp.session import discard, new_work_dir
+from clasp.sinks.joined_files import can_join_files, join_files
+
 _DIALECT = {
     "quote": '"',
     "escape": '"',
@@ -66,15 +69,23 @@ def write_csv_per_job(
 
 
 def write_single_csv(df: DataFrame, out_dir: str, order_col: str, columns: list[str]) -> None:
-    """Write all rows, ordered by ``order_col``, as the only file in ``out_dir``, which must not exist yet."""
-    head = df.sparkSession.range(1).select(
+    """Write all rows, ordered by ``order_col``, as the only file in ``out_dir``, which must not exist yet.
+
+    Many tasks write a stretch of the file each, and the stretches are then joined.  In a store that
+    cannot join files, such as an object store, one task writes them all.
+    """
+    spark = df.sparkSession
+    head = spark.range(1).select(
         F.lit(0).alias("_row"), F.lit(None).cast(df.schema[order_col].dataType).alias("_order"),
         *(F.lit(c).alias(c) for c in columns))
     rows = df.select(F.lit(1).alias("_row"), F.col(order_col).alias("_order"), *(F.col(c).cast("string") for c in columns))
-    (
-        head.unionByName(rows).repartition(1).sortWithinPartitions("_row", "_order").select(*columns)
-        .write.options(**_DIALECT, header="false", nullValue="", emptyValue='""').csv(out_dir)
-    )
+    rows, joins = head.unionByName(rows), can_join_files(spark, out_dir)
+    ordered = rows.orderBy("_row", "_order") if joins else rows.repartition(1).sortWithinPartitions("_row", "_order")
+    written = new_work_dir(spark, "csv-stretches") if joins else out_dir
+    ordered.select(*columns).write.options(**_DIALECT, header="false", nullValue="", emptyValue='""').csv(written)
+    if joins:
+        join_files(spark, written, out_dir, "part-00000.csv")
+        discard(spark, written)
 
 
 def read_csv_files(spark: SparkSession, path: str, schema: str) -> DataFrame:

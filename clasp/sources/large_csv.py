@@ -85,7 +85,8 @@ def _parse_segments(options: dict):
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A segment's whole records, numbered from 0, and what comes before and after them as ``piece``."""
         for batch in batches:
-            for file, block, n, text, quotes in zip(*(column.to_pylist() for column in batch.columns)):
+            for row in zip(*batch.columns):  # one segment in memory at a time
+                file, block, n, text, quotes = (value.as_py() for value in row)
                 data = text.encode()
                 shown = np.frombuffer(data, np.uint8)
                 outside = (quotes + np.cumsum(shown == ord('"'))) % 2 == 0
