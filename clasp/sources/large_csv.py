@@ -115,16 +115,19 @@ def parse_segments(segments: DataFrame, empty_is_null: bool = False) -> DataFram
     is dropped.  With ``empty_is_null`` an empty field is null unless it is quoted.
     """
     options = {"quoting": csv.QUOTE_NOTNULL} if empty_is_null else {}
-    segments = written_table(segments, "csv-segments")
     quotes = F.length("text") - F.length(F.replace("text", F.lit('"'), F.lit("")))
-    counted = _with_sum_before(segments.select(*PLACE, quotes.alias("quotes")), "quotes", "quotes_before")
+    segments = written_table(segments.withColumn("quotes", quotes), "csv-segments")
+    # The tables with one row for each segment are written, so that their size is known when they are joined
+    # with the texts: these are then shuffled only if such a table is too large to broadcast.
+    counted = written_table(
+        _with_sum_before(segments.select(*PLACE, "quotes"), "quotes", "quotes_before").drop("quotes"), "csv-quote-sums")
     parsed = written_table(
-        segments.join(counted.drop("quotes"), PLACE).select(*PLACE, "text", "quotes_before").mapInArrow(
+        segments.join(counted, PLACE).select(*PLACE, "text", "quotes_before").mapInArrow(
             _parse_segments(options), f"file string, block bigint, n bigint, at bigint, fields array<string>, "
                                       "after bigint, piece string"), "csv-records")
     # A record that crosses borders begins after the whole records of one segment, goes on through segments
     # without a record's end, and ends before the whole records of another.
-    pieces = parsed.where("piece is not null")
+    pieces = written_table(parsed.where("piece is not null").drop("fields"), "csv-pieces")
     closing = pieces.groupBy(*PLACE).agg(F.max("after").alias("closes"))
     joined = pieces.join(_with_sum_before(closing, "closes", "closed").drop("closes"), PLACE).withColumn(
         "crossing", F.col("closed") + F.col("after"))
@@ -141,9 +144,13 @@ def parse_segments(segments: DataFrame, empty_is_null: bool = False) -> DataFram
     borders = crossing.select(*PLACE, "at", parse_one(mark).alias("fields")).where("fields is not null")
     # Few rows: one for each segment.
     borders = written_table(borders, "csv-border-records")
-    records = parsed.where("piece is null").select(*PLACE, "at", "fields").union(borders)
-    # The first record of a file stands before the whole records of its first segment.
-    sizes = records.groupBy(*PLACE).agg(F.count("*").alias("records"), F.min("at").alias("least"))
+    # The piece after a segment's whole records tells how many these are.  The first record of a file stands
+    # before the whole records of its first segment, at -1.
+    whole = pieces.where("after = 1").select(*PLACE, F.col("at").alias("records"), F.lit(0).alias("least"))
+    sizes = whole.union(borders.select(*PLACE, F.lit(1), F.least("at", F.lit(0)))).groupBy(*PLACE).agg(
+        F.sum("records").alias("records"), F.min("least").alias("least"))
     numbers = _with_sum_before(sizes, "records", "before").withColumn("before", F.col("before") - F.col("least"))
-    return records.join(numbers.select(*PLACE, "before"), PLACE).select(
+    numbers = written_table(numbers.select(*PLACE, "before"), "csv-record-sums")
+    records = parsed.where("piece is null").select(*PLACE, "at", "fields").union(borders)
+    return records.join(numbers, PLACE).select(
         "file", (F.col("before") + F.col("at")).alias("record_no"), "fields")

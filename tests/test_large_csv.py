@@ -49,5 +49,21 @@ def test_one_file_is_read_by_many_tasks(spark):
     assert got == [(r[0], r[4]) for r in upload_records_of(content)]
 
 
+def test_records_are_numbered_without_a_shuffle(spark):
+    table = spark.createDataFrame([("a", "text\n1\n2\n"), ("b", "text\n\n3"), ("none", None)], "name string, content string")
+    segments = content_segments(table, "name", "content", 4)
+    records = parse_segments(segments)
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and plan.count("Scan parquet") == 3  # whole and border records, and their offsets
+    wanted = [("a", 0, ["text"]), ("a", 1, ["1"]), ("a", 2, ["2"]), ("b", 0, ["text"]), ("b", 1, ["3"])]
+    assert sorted(map(tuple, records.collect())) == wanted
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the offsets were too large to broadcast
+    try:
+        assert sorted(map(tuple, parse_segments(segments).collect())) == wanted
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_history_comes_back_from_its_export(spark, mid_dir):
     assert_same_rows(jobs.restore_history_from_export(spark, mid_dir), sql_statement("restore_history_from_export"), mid_dir)
