label_conflicts_same_text: shuffle digests of texts, not the texts

Symptom: Finding texts with several labels shuffled 176 MB for a history of 54 MB on disk, with 1,637 texts in the result.
Evidence: Counting distinct jobs beside the labels takes two shuffles, by text and job and then by text. Each carried every text in full.
Fix: Rows are grouped by the SHA-256 digest of their text. The conflicts found are written, and their texts are read in a second scan, from one row each. That join broadcasts the conflicts only if their written size is below Spark's limit; otherwise it shuffles each row's text once.
Effect: at 1 GB of input CPU 262 -> 254 s, shuffle 1.80 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.09 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 0 -> 68 MB; at 6 GB of input CPU 717 -> 560 s, shuffle 10.79 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 6.52 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 0 -> 71 MB; with hot keys, at 1 GB of input CPU 238 -> 249 s, shuffle 1.82 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.09 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 0 -> 68 MB.

@@ -95,14 +95,25 @@ def dedupe_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def label_conflicts_same_text(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Texts that received two or more distinct labels across the history."""
+    """Texts that received two or more distinct labels across the history.
+
+    Texts are grouped by their digests, so that few bytes are shuffled.  The texts themselves are read for
+    the conflicts alone, which are written first: so their size is known, and they are broadcast only if small.
+    """
     rows = _history(spark, base_dir).where(F.col("text").isNotNull() & F.col("label").isNotNull())
-    per_text = rows.groupBy("text").agg(
+    rows = rows.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    per_text = rows.groupBy("digest").agg(
+        F.min("id").alias("first_id"),
         F.array_sort(F.collect_set("label")).alias("labels"),
         F.count_distinct("jobid").alias("jobs"),
         F.count(F.lit(1)).alias("rows"),
     )
-    return per_text.where(F.size("labels") >= 2)
+    conflicts = written_table(per_text.where(F.size("labels") >= 2), "label-conflicts")
+    # One row shows the text; several do where an id is repeated.
+    shown = rows.select("id", "digest", "text").join(
+        conflicts.withColumnRenamed("digest", "_digest"),
+        (F.col("digest") == F.col("_digest")) & F.col("id").eqNullSafe(F.col("first_id")))
+    return shown.dropDuplicates(["digest"]).select("text", "labels", "jobs", "rows")
 
 
 def fetch_job_rows(spark: SparkSession, base_dir: str, job_ids: list[str] | None = None) -> DataFrame:
